@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 from vinlake.session import checkpoint_dir
 
 
-def assign_ids(df: DataFrame, order: list[str], start: int, id_col: str = "id") -> DataFrame:
-    """Give each row ``start`` plus its rank (from 1) in ascending ``order``.
+def global_positions(df: DataFrame, order: list[str | Column], pos_col: str = "_position") -> DataFrame:
+    """Number rows 1..N in ``order`` (column names or sort expressions).
 
     The rows are range-partitioned and sorted on ``order``, then
     checkpointed to the shared checkpoint folder, so the position of each
-    row is fixed even if executors are lost and work is recomputed. Each
-    row's rank is its position within its partition plus the number of
-    rows in earlier partitions. The per-partition counts are one row per
+    row is fixed even if executors are lost and work is recomputed. A
+    row's position is its place within its partition plus the number of
+    rows in earlier partitions; the per-partition counts are one row per
     partition, a bounded table, and are broadcast back. No step puts all
-    rows into one task. ``order`` must identify rows uniquely.
+    rows into one task, and range bounds split even a very large key
+    across partitions. ``order`` must identify rows uniquely for the
+    numbering to be deterministic.
     """
     checkpoint_dir(df.sparkSession)
     ranged = (df.repartitionByRange(*order)
@@ -29,10 +31,50 @@ def assign_ids(df: DataFrame, order: list[str], start: int, id_col: str = "id")
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     return (ranged.join(F.broadcast(offsets.select("_pid", "_offset", "_first")), "_pid")
-            .withColumn(id_col, F.lit(start) + F.col("_offset") + F.col("_pos") - F.col("_first") + 1)
+            .withColumn(pos_col, F.col("_offset") + F.col("_pos") - F.col("_first") + 1)
             .drop("_pid", "_pos", "_first", "_offset"))
 
 
+def assign_ids(df: DataFrame, order: list[str | Column], start: int, id_col: str = "id") -> DataFrame:
+    """Give each row ``start`` plus its rank (from 1) in ascending ``order``;
+    see ``global_positions`` for how the ranks are computed at scale."""
+    return (global_positions(df, order, "_rank")
+            .withColumn(id_col, F.lit(start).cast("long") + F.col("_rank"))
+            .drop("_rank"))
+
+
+def rank_within_key(df: DataFrame, key: str, order: list[Column], rank_col: str = "rank") -> DataFrame:
+    """Rank rows 1, 2, ... within each ``key`` by ``order``.
+
+    Uses one global range-partitioned sort on (key, order) instead of a
+    window partitioned by key, so a key holding a large share of the rows
+    is spread over many tasks. Each key's first position comes from a
+    map-side-combined aggregate joined back on the key.
+    """
+    positioned = global_positions(df, [F.col(key).asc(), *order], "_position")
+    firsts = positioned.groupBy(key).agg(F.min("_position").alias("_first_position"))
+    return (positioned.join(firsts, key)
+            .withColumn(rank_col, (F.col("_position") - F.col("_first_position") + 1).cast("int"))
+            .drop("_position", "_first_position"))
+
+
+def running_max(df: DataFrame, order: str, value: str, out_col: str) -> DataFrame:
+    """For each row, the greatest non-NULL ``value`` over all rows up to and
+    including it in ``order``: a prefix scan done per range partition, with
+    each partition's carry-in taken from the bounded per-partition table."""
+    checkpoint_dir(df.sparkSession)
+    ranged = (df.repartitionByRange(order).sortWithinPartitions(order)
+              .withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True))
+    upto = Window.partitionBy("_pid").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.withColumn("_local", F.max(value).over(upto))
+    per_part = ranged.groupBy("_pid").agg(F.max(value).alias("_part_max"))
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_part.withColumn("_carry", F.max("_part_max").over(earlier)).select("_pid", "_carry")
+    return (local.join(F.broadcast(carry), "_pid")
+            .withColumn(out_col, F.greatest("_local", "_carry"))
+            .drop("_pid", "_local", "_carry"))
+
+
 def presence_merge(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
     """Full outer join of a batch of winners and the current target on
     ``key``, with ``_in_source`` and ``_in_target`` presence flags. Each

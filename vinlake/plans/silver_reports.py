@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vinlake import schemas
-from vinlake.functions import compare_key, four_digit_year, normalize_code, parse_year
+from vinlake.functions import blank_to_null, compare_key, four_digit_year, normalize_code, parse_year
 from vinlake.operators.merge import assign_ids
 from vinlake.operators.quality import SILVER_FLAGS, silver_rule_flags
 from vinlake.operators.schema import contract_violations
@@ -180,3 +180,36 @@ def silver_as_of(spark: SparkSession, tables_dir: str,
     t = TableFolder(spark, tables_dir)
     raw = t.read("invoice_raw").where(F.col("dt_carga") <= F.lit(as_of).cast("timestamp_ntz"))
     return standardized_winners(flagged_raw(spark, tables_dir, raw=raw))
+
+
+# Relative standard deviations of the distinct-count sketches; each is
+# well inside the tolerance its report promises (5% and 2%).
+VEHICLES_PER_DEALER_RSD = 0.01
+KEYS_PER_MONTH_RSD = 0.005
+
+
+def approx_vehicles_per_dealer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct vehicles per ship-to code over the valid raw
+    history, from a HyperLogLog++ sketch merged map-side per code."""
+    valid = flagged_raw(spark, tables_dir).where("is_valid")
+    return (valid.groupBy(blank_to_null("ship_to_party_code").alias("ship_to_party_code"))
+            .agg(F.approx_count_distinct(compare_key("chassis_serial_number"), VEHICLES_PER_DEALER_RSD)
+                 .cast("double").alias("est_vehicles")))
+
+
+def approx_top_ship_to(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` ship-to codes with the most raw rows. Per-code counts are
+    combined map-side and the top ``k`` are taken per partition before the
+    final merge, so the count is exact at the cost of a sketch."""
+    raw = TableFolder(spark, tables_dir).read("invoice_raw")
+    counts = (raw.select(blank_to_null("ship_to_party_code").alias("ship_to_party_code"))
+              .where(F.col("ship_to_party_code").isNotNull())
+              .groupBy("ship_to_party_code").agg(F.count("*").cast("double").alias("est_rows")))
+    return counts.orderBy(F.col("est_rows").desc(), F.col("ship_to_party_code")).limit(k)
+
+
+def approx_keys_per_load_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct valid access keys loaded per month."""
+    valid = flagged_raw(spark, tables_dir).where(F.col("is_valid") & F.col("dt_carga").isNotNull())
+    return (valid.groupBy(F.trunc(F.col("dt_carga").cast("date"), "month").alias("load_month"))
+            .agg(F.approx_count_distinct(access_key(), KEYS_PER_MONTH_RSD).cast("double").alias("est_keys")))

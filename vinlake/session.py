@@ -6,6 +6,8 @@ makes malformed casts fail instead of silently producing NULL.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 ENGINE_CONF = {
@@ -44,14 +46,19 @@ def build_session(master: str | None = None, app_name: str = "vinlake",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the session names for checkpoints and job output.
 
-    Raises when none is configured, because a machine-local fallback would
-    lose data when an executor goes away.
+    On a cluster it raises when none is configured, because a
+    machine-local fallback would lose data when an executor goes away; a
+    local-mode session, which has only one machine, gets a new folder.
     """
     found = spark.sparkContext.getCheckpointDir()
     if not found:
         found = spark.conf.get("spark.checkpoint.dir", None)
+        if not found and spark.sparkContext.master.startswith("local"):
+            # A single-machine session: its own disk is the shared storage.
+            found = tempfile.mkdtemp(prefix="vinlake-checkpoints-")
         if found:
             spark.sparkContext.setCheckpointDir(found)
+            found = spark.sparkContext.getCheckpointDir() or found
     if not found:
         raise RuntimeError(
             "No checkpoint folder is configured: set spark.checkpoint.dir to a shared path"

@@ -51,6 +51,10 @@ class _FileSystem:
     def exists(self, path: str) -> bool:
         return bool(self._fs.exists(self._Path(path)))
 
+    def is_file(self, path: str) -> bool:
+        p = self._Path(path)
+        return bool(self._fs.exists(p) and self._fs.getFileStatus(p).isFile())
+
     def list_dirs(self, path: str) -> list[str]:
         p = self._Path(path)
         if not self._fs.exists(p):
@@ -61,18 +65,30 @@ class _FileSystem:
 class TableStore:
     """Versioned snapshot tables and an append-only run log under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, seed_dir: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, seed_dir: str | None = None,
+                 seed_tables: set[str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.seed_dir = seed_dir.rstrip("/") if seed_dir else None
+        self.seed_tables = seed_tables
         self._fs = _FileSystem(spark, self.root)
 
     @classmethod
     def scratch(cls, spark: SparkSession, seed_dir: str | None = None,
-                prefix: str = "vinlake-store") -> "TableStore":
-        """A new, empty store in the session's shared checkpoint folder."""
+                seed_tables: set[str] | None = None, prefix: str = "vinlake-store") -> "TableStore":
+        """A new, empty store in the session's shared checkpoint folder.
+        ``seed_tables`` limits which tables of ``seed_dir`` are seen."""
         root = f"{checkpoint_dir(spark).rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
-        return cls(spark, root, seed_dir)
+        return cls(spark, root, seed_dir, seed_tables)
+
+    def _seed_path(self, name: str) -> str | None:
+        if not self.seed_dir or (self.seed_tables is not None and name not in self.seed_tables):
+            return None
+        path = table_path(self.seed_dir, name)
+        return path if self._fs.exists(path) else None
+
+    def is_file(self, path: str) -> bool:
+        return self._fs.is_file(path)
 
     # -- snapshots -------------------------------------------------------
     def _versions(self, name: str) -> list[tuple[int, str]]:
@@ -88,9 +104,7 @@ class TableStore:
         for _, path in reversed(self._versions(name)):
             if self._fs.exists(f"{path}/_SUCCESS"):
                 return path
-        if self.seed_dir and self._fs.exists(table_path(self.seed_dir, name)):
-            return table_path(self.seed_dir, name)
-        return None
+        return self._seed_path(name)
 
     def exists(self, name: str) -> bool:
         if name == "run_log":
@@ -134,12 +148,12 @@ class TableStore:
     def _log_exists(self) -> bool:
         if self._fs.exists(f"{self.root}/run_log/{EVENTS_DIR}"):
             return True
-        return bool(self.seed_dir and self._fs.exists(table_path(self.seed_dir, "run_log")))
+        return self._seed_path("run_log") is not None
 
     def read_log(self) -> DataFrame:
         """All run-log events: the seed log plus every event appended here."""
         parts = []
-        if self.seed_dir and self._fs.exists(table_path(self.seed_dir, "run_log")):
+        if self._seed_path("run_log") is not None:
             parts.append(read_table(self.spark, self.seed_dir, "run_log"))
         own = f"{self.root}/run_log/{EVENTS_DIR}"
         if self._fs.exists(own):
