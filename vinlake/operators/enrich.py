@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vinlake.functions import blank_to_null, changed, chassis_origin, compare_key, is_blank, pad_code
-from vinlake.operators.joins import broadcast_if_small
+from vinlake.operators.joins import broadcast_all_if_small
 
 OPENED_STORE = "OPENED STORE"
 PLACEHOLDER = "-"
@@ -105,14 +105,14 @@ def apply_lookups(gold: DataFrame, resolved: DataFrame) -> DataFrame:
     against size-checked broadcasts of one row per key: gold is never
     shuffled.
     """
+    sides = [resolved.where(F.col("lookup") == step.name).select(
+        F.col("lookup_key").alias(f"_{step.name}_key"),
+        F.lit(True).alias(f"{step.name}_matched"),
+        *[F.col(v).alias(f"{step.name}_{t}") for t, v in zip(step.targets, ("value_1", "value_2"))],
+    ) for step in STEPS]
     out = gold
-    for step in STEPS:
-        side = resolved.where(F.col("lookup") == step.name).select(
-            F.col("lookup_key").alias(f"_{step.name}_key"),
-            F.lit(True).alias(f"{step.name}_matched"),
-            *[F.col(v).alias(f"{step.name}_{t}") for t, v in zip(step.targets, ("value_1", "value_2"))],
-        )
-        out = out.join(broadcast_if_small(side), gold_match_key(step) == F.col(f"_{step.name}_key"), "left") \
+    for step, side in zip(STEPS, broadcast_all_if_small(*sides)):
+        out = out.join(side, gold_match_key(step) == F.col(f"_{step.name}_key"), "left") \
             .drop(f"_{step.name}_key")
         out = out.withColumn(f"{step.name}_matched", F.coalesce(F.col(f"{step.name}_matched"), F.lit(False)))
     return out

@@ -23,3 +23,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def broadcast_all_if_small(*dfs: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> list[DataFrame]:
+    """``broadcast_if_small`` for several lookups with one check: all are
+    hinted when together they have at most ``max_rows`` rows."""
+    ones = [df.select(F.lit(1).alias("_one")) for df in dfs]
+    total = ones[0]
+    for o in ones[1:]:
+        total = total.unionAll(o)
+    if total.limit(max_rows + 1).count() <= max_rows:
+        return [F.broadcast(df) for df in dfs]
+    return list(dfs)

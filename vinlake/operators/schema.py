@@ -47,11 +47,9 @@ def contract_violations(rows: DataFrame, key: str, widths: dict[str, int],
             .select("access_key", "v.column_name", "v.rule", "v.length"))
 
 
-def violation_flag(widths: dict[str, int], not_null: tuple[str, ...]):
-    """True when a row breaks any declared width or required value."""
-    out = F.lit(False)
-    for c, w in widths.items():
-        out = out | width_exceeded(c, w)
-    for c in not_null:
-        out = out | F.col(c).isNull()
-    return out
+def violation_flag(widths: dict[str, int], not_null: tuple[str, ...], prefix: str = ""):
+    """True when a row breaks any declared width or required value; one
+    SQL expression over ``prefix``-qualified columns."""
+    checks = [f"coalesce(char_length({prefix}`{c}`) > {w}, false)" for c, w in widths.items()]
+    checks += [f"{prefix}`{c}` IS NULL" for c in not_null]
+    return F.expr(" OR ".join(checks))

@@ -18,7 +18,7 @@ from vinlake import schemas
 from vinlake.functions import compare_key
 from vinlake.operators.clean import project_gold
 from vinlake.operators.dedup import latest_per_key
-from vinlake.operators.merge import assign_ids, pick, presence_merge
+from vinlake.operators.merge import assign_ids, presence_merge
 from vinlake.operators.quality import gold_gate_flags
 from vinlake.operators.schema import add_missing_columns
 from vinlake.plans.runs import RunContext, load_summary, logged_run
@@ -56,39 +56,58 @@ def change_flag() -> Column:
     )
 
 
+def keyed_vehicles(silver: DataFrame) -> DataFrame:
+    """One row per chassis key over all silver rows, in one
+    map-side-combined aggregate: ``_rows`` and ``_bad`` count the silver
+    rows and the rejected ones, and the other columns are the winning
+    eligible invoice projected to gold, all NULL when the vehicle has none
+    (``_has_winner``)."""
+    flagged = gold_gate_flags(silver)
+    eligible = F.col("eligible")
+    keyed = flagged.groupBy(chassis_key().alias("chassis_key")).agg(
+        F.count("*").alias("_rows"),
+        F.count_if("rejected").alias("_bad"),
+        F.max_by(F.when(eligible, F.struct(*silver.columns)), F.when(eligible, F.struct(*vehicle_order())))
+        .alias("_win"))
+    flat = keyed.select("chassis_key", "_rows", "_bad", "_win.*") \
+        .withColumn("_has_winner", F.col("id").isNotNull())
+    return project_gold(flat, keep=("chassis_key", "_rows", "_bad", "_has_winner"))
+
+
 def merge_gold(winners: DataFrame, prior: DataFrame) -> DataFrame:
-    """Presence-flagged full outer join of the projected winners with the
+    """Presence-flagged full outer join of the keyed vehicles with the
     prior gold on the chassis key, plus the ``_write`` flag."""
-    projected = project_gold(winners).withColumn("chassis_key", chassis_key())
     target = add_missing_columns(prior).withColumn("chassis_key", chassis_key())
-    merged = presence_merge(projected, target, "chassis_key")
+    merged = presence_merge(winners, target, "chassis_key")
+    merged = merged.withColumn("_in_source", F.coalesce(F.col("s._has_winner"), F.lit(False)))
     return merged.withColumn("_write", change_flag())
 
 
-def gold_rows(merged: DataFrame, new_ids: DataFrame, run_id: int, run_user: str,
+def gold_rows(merged: DataFrame, new_ids: DataFrame | None, run_id: int, run_user: str,
               run_clock) -> DataFrame:
     """The new gold snapshot: changed winners overwrite business and audit
     columns but keep their id and enrichment; new vehicles take their
     assigned id; every other row stays as it was."""
-    joined = merged.join(new_ids, "chassis_key", "left")
-    write, tgt = F.col("_write"), F.col("_in_target")
-    keep_target = ~write & tgt
+    joined = merged.join(new_ids, "chassis_key", "left") if new_ids is not None \
+        else merged.withColumn("_new_id", F.lit(None).cast("long"))
+    user = run_user.replace("'", "''")
+    clock = run_clock.strftime("%Y-%m-%d %H:%M:%S")
     cols = []
     for c in GOLD_COLUMNS:
         if c == "id":
-            value = pick(tgt, F.col("t.id"), F.col("_new_id"))
+            value = "CASE WHEN _in_target THEN t.id ELSE _new_id END"
         elif c in schemas.ENRICHMENT_COLUMNS:
-            value = F.col(f"t.{c}")
+            value = f"t.`{c}`"
         elif c == "dt_carga_gold":
-            value = pick(keep_target, F.col("t.dt_carga_gold"), F.lit(run_clock).cast("timestamp_ntz"))
+            value = f"CASE WHEN _write THEN TIMESTAMP_NTZ '{clock}' ELSE t.dt_carga_gold END"
         elif c == "id_execucao":
-            value = pick(keep_target, F.col("t.id_execucao"), F.lit(run_id).cast("long"))
+            value = f"CASE WHEN _write THEN CAST({int(run_id)} AS BIGINT) ELSE t.id_execucao END"
         elif c == "usuario":
-            value = pick(keep_target, F.col("t.usuario"), F.lit(run_user))
+            value = f"CASE WHEN _write THEN '{user}' ELSE t.usuario END"
         else:
-            value = pick(keep_target, F.col(f"t.{c}"), F.col(f"s.{c}"))
-        cols.append(value.cast(schemas.GOLD_SCHEMA[c].dataType).alias(c))
-    return joined.select(*cols)
+            value = f"CASE WHEN _write THEN s.`{c}` ELSE t.`{c}` END"
+        cols.append(f"CAST({value} AS {schemas.GOLD_SCHEMA[c].dataType.simpleString()}) AS `{c}`")
+    return joined.where("_in_source OR _in_target").selectExpr(*cols)
 
 
 def load_gold(store: TableStore, ctx: RunContext | None = None):
@@ -99,20 +118,21 @@ def load_gold(store: TableStore, ctx: RunContext | None = None):
     with logged_run(store, schemas.GOLD_PROCEDURE, schemas.SILVER_TABLE,
                     schemas.GOLD_TABLE, ctx) as run:
         run_clock = run.started_at
-        silver = store.read("invoice_silver")
-        first = gold_gate_flags(silver).agg(F.count("*"), F.count_if("rejected")).first()
-        run.counters.update(source_rows=first[0], rejected_rows=first[1])
-
-        merged = merge_gold(latest_eligible_invoices(silver), store.read("vehicle_gold")) \
+        merged = merge_gold(keyed_vehicles(store.read("invoice_silver")), store.read("vehicle_gold")) \
             .persist(StorageLevel.MEMORY_AND_DISK)
         try:
             src, tgt, write = F.col("_in_source"), F.col("_in_target"), F.col("_write")
-            stats = merged.agg(F.count_if(src), F.count_if(src & ~tgt), F.count_if(write & tgt),
-                               F.max("t.id")).first()
-            run.counters.update(selected_rows=stats[0], inserted_rows=stats[1], updated_rows=stats[2])
-            if stats[1] or stats[2]:
-                new_ids = assign_ids(merged.where(src & ~tgt).select("chassis_key"), ["chassis_key"],
-                                     int(stats[3] or 0), "_new_id")
+            stats = merged.agg(
+                F.coalesce(F.sum("s._rows"), F.lit(0)), F.coalesce(F.sum("s._bad"), F.lit(0)),
+                F.count_if(src), F.count_if(src & ~tgt), F.count_if(write & tgt), F.max("t.id"),
+            ).first()
+            run.counters.update(source_rows=stats[0], rejected_rows=stats[1], selected_rows=stats[2],
+                                inserted_rows=stats[3], updated_rows=stats[4])
+            if stats[3] or stats[4]:
+                new_ids = None
+                if stats[3]:
+                    new_ids = assign_ids(merged.where(src & ~tgt).select("chassis_key"), ["chassis_key"],
+                                         int(stats[5] or 0), "_new_id")
                 store.publish("vehicle_gold", gold_rows(merged, new_ids, run.run_id,
                                                         ctx.run_user, run_clock))
         finally:

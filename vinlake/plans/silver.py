@@ -69,30 +69,57 @@ def read_inputs(store: TableStore) -> SilverInputs:
                         store.read("ncm_codes"), store.read("invoice_silver"))
 
 
+def keyed_batch(flagged: DataFrame) -> DataFrame:
+    """One row per access key (trimmed, case folded) over all raw rows, in
+    one map-side-combined aggregate: ``_rows`` and ``_bad`` count the raw
+    and the invalid rows, and the other columns are the cleaned winning
+    valid version, all NULL when the key has none (``_has_winner``).
+    Counting here spares the load a second scan of the extract."""
+    raw_cols = schemas.RAW_SCHEMA.fieldNames()
+    valid = F.col("is_valid")
+    keyed = flagged.groupBy(F.upper(access_key()).alias("_k")).agg(
+        F.count("*").alias("_rows"),
+        F.count_if(~valid).alias("_bad"),
+        F.max_by(F.when(valid, F.struct(*raw_cols)), F.when(valid, F.struct(*winner_order())))
+        .alias("_win"))
+    flat = keyed.select("_k", "_rows", "_bad", "_win.*") \
+        .withColumn("_has_winner", F.col("id").isNotNull())
+    return standardize_raw(flat, keep=("_k", "_rows", "_bad", "_has_winner"))
+
+
+def merge_with_prior(batch: DataFrame, prior: DataFrame) -> DataFrame:
+    """Presence-flagged full outer join of the keyed batch with the prior
+    snapshot on the access key compared ignoring case; ``_in_source`` is
+    true only for keys with a winning version."""
+    merged = presence_merge(batch, prior.withColumn("_k", compare_key("chave_de_acesso")), "_k")
+    return merged.withColumn("_in_source", F.coalesce(F.col("s._has_winner"), F.lit(False)))
+
+
 def merge_silver(winners: DataFrame, prior: DataFrame) -> DataFrame:
-    """Presence-flagged full outer join of the cleaned winners with the
-    prior snapshot on the access key, compared ignoring case."""
+    """Presence-flagged full outer join of cleaned winners with the prior
+    snapshot on the access key, compared ignoring case."""
     return presence_merge(winners.withColumn("_k", F.upper(F.col("chave_de_acesso"))),
                           prior.withColumn("_k", compare_key("chave_de_acesso")), "_k")
 
 
-def silver_rows(merged: DataFrame, new_ids: DataFrame, run_id: int, run_user: str) -> DataFrame:
+def silver_rows(merged: DataFrame, new_ids: DataFrame | None, run_id: int, run_user: str) -> DataFrame:
     """The new snapshot: winners take every value (NULLs included) and keep
     an existing id, new keys take their assigned id, other rows stay."""
-    joined = merged.join(new_ids, "_k", "left")
-    src, tgt = F.col("_in_source"), F.col("_in_target")
+    joined = merged.join(new_ids, "_k", "left") if new_ids is not None \
+        else merged.withColumn("_new_id", F.lit(None).cast("long"))
+    user = run_user.replace("'", "''")
     cols = []
     for c in SILVER_COLUMNS:
         if c == "id":
-            value = pick(tgt, F.col("t.id"), F.col("_new_id"))
+            value = "CASE WHEN _in_target THEN t.id ELSE _new_id END"
         elif c == "id_execucao":
-            value = pick(src, F.lit(run_id).cast("long"), F.col("t.id_execucao"))
+            value = f"CASE WHEN _in_source THEN CAST({int(run_id)} AS BIGINT) ELSE t.id_execucao END"
         elif c == "usuario":
-            value = pick(src, F.lit(run_user), F.col("t.usuario"))
+            value = f"CASE WHEN _in_source THEN '{user}' ELSE t.usuario END"
         else:
-            value = pick(src, F.col(f"s.{c}"), F.col(f"t.{c}"))
-        cols.append(value.cast(schemas.SILVER_SCHEMA[c].dataType).alias(c))
-    return joined.select(*cols)
+            value = f"CASE WHEN _in_source THEN s.`{c}` ELSE t.`{c}` END"
+        cols.append(f"CAST({value} AS {schemas.SILVER_SCHEMA[c].dataType.simpleString()}) AS `{c}`")
+    return joined.where("_in_source OR _in_target").selectExpr(*cols)
 
 
 def load_silver(store: TableStore, ctx: RunContext | None = None):
@@ -108,29 +135,28 @@ def load_silver(store: TableStore, ctx: RunContext | None = None):
     with logged_run(store, schemas.SILVER_PROCEDURE, schemas.BRONZE_TABLE,
                     schemas.SILVER_TABLE, ctx) as run:
         inp = read_inputs(store)
-        flagged = silver_rule_flags(inp.raw, inp.cfop_codes, inp.ncm_codes)
-        first = flagged.agg(F.count("*"), F.count_if(~F.col("is_valid"))).first()
-        run.counters.update(source_rows=first[0], rejected_rows=first[1])
-
-        merged = merge_silver(standardized_winners(flagged), inp.silver) \
-            .persist(StorageLevel.MEMORY_AND_DISK)
+        batch = keyed_batch(silver_rule_flags(inp.raw, inp.cfop_codes, inp.ncm_codes))
+        merged = merge_with_prior(batch, inp.silver).persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            broken = violation_flag(schemas.SILVER_WIDTHS, schemas.SILVER_NOT_NULL, prefix="s.")
             src, tgt = F.col("_in_source"), F.col("_in_target")
-            broken = violation_flag({f"s.{c}": w for c, w in schemas.SILVER_WIDTHS.items()},
-                                    tuple(f"s.{c}" for c in schemas.SILVER_NOT_NULL))
             stats = merged.agg(
+                F.coalesce(F.sum("s._rows"), F.lit(0)), F.coalesce(F.sum("s._bad"), F.lit(0)),
                 F.count_if(src), F.count_if(src & ~tgt), F.count_if(src & tgt),
                 F.max("t.id"), F.count_if(src & broken),
             ).first()
-            run.counters.update(selected_rows=stats[0], inserted_rows=stats[1], updated_rows=stats[2])
-            if stats[4]:
+            run.counters.update(source_rows=stats[0], rejected_rows=stats[1], selected_rows=stats[2],
+                                inserted_rows=stats[3], updated_rows=stats[4])
+            if stats[6]:
                 sample = contract_violations(merged.where(src).select("s.*"), "chave_de_acesso",
                                              schemas.SILVER_WIDTHS, schemas.SILVER_NOT_NULL).limit(3)
                 detail = "; ".join(f"{r.access_key} {r.column_name} {r.rule}" for r in sample.collect())
                 raise StageError("SILVER_CONTRACT_VIOLATION-23000",
-                                 f"{stats[4]} winning rows break the silver contract: {detail}")
-            new_ids = assign_ids(merged.where(src & ~tgt).select("_k"), ["_k"], int(stats[3] or 0),
-                                 "_new_id")
+                                 f"{stats[6]} winning rows break the silver contract: {detail}")
+            new_ids = None
+            if stats[3]:
+                new_ids = assign_ids(merged.where(src & ~tgt).select("_k"), ["_k"], int(stats[5] or 0),
+                                     "_new_id")
             store.publish("invoice_silver", silver_rows(merged, new_ids, run.run_id, ctx.run_user))
         finally:
             merged.unpersist()
