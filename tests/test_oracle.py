@@ -68,6 +68,9 @@ QUERIES = {
     "silver_load_summary": job_queries.silver_load_summary,
     "load_gold": job_queries.load_gold,
     "gold_load_summary": job_queries.gold_load_summary,
+    "refresh_all_layers": job_queries.refresh_all_layers,
+    "silver_change_feed": job_queries.silver_change_feed,
+    "gold_change_feed": job_queries.gold_change_feed,
 }
 
 
@@ -82,13 +85,19 @@ def test_matches_sql_on_scaled_tables(spark, sf001, name):
 
 # Queries that run a silver load, which fails as a whole when a winner
 # breaks the silver contract.
-SILVER_LOADS = {"load_silver", "silver_load_summary"}
+SILVER_LOADS = {"load_silver", "silver_load_summary", "silver_change_feed"}
+# A refresh that stops at its silver stage delivers gold as last published.
+STOPPED_REFRESH_SQL = "SELECT * FROM vehicle_gold"
 
 
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
 def test_matches_sql_on_odd_tables(spark, odd, name):
-    if name in SILVER_LOADS and duckdb_rows(odd, ORACLE_SQL["silver_contract_violations"])[1]:
+    silver_fails = bool(duckdb_rows(odd, ORACLE_SQL["silver_contract_violations"])[1])
+    if name in SILVER_LOADS and silver_fails:
         with pytest.raises(StageError, match="silver contract"):
             QUERIES[name](spark, odd)
         return
+    if name == "refresh_all_layers" and silver_fails:
+        assert_same_rows(QUERIES[name](spark, odd), odd, STOPPED_REFRESH_SQL)
+        return
     assert_same_rows(QUERIES[name](spark, odd), odd, ORACLE_SQL[name])

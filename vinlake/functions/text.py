@@ -110,11 +110,6 @@ def width_exceeded(c: ColumnOrName, width: int) -> Column:
     return F.coalesce(F.char_length(_col(c)) > F.lit(width), F.lit(False))
 
 
-def error_code(number: ColumnOrName, state: ColumnOrName) -> Column:
-    """Composite error code of a failed load: number and SQLSTATE joined."""
-    return F.concat(_col(number), F.lit("-"), _col(state))
-
-
 def duration_seconds(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Whole seconds between two timestamps, truncated."""
     return F.timestamp_diff("SECOND", _col(start), _col(end))

@@ -218,14 +218,14 @@ def _width_checks() -> str:
     return "\nUNION ALL\n".join(parts)
 
 
-def _silver_after_load() -> str:
+def _silver_after_load(run_id: str = RUN_ID) -> str:
     """Silver after one load: winners upserted into prior silver."""
     cols = []
     for c in SILVER_COLS:
         if c == "id":
             cols.append("CASE WHEN p.id IS NOT NULL THEN p.id ELSE n.new_id END AS id")
         elif c == "id_execucao":
-            cols.append(f"CASE WHEN w.chave_de_acesso IS NOT NULL THEN {RUN_ID} ELSE p.id_execucao END AS id_execucao")
+            cols.append(f"CASE WHEN w.chave_de_acesso IS NOT NULL THEN {run_id} ELSE p.id_execucao END AS id_execucao")
         elif c == "usuario":
             cols.append(f"CASE WHEN w.chave_de_acesso IS NOT NULL THEN {RUN_USER} ELSE p.usuario END AS usuario")
         else:
@@ -704,3 +704,46 @@ SELECT {RUN_ID} AS execution_id, 'SUCCESS' AS execution_status, {RUN_CLOCK} AS s
        (SELECT count(*) FROM gflags) AS source_rows, selected_rows, inserted_rows, updated_rows,
        (SELECT count(*) FROM gflags WHERE rejected) AS rejected_rows
 FROM gcounts"""
+
+
+def _changed_columns(before: str, after: str, columns: list[str]) -> str:
+    items = ", ".join(f"CASE WHEN {before}.{c} IS DISTINCT FROM {after}.{c} THEN '{c}' END"
+                      for c in sorted(columns))
+    return f"list_filter([{items}], lambda x: x IS NOT NULL)"
+
+
+ORACLE_SQL["refresh_all_layers"] = f"""
+WITH {SILVER_CTES},
+{_silver_after_load(RUN_ID + ' + 1')},
+{_gold_after_load('new_silver', 'vehicle_gold', RUN_ID + ' + 2')},
+{_enrich_ctes('new_gold')}
+SELECT {', '.join(GOLD_COLS)} FROM enriched"""
+
+_SILVER_FEED_COLS = [c for c in SILVER_COLS if c not in ("id", "id_execucao", "usuario")]
+ORACLE_SQL["silver_change_feed"] = f"""
+WITH {SILVER_CTES},
+{_silver_after_load()},
+feed AS (
+  SELECT coalesce(a.chave_de_acesso, b.chave_de_acesso) AS chave_de_acesso,
+         b.chave_de_acesso IS NULL AS inserted,
+         a.id_execucao = {RUN_ID} AS written,
+         {_changed_columns('b', 'a', _SILVER_FEED_COLS)} AS cols
+  FROM new_silver a FULL OUTER JOIN invoice_silver b ON a.chave_de_acesso = b.chave_de_acesso)
+SELECT chave_de_acesso,
+       CASE WHEN inserted THEN 'insert' WHEN NOT written THEN 'untouched'
+            WHEN len(cols) > 0 THEN 'update' ELSE 'restamp' END AS change,
+       CASE WHEN NOT inserted AND written AND len(cols) > 0 THEN cols ELSE CAST([] AS VARCHAR[]) END
+         AS changed_columns
+FROM feed"""
+
+_GOLD_FEED_COLS = [c for c in GOLD_COLS if c not in ("id", "dt_carga_gold", "id_execucao", "usuario")]
+ORACLE_SQL["gold_change_feed"] = f"""
+WITH {_gold_after_load('invoice_silver', 'vehicle_gold', RUN_ID)},
+feed AS (
+  SELECT coalesce(a.id, b.id) AS id, b.id IS NULL AS inserted, a.id_execucao = {RUN_ID} AS written,
+         {_changed_columns('b', 'a', _GOLD_FEED_COLS)} AS cols
+  FROM new_gold a FULL OUTER JOIN vehicle_gold b ON a.id = b.id)
+SELECT id,
+       CASE WHEN inserted THEN 'insert' WHEN written THEN 'update' ELSE 'untouched' END AS change,
+       CASE WHEN NOT inserted AND written THEN cols ELSE CAST([] AS VARCHAR[]) END AS changed_columns
+FROM feed"""

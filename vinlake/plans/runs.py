@@ -129,7 +129,3 @@ def load_summary(spark: SparkSession, event: RunEvent) -> DataFrame:
     row = (event.id_execution, event.execution_status, event.started_at, event.finished_at,
            event.execution_duration_seconds, *[int(event.counters.get(c, 0)) for c in COUNTERS])
     return spark.createDataFrame([row], LOAD_SUMMARY_SCHEMA)
-
-
-def run_successfully(event: RunEvent | None) -> bool:
-    return event is not None and event.execution_status == SUCCESS
