@@ -23,6 +23,7 @@ def plan_of(df) -> str:
     gold_reports.vehicle_invoice_history, gold_reports.stale_gold_vehicles,
     enrichment_reports.dealer_enrichment, enrichment_reports.unmatched_dealer_codes,
     runlog_reports.run_history, runlog_reports.refresh_run_groups,
+    gold_reports.layer_freshness, silver_reports.silver_count_reconciliation,
 ])
 def test_no_python_or_nested_loops(spark, sf0001, query):
     plan = plan_of(query(spark, sf0001))

@@ -179,22 +179,23 @@ def gold_vehicles_by_origin_model_year(spark: SparkSession, tables_dir: str) ->
 
 def layer_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts and latest load per layer, with rows not yet carried to
-    the next layer."""
+    the next layer. The two thresholds are scalars read first, so each
+    layer is then one aggregate with no join."""
     t = TableFolder(spark, tables_dir)
     raw, silver, gold = t.read("invoice_raw"), t.read("invoice_silver"), t.read("vehicle_gold")
-    s = silver.agg(F.count("*").alias("rows"), F.max("dt_carga").alias("latest_load"))
-    g = gold.agg(F.count("*").alias("rows"), F.max("dt_carga_gold").alias("latest_load"),
-                 F.max("dt_carga_silver").alias("_latest_silver"))
-    raw_row = raw.crossJoin(s.select(F.col("latest_load").alias("_silver_latest"))).agg(
-        F.count("*").alias("rows"), F.max("dt_carga").alias("latest_load"),
-        F.count_if(F.col("dt_carga").isNotNull()
-                   & (F.col("_silver_latest").isNull() | (F.col("dt_carga") > F.col("_silver_latest"))))
-        .alias("pending_rows"))
-    silver_row = silver.crossJoin(g.select("_latest_silver")).agg(
-        F.count("*").alias("rows"), F.max("dt_carga").alias("latest_load"),
-        F.count_if(F.coalesce(F.col("dt_carga") > F.col("_latest_silver"), F.lit(False)))
-        .alias("pending_rows"))
-    gold_row = g.select("rows", "latest_load", F.lit(None).cast("long").alias("pending_rows"))
+    silver_latest = silver.agg(F.max("dt_carga")).first()[0]
+    gold_latest_silver = gold.agg(F.max("dt_carga_silver")).first()[0]
+    load = F.col("dt_carga")
+    raw_pending = load.isNotNull() if silver_latest is None \
+        else load > F.lit(silver_latest).cast("timestamp_ntz")
+    silver_pending = F.lit(False) if gold_latest_silver is None \
+        else F.coalesce(load > F.lit(gold_latest_silver).cast("timestamp_ntz"), F.lit(False))
+    raw_row = raw.agg(F.count("*").alias("rows"), F.max("dt_carga").alias("latest_load"),
+                      F.count_if(raw_pending).alias("pending_rows"))
+    silver_row = silver.agg(F.count("*").alias("rows"), F.max("dt_carga").alias("latest_load"),
+                            F.count_if(silver_pending).alias("pending_rows"))
+    gold_row = gold.agg(F.count("*").alias("rows"), F.max("dt_carga_gold").alias("latest_load"),
+                        F.lit(None).cast("long").alias("pending_rows"))
     return (raw_row.select(F.lit("raw").alias("layer"), "*")
             .unionByName(silver_row.select(F.lit("silver").alias("layer"), "*"))
             .unionByName(gold_row.select(F.lit("gold").alias("layer"), "*")))

@@ -121,12 +121,14 @@ def silver_contract_violations(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def silver_count_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Source rows split into rejected, selected and superseded rows."""
+    """Source rows split into rejected, selected and superseded rows, in
+    one aggregate: the winners are the distinct trimmed keys of valid rows."""
     flagged = flagged_raw(spark, tables_dir)
-    selected = latest_valid_versions(flagged).agg(F.count("*").alias("selected_rows"))
-    totals = flagged.agg(F.count("*").alias("source_rows"),
-                         F.count_if(~F.col("is_valid")).alias("rejected_rows"))
-    return totals.crossJoin(selected).select(
+    valid = F.col("is_valid")
+    counts = flagged.agg(F.count("*").alias("source_rows"),
+                         F.count_if(~valid).alias("rejected_rows"),
+                         F.count_distinct(F.when(valid, access_key())).alias("selected_rows"))
+    return counts.select(
         "source_rows", "rejected_rows", "selected_rows",
         (F.col("source_rows") - F.col("rejected_rows") - F.col("selected_rows")).alias("superseded_rows"))
 
