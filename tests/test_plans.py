@@ -48,3 +48,13 @@ def test_time_filter_reaches_the_scan(spark, sf0001):
 def test_narrow_report_reads_narrow_columns(spark, sf0001):
     plan = plan_of(silver_reports.approx_top_ship_to(spark, sf0001))
     assert "ReadSchema: struct<ship_to_party_code:string>" in plan
+
+
+@pytest.mark.parametrize("query", [
+    silver_reports.silver_rejected_rows, silver_reports.latest_per_access_key,
+    silver_reports.superseded_versions, gold_reports.latest_invoice_per_vehicle,
+    enrichment_reports.dealer_enrichment, gold_reports.stale_gold_vehicles,
+])
+def test_fact_rows_never_meet_in_one_partition(spark, sf0001, query):
+    plan = plan_of(query(spark, sf0001))
+    assert "SinglePartition" not in plan
