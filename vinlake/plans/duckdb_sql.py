@@ -624,8 +624,7 @@ SELECT procedure_name, count(*) AS runs,
        avg(CAST(execution_duration_seconds AS DOUBLE)) FILTER (WHERE execution_status <> 'RUNNING')
          AS avg_duration_seconds,
        max(execution_duration_seconds) FILTER (WHERE execution_status <> 'RUNNING') AS max_duration_seconds,
-       CAST(coalesce(sum(source_rows) FILTER (WHERE execution_status = 'SUCCESS'), 0) AS BIGINT)
-         AS total_source_rows
+       CAST(sum(source_rows) FILTER (WHERE execution_status = 'SUCCESS') AS BIGINT) AS total_source_rows
 FROM states GROUP BY procedure_name"""
 
 ORACLE_SQL["run_counter_checks"] = f"""

@@ -57,8 +57,7 @@ def run_duration_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(status == RUNNING).alias("unfinished"),
         F.avg(finished_duration.cast("double")).alias("avg_duration_seconds"),
         F.max(finished_duration).alias("max_duration_seconds"),
-        F.coalesce(F.sum(F.when(status == SUCCESS, F.col("source_rows"))), F.lit(0)).cast("long")
-        .alias("total_source_rows"),
+        F.sum(F.when(status == SUCCESS, F.col("source_rows"))).cast("long").alias("total_source_rows"),
     )
 
 
