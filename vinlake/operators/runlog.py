@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from vinlake import schemas
 from vinlake.operators.dedup import latest_per_key
+from vinlake.sources.tables import literal_frame
 
 RUNNING = "RUNNING"
 SUCCESS = "SUCCESS"
@@ -49,7 +50,7 @@ class RunEvent:
             self.executed_by, self.error_code, self.error_message,
             self.execution_duration_seconds, self.started_at,
         )
-        return spark.createDataFrame([row], schemas.RUN_LOG_SCHEMA)
+        return literal_frame(spark, schemas.RUN_LOG_SCHEMA, [row])
 
 
 def next_run_id(log: DataFrame) -> int:

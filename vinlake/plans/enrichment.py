@@ -21,7 +21,7 @@ from vinlake.operators.enrich import (
 from vinlake.operators.runlog import RunEvent
 from vinlake.operators.schema import add_missing_columns
 from vinlake.plans.runs import RunContext, logged_run
-from vinlake.sources.tables import TableStore
+from vinlake.sources.tables import TableStore, literal_frame
 
 GOLD_COLUMNS = [f.name for f in schemas.GOLD_SCHEMA.fields]
 
@@ -75,7 +75,7 @@ def enrich_summary(spark: SparkSession, event: RunEvent, steps: dict[str, int])
     per_step = [steps.get(c, 0) for c in STEP_COUNTERS.values()]
     row = (event.id_execution, event.execution_status, event.started_at, event.finished_at,
            event.execution_duration_seconds, steps.get("source_rows", 0), *per_step, sum(per_step))
-    return spark.createDataFrame([row], ENRICH_SUMMARY_SCHEMA)
+    return literal_frame(spark, ENRICH_SUMMARY_SCHEMA, [row])
 
 
 def enrich_gold(store: TableStore, ctx: RunContext | None = None):

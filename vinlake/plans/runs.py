@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from vinlake import schemas
 from vinlake.operators.runlog import COUNTERS, ERROR, RUNNING, SUCCESS, RunEvent, next_run_id
-from vinlake.sources.tables import TableStore
+from vinlake.sources.tables import TableStore, literal_frame
 
 Clock = Callable[[], datetime]
 
@@ -128,4 +128,4 @@ def load_summary(spark: SparkSession, event: RunEvent) -> DataFrame:
     """The single result row of a load: id, status, times and counters."""
     row = (event.id_execution, event.execution_status, event.started_at, event.finished_at,
            event.execution_duration_seconds, *[int(event.counters.get(c, 0)) for c in COUNTERS])
-    return spark.createDataFrame([row], LOAD_SUMMARY_SCHEMA)
+    return literal_frame(spark, LOAD_SUMMARY_SCHEMA, [row])

@@ -14,10 +14,12 @@ first own write.
 
 from __future__ import annotations
 
+import datetime
 import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vinlake import schemas
@@ -27,6 +29,29 @@ _VERSION = re.compile(r"^v(\d{10})$")
 EVENTS_DIR = "events"
 
 
+def literal_frame(spark: SparkSession, schema: T.StructType, rows: list[tuple]) -> DataFrame:
+    """A small DataFrame of ``rows`` built from typed literals, so that it
+    runs entirely in the JVM (no Python worker, unlike creating a
+    DataFrame from Python data). Times are given as text and cast, which
+    keeps zone-free timestamps free of any zone conversion."""
+    def lit(value, dtype: T.DataType):
+        if value is None:
+            return F.lit(None).cast(dtype)
+        if isinstance(value, (datetime.datetime, datetime.date)):
+            return F.lit(value.isoformat(sep=" ") if isinstance(value, datetime.datetime)
+                         else value.isoformat()).cast(dtype)
+        return F.lit(value).cast(dtype)
+
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+    frames = [spark.range(1).select(*[lit(v, f.dataType).alias(f.name) for v, f in zip(row, schema.fields)])
+              for row in rows]
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionAll(frame)
+    return out
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
@@ -137,7 +162,7 @@ class TableStore:
         Returns True when the table was created."""
         if self.exists(name):
             return False
-        empty = self.spark.createDataFrame([], schema)
+        empty = literal_frame(self.spark, schema, [])
         if name == "run_log":
             empty.write.mode("append").parquet(f"{self.root}/run_log/{EVENTS_DIR}")
         else:
