@@ -28,6 +28,7 @@ QUERIES = {
     "load_batch_quality": silver_reports.load_batch_quality,
     "invalid_year_values": silver_reports.invalid_year_values,
     "approx_top_ship_to": silver_reports.approx_top_ship_to,
+    "access_key_chassis_changes": silver_reports.access_key_chassis_changes,
     "latest_invoice_per_vehicle_from_raw": gold_reports.latest_invoice_per_vehicle_from_raw,
     "gold_quality_gate": gold_reports.gold_quality_gate,
     "gold_rejected_rows": gold_reports.gold_rejected_rows,

@@ -746,3 +746,12 @@ SELECT id,
        CASE WHEN inserted THEN 'insert' WHEN written THEN 'update' ELSE 'untouched' END AS change,
        CASE WHEN NOT inserted AND written THEN cols ELSE CAST([] AS VARCHAR[]) END AS changed_columns
 FROM feed"""
+
+ORACLE_SQL["access_key_chassis_changes"] = f"""
+WITH {SILVER_CTES}
+SELECT trim(chave_de_acesso, ' ') AS access_key,
+       CAST(count(DISTINCT upper(trim(chassis_serial_number, ' '))) AS BIGINT) AS chassis_keys,
+       list_sort(list_distinct(list(upper(trim(chassis_serial_number, ' '))))) AS chassis,
+       count(DISTINCT id) AS versions, min(dt_carga) AS first_load, max(dt_carga) AS last_load
+FROM gated WHERE is_valid
+GROUP BY 1 HAVING count(DISTINCT upper(trim(chassis_serial_number, ' '))) >= 2"""

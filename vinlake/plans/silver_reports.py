@@ -215,3 +215,21 @@ def approx_keys_per_load_month(spark: SparkSession, tables_dir: str) -> DataFram
     valid = flagged_raw(spark, tables_dir).where(F.col("is_valid") & F.col("dt_carga").isNotNull())
     return (valid.groupBy(F.trunc(F.col("dt_carga").cast("date"), "month").alias("load_month"))
             .agg(F.approx_count_distinct(access_key(), KEYS_PER_MONTH_RSD).cast("double").alias("est_keys")))
+
+
+def access_key_chassis_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Access keys whose valid versions were sent with more than one
+    chassis (compared trimmed and case folded): the corrections that leave
+    one invoice on two vehicles in gold. Per key: the distinct chassis
+    keys (sorted), their count, the distinct versions and the load-time
+    range. Sets are combined map-side and hold one entry per distinct
+    chassis of the key."""
+    valid = flagged_raw(spark, tables_dir).where("is_valid")
+    return (valid.groupBy(access_key().alias("access_key"))
+            .agg(F.array_sort(F.collect_set(compare_key("chassis_serial_number"))).alias("chassis"),
+                 F.count_distinct("id").alias("versions"),
+                 F.min("dt_carga").alias("first_load"),
+                 F.max("dt_carga").alias("last_load"))
+            .where(F.size("chassis") >= 2)
+            .select("access_key", F.size("chassis").cast("long").alias("chassis_keys"), "chassis",
+                    "versions", "first_load", "last_load"))
