@@ -217,3 +217,17 @@ def test_empty_source_creates_every_table(spark):
     finals = store.read_log().where(F.col("execution_status") != "RUNNING").collect()
     assert sorted(r.id_execution for r in finals) == [1, 2, 3, 4]
     assert all(r.source_rows == 0 and r.execution_status == "SUCCESS" for r in finals)
+
+
+def test_access_key_resent_with_other_chassis(spark, tmp_path):
+    from vinlake.plans.silver_reports import access_key_chassis_changes
+    rows = [raw_row(1, key(1), VA, "1"), raw_row(2, key(1), VB.lower(), "1", SECOND),
+            raw_row(3, key(1), VB, "1", SECOND + dt.timedelta(hours=1)),
+            raw_row(4, key(2), VC, "2"), raw_row(5, key(2), VC.lower(), "2", SECOND),
+            raw_row(6, key(3), VA, "3"), raw_row(7, key(3), VD, "3", SECOND, cfop="5949")]
+    folder = str(tmp_path / "tables")
+    spark.createDataFrame(rows, schemas.RAW_SCHEMA).write.parquet(f"{folder}/invoice_raw.parquet")
+    for name in ("cfop_codes", "ncm_codes"):
+        spark.createDataFrame(LOOKUPS[name], schemas.TABLE_SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
+    got = [(r.access_key, r.chassis_keys, r.chassis, r.versions) for r in access_key_chassis_changes(spark, folder).collect()]
+    assert got == [(key(1), 2, sorted([VA, VB]), 3)]
