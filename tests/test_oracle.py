@@ -102,3 +102,12 @@ def test_matches_sql_on_odd_tables(spark, odd, name):
         assert_same_rows(QUERIES[name](spark, odd), odd, STOPPED_REFRESH_SQL)
         return
     assert_same_rows(QUERIES[name](spark, odd), odd, ORACLE_SQL[name])
+
+
+@pytest.mark.parametrize("name", ["silver_as_of", "layer_freshness", "load_gold", "refresh_all_layers",
+                                  "open_run_record", "enrich_summary"])
+def test_results_do_not_depend_on_the_session_zone(spark, sf001, name):
+    other = spark.newSession()
+    other.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    other.conf.set("spark.sql.ansi.enabled", "false")
+    assert_same_rows(QUERIES[name](other, sf001), sf001, ORACLE_SQL[name])

@@ -16,6 +16,7 @@ from vinlake.functions.text import (
     normalize_code,
     pad_code,
     parse_year,
+    timestamp_ntz,
     trim_spaces,
     width_exceeded,
 )
@@ -36,6 +37,7 @@ __all__ = [
     "normalize_code",
     "pad_code",
     "parse_year",
+    "timestamp_ntz",
     "trim_spaces",
     "width_exceeded",
 ]

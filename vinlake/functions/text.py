@@ -110,6 +110,12 @@ def width_exceeded(c: ColumnOrName, width: int) -> Column:
     return F.coalesce(F.char_length(_col(c)) > F.lit(width), F.lit(False))
 
 
+def timestamp_ntz(value) -> Column:
+    """A zone-free timestamp literal from a Python datetime: its text is
+    cast, so neither the machine's nor the session's time zone shifts it."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def duration_seconds(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Whole seconds between two timestamps, truncated."""
     return F.timestamp_diff("SECOND", _col(start), _col(end))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vinlake import schemas
-from vinlake.functions import blank_to_null
+from vinlake.functions import blank_to_null, timestamp_ntz
 from vinlake.operators.dedup import latest_per_key
 from vinlake.operators.merge import assign_ids, rank_within_key
 from vinlake.operators.quality import GOLD_FLAGS, gold_gate_flags
@@ -187,9 +187,9 @@ def layer_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     gold_latest_silver = gold.agg(F.max("dt_carga_silver")).first()[0]
     load = F.col("dt_carga")
     raw_pending = load.isNotNull() if silver_latest is None \
-        else load > F.lit(silver_latest).cast("timestamp_ntz")
+        else load > timestamp_ntz(silver_latest)
     silver_pending = F.lit(False) if gold_latest_silver is None \
-        else F.coalesce(load > F.lit(gold_latest_silver).cast("timestamp_ntz"), F.lit(False))
+        else F.coalesce(load > timestamp_ntz(gold_latest_silver), F.lit(False))
     raw_row = raw.agg(F.count("*").alias("rows"), F.max("dt_carga").alias("latest_load"),
                       F.count_if(raw_pending).alias("pending_rows"))
     silver_row = silver.agg(F.count("*").alias("rows"), F.max("dt_carga").alias("latest_load"),

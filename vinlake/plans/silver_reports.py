@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vinlake import schemas
-from vinlake.functions import blank_to_null, compare_key, four_digit_year, normalize_code, parse_year
+from vinlake.functions import (
+    blank_to_null, compare_key, four_digit_year, normalize_code, parse_year, timestamp_ntz,
+)
 from vinlake.operators.merge import assign_ids
 from vinlake.operators.quality import SILVER_FLAGS, silver_rule_flags
 from vinlake.operators.schema import contract_violations
@@ -180,7 +182,7 @@ def silver_as_of(spark: SparkSession, tables_dir: str,
     """Silver's cleaned winners as they stood after loading only the raw
     rows loaded up to ``as_of``; the filter reaches the Parquet scan."""
     t = TableFolder(spark, tables_dir)
-    raw = t.read("invoice_raw").where(F.col("dt_carga") <= F.lit(as_of).cast("timestamp_ntz"))
+    raw = t.read("invoice_raw").where(F.col("dt_carga") <= timestamp_ntz(as_of))
     return standardized_winners(flagged_raw(spark, tables_dir, raw=raw))
 
 
