@@ -10,6 +10,7 @@ from compare import assert_same_rows, duckdb_rows
 from vinlake.plans.runs import StageError
 from vinlake.plans import enrichment_reports, gold_reports, job_queries, runlog_reports, silver_reports
 from vinlake.plans.duckdb_sql import ORACLE_SQL
+from vinlake.streaming import queries as streaming
 
 QUERIES = {
     "silver_quality_gate": silver_reports.silver_quality_gate,
@@ -72,6 +73,10 @@ QUERIES = {
     "refresh_all_layers": job_queries.refresh_all_layers,
     "silver_change_feed": job_queries.silver_change_feed,
     "gold_change_feed": job_queries.gold_change_feed,
+    "resume_after_failed_stage": job_queries.resume_after_failed_stage,
+    "stream_rejected_quarantine": streaming.stream_rejected_quarantine,
+    "stream_run_status": streaming.stream_run_status,
+    "stream_load_counts_by_day": streaming.stream_load_counts_by_day,
 }
 
 
@@ -86,7 +91,7 @@ def test_matches_sql_on_scaled_tables(spark, sf001, name):
 
 # Queries that run a silver load, which fails as a whole when a winner
 # breaks the silver contract.
-SILVER_LOADS = {"load_silver", "silver_load_summary", "silver_change_feed"}
+SILVER_LOADS = {"load_silver", "silver_load_summary", "silver_change_feed", "resume_after_failed_stage"}
 # A refresh that stops at its silver stage delivers gold as last published.
 STOPPED_REFRESH_SQL = "SELECT * FROM vehicle_gold"
 

@@ -755,3 +755,22 @@ SELECT trim(chave_de_acesso, ' ') AS access_key,
        count(DISTINCT id) AS versions, min(dt_carga) AS first_load, max(dt_carga) AS last_load
 FROM gated WHERE is_valid
 GROUP BY 1 HAVING count(DISTINCT upper(trim(chassis_serial_number, ' '))) >= 2"""
+
+# The streaming jobs end with the content of their batch counterparts.
+ORACLE_SQL["stream_rejected_quarantine"] = ORACLE_SQL["silver_rejected_rows"]
+ORACLE_SQL["stream_run_status"] = ORACLE_SQL["run_history"]
+ORACLE_SQL["stream_load_counts_by_day"] = f"""
+WITH {SILVER_CTES}
+SELECT CAST(dt_carga AS DATE) AS load_day, count(*) AS rows, count(*) FILTER (WHERE is_valid) AS valid_rows,
+       count(*) FILTER (WHERE NOT is_valid) AS rejected_rows
+FROM gated GROUP BY 1"""
+
+# A refresh stopped at its gold stage used ids n (refresh), n + 1 (silver)
+# and n + 2 (gold); the rerun takes n + 3 onwards, so its gold stage is
+# n + 5. Silver ids and values are those of one uninterrupted refresh.
+ORACLE_SQL["resume_after_failed_stage"] = f"""
+WITH {SILVER_CTES},
+{_silver_after_load(RUN_ID + ' + 4')},
+{_gold_after_load('new_silver', 'vehicle_gold', RUN_ID + ' + 5')},
+{_enrich_ctes('new_gold')}
+SELECT {', '.join(GOLD_COLS)} FROM enriched"""
