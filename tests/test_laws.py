@@ -32,3 +32,22 @@ def test_load_counters_add_up(spark, sf001):
     gold = job_queries.gold_load_summary(spark, sf001).first()
     assert gold.inserted_rows + gold.updated_rows <= gold.selected_rows
     assert gold.selected_rows + gold.rejected_rows <= gold.source_rows
+
+
+def test_load_does_not_depend_on_row_order_or_partitions(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from vinlake.plans.runs import RunContext, fixed_clock
+    from vinlake.plans.silver import load_silver
+    from vinlake.sources.tables import TableStore
+
+    ctx = RunContext("tester", fixed_clock(job_queries.QUERY_CLOCK))
+    as_given = TableStore.scratch(spark, seed_dir=sf0001)
+    load_silver(as_given, ctx)
+    shuffled = TableStore.scratch(spark, seed_dir=sf0001)
+    raw = shuffled.read("invoice_raw")
+    shuffled.publish("invoice_raw", raw.repartition(7, F.rand(11)).sortWithinPartitions(F.rand(5)))
+    load_silver(shuffled, ctx)
+    cols = schemas.SILVER_SCHEMA.fieldNames()
+    assert normalize(tuple(r) for r in as_given.read("invoice_silver").select(*cols).collect()) == \
+        normalize(tuple(r) for r in shuffled.read("invoice_silver").select(*cols).collect())
