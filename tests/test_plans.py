@@ -58,3 +58,21 @@ def test_narrow_report_reads_narrow_columns(spark, sf0001):
 def test_fact_rows_never_meet_in_one_partition(spark, sf0001, query):
     plan = plan_of(query(spark, sf0001))
     assert "SinglePartition" not in plan
+
+
+def test_gold_load_plan_scans_silver_once(spark, sf0001):
+    from vinlake.plans.gold import keyed_vehicles, merge_gold
+    t = TableFolder(spark, sf0001)
+    plan = plan_of(merge_gold(keyed_vehicles(t.read("invoice_silver")), t.read("vehicle_gold")))
+    assert plan.count("invoice_silver.parquet") == 1
+    assert plan.count("vehicle_gold.parquet") == 1
+    assert ("SortMergeJoin" in plan or "ShuffledHashJoin" in plan) and "FullOuter" in plan
+    assert not [f for f in FORBIDDEN if f in plan]
+
+
+def test_enrichment_never_shuffles_gold(spark, sf0001):
+    from vinlake.plans.enrichment import enriched_gold, lookups_from
+    t = TableFolder(spark, sf0001)
+    plan = plan_of(enriched_gold(t.read("vehicle_gold"), lookups_from(t)))
+    assert plan.count("BroadcastHashJoin") == 4
+    assert "SortMergeJoin" not in plan
