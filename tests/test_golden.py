@@ -231,3 +231,25 @@ def test_access_key_resent_with_other_chassis(spark, tmp_path):
         spark.createDataFrame(LOOKUPS[name], schemas.TABLE_SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
     got = [(r.access_key, r.chassis_keys, r.chassis, r.versions) for r in access_key_chassis_changes(spark, folder).collect()]
     assert got == [(key(1), 2, sorted([VA, VB]), 3)]
+
+
+def test_dealer_match_suggestions(spark, tmp_path):
+    from vinlake.plans.enrichment_reports import dealer_match_suggestions
+    gold_rows = []
+    for i, (ship_to, name) in enumerate([("123", None), ("00000000456", None), ("X9", "Loja Norte"),
+                                          ("0000000123", None), ("777", None)], start=1):
+        row = {c: None for c in schemas.GOLD_SCHEMA.fieldNames()}
+        row.update(id=i, id_silver=i, chassis_serial_number=f"L{i:016d}", invoice_number=str(i),
+                   chave_de_acesso=key(i), issuance_date=dt.date(2024, 1, 1), dt_carga_gold=CLOCK,
+                   id_execucao=1, usuario="tester", ship_to_party_code=ship_to, ship_to_party_name=name)
+        gold_rows.append(row)
+    dealers = [(123, "Opened Store", "Loja Centro", "Grupo A"), (456, "Opened Store", "Loja Sul", "Grupo B"),
+               (789, "Opened Store", "Loja Norte", "Grupo C"), (777, "Closed Store", "Loja Fechada", "Grupo D")]
+    folder = str(tmp_path / "tables")
+    spark.createDataFrame(gold_rows, schemas.GOLD_SCHEMA).write.parquet(f"{folder}/vehicle_gold.parquet")
+    spark.createDataFrame(dealers, schemas.DEALER_SCHEMA).write.parquet(f"{folder}/dealer_stores.parquet")
+    for name in ("payment_terms", "plant_codes", "order_types"):
+        spark.createDataFrame(LOOKUPS[name], schemas.TABLE_SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
+    got = {(r.ship_to_party_code, r.dealer_key, r.rule) for r in dealer_match_suggestions(spark, folder).collect()}
+    assert got == {("123", "0000000123", "padding"), ("123", "0000000123", "leading_zeros"),
+                   ("00000000456", "0000000456", "leading_zeros"), ("X9", "0000000789", "name")}
