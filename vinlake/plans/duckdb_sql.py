@@ -774,3 +774,9 @@ WITH {SILVER_CTES},
 {_gold_after_load('new_silver', 'vehicle_gold', RUN_ID + ' + 5')},
 {_enrich_ctes('new_gold')}
 SELECT {', '.join(GOLD_COLS)} FROM enriched"""
+
+ORACLE_SQL["approx_vehicles_per_dealer"] = f"""
+WITH {SILVER_CTES}
+SELECT nullif(trim(ship_to_party_code, ' '), '') AS ship_to_party_code,
+       CAST(count(DISTINCT upper(trim(chassis_serial_number, ' '))) AS DOUBLE) AS est_vehicles
+FROM gated WHERE is_valid GROUP BY 1"""

@@ -186,19 +186,23 @@ def silver_as_of(spark: SparkSession, tables_dir: str,
     return standardized_winners(flagged_raw(spark, tables_dir, raw=raw))
 
 
-# Relative standard deviations of the distinct-count sketches; each is
-# well inside the tolerance its report promises (5% and 2%).
-VEHICLES_PER_DEALER_RSD = 0.01
+# Relative standard deviation of the distinct-key sketch per load month,
+# well inside the 2% its report promises for months of thousands of keys.
 KEYS_PER_MONTH_RSD = 0.005
 
 
 def approx_vehicles_per_dealer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct vehicles per ship-to code over the valid raw
-    history, from a HyperLogLog++ sketch merged map-side per code."""
+    """Distinct vehicles per ship-to code over the valid raw history.
+
+    Every code must be within 5% of its exact count, and many codes bill
+    only a handful of vehicles, where a single sketch collision already
+    breaks 5%. So the count is exact: Spark plans it as a two-level
+    aggregate that first deduplicates (code, vehicle) pairs map-side and
+    then counts per code, so the shuffle carries distinct pairs, not rows,
+    and a code with a large share of the rows is spread over many tasks."""
     valid = flagged_raw(spark, tables_dir).where("is_valid")
     return (valid.groupBy(blank_to_null("ship_to_party_code").alias("ship_to_party_code"))
-            .agg(F.approx_count_distinct(compare_key("chassis_serial_number"), VEHICLES_PER_DEALER_RSD)
-                 .cast("double").alias("est_vehicles")))
+            .agg(F.count_distinct(compare_key("chassis_serial_number")).cast("double").alias("est_vehicles")))
 
 
 def approx_top_ship_to(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
