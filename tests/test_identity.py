@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from vinlake.plans.gold import chassis_key
-from vinlake.plans.identity import component_labels, vehicle_identity_components
+from vinlake.plans.identity import chassis_labels, vehicle_identity_components
 from vinlake.plans.silver import access_key
 from vinlake.plans.silver_reports import flagged_raw
 
@@ -45,10 +45,10 @@ def test_components_match_union_find(spark, sf001):
     assert got == union_find(edges)
 
 
-def test_long_chain_converges(spark):
-    # A chain c0 - a0 - c1 - a1 - ... joins every chassis into one component.
-    n = 40
-    rows = [(f"c{i:03d}", f"a{i:03d}") for i in range(n)] + [(f"c{i + 1:03d}", f"a{i:03d}") for i in range(n - 1)]
-    labels = component_labels(spark.createDataFrame(rows, "c string, a string"))
-    assert {r.label for r in labels.collect()} == {"c000"}
-    assert labels.where(F.col("label") != "c000").count() == 0
+def test_long_chain_is_one_vehicle(spark):
+    # Access key i joins neighbours of a chain whose two smallest chassis are its ends.
+    chain = [0, *range(2, 1000), 1]
+    rows = [(f"c{c:04d}", f"a{i:04d}") for i, pair in enumerate(zip(chain, chain[1:])) for c in pair]
+    labels = chassis_labels(spark.createDataFrame(rows, "c string, a string"))
+    assert labels.count() == 1000
+    assert labels.where(F.col("label") != "c0000").count() == 0

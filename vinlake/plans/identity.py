@@ -3,14 +3,9 @@
 Chassis keys and access keys form a bipartite graph: every valid raw
 row joins its chassis key to its access key. When one access key was sent
 with different chassis (a corrected chassis), those chassis refer to the
-same vehicle. The connected components are found with min-label
-propagation: every chassis starts with its own key as label, each round
-an access key takes the smallest label among its chassis and a chassis
-the smallest label among its access keys, and pointer jumping (a chassis
-adopts its label's label) shortens long chains so that rounds stay few.
-All steps are grouped aggregates (combined map-side) and equi-joins; each
-round's labels are checkpointed so lineage stays short and a lost
-executor only repeats the current round.
+same vehicle. Most access keys carry one chassis and link nothing, so only
+those with two or more become edges, each of their chassis linked to the
+smallest one.
 """
 
 from __future__ import annotations
@@ -18,48 +13,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vinlake.operators.components import component_labels
 from vinlake.plans.gold import chassis_key
 from vinlake.plans.silver import access_key
 from vinlake.plans.silver_reports import flagged_raw
-from vinlake.session import checkpoint_dir
+from vinlake.sources.scratch import written
 
-MAX_ROUNDS = 64
 
-
-def component_labels(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Label each node on the ``c`` side of a bipartite edge list
-    (``c``, ``a``) with the smallest ``c`` in its connected component."""
-    checkpoint_dir(edges.sparkSession)
-    edges = edges.select("c", "a").distinct().checkpoint(eager=True)
-    labels = edges.groupBy("c").agg(F.min("c").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        per_a = (edges.join(labels, "c")
-                 .groupBy("a").agg(F.min("label").alias("a_label")))
-        proposed = (edges.join(per_a, "a")
-                    .groupBy("c").agg(F.min("a_label").alias("proposed")))
-        step = (labels.join(proposed, "c", "left")
-                .select("c", F.least("label", F.coalesce("proposed", "label")).alias("label")))
-        jumped = (step.alias("x")
-                  .join(step.select(F.col("c").alias("_lc"), F.col("label").alias("_ll")),
-                        F.col("x.label") == F.col("_lc"), "left")
-                  .select(F.col("x.c").alias("c"),
-                          F.least(F.col("x.label"), F.coalesce("_ll", F.col("x.label"))).alias("label"))
-                  .checkpoint(eager=True))
-        moved = (jumped.alias("n").join(labels.alias("o"), "c")
-                 .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = jumped
-        if moved == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+def chassis_labels(pairs: DataFrame) -> DataFrame:
+    """Label each chassis ``c`` of distinct pairs (``c``, ``a``) with the
+    smallest chassis connected to it through shared access keys ``a``."""
+    linking = (pairs.groupBy("a").agg(F.min("c").alias("least"), F.max("c").alias("greatest"))
+               .where("least < greatest").select("a", "least"))
+    linked = component_labels(pairs.join(linking, "a"), "c", "least")
+    return (pairs.select("c").distinct()
+            .join(linked.select(F.col("node").alias("c"), "label"), "c", "left")
+            .select("c", F.coalesce("label", "c").alias("label")))
 
 
 def vehicle_identity_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per chassis key: its component (the smallest chassis key in it) and
     the distinct access keys and chassis keys of the component."""
     valid = flagged_raw(spark, tables_dir).where("is_valid")
-    edges = valid.select(chassis_key().alias("c"), access_key().alias("a"))
-    labels = component_labels(edges)
-    keys_per_component = (edges.distinct().join(labels, "c")
+    pairs = written(valid.select(chassis_key().alias("c"), access_key().alias("a"))
+                    .where("c IS NOT NULL AND a IS NOT NULL").distinct(), "identity")
+    labels = written(chassis_labels(pairs), "identity")
+    keys_per_component = (pairs.join(labels, "c")
                           .groupBy("label").agg(F.count_distinct("a").alias("access_keys")))
     chassis_per_component = labels.groupBy("label").agg(F.count("*").alias("chassis_keys"))
     return (labels.join(keys_per_component, "label").join(chassis_per_component, "label")
