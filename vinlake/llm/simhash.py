@@ -16,7 +16,6 @@ links it finds instead of all pairs, and the forests join into components.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from itertools import repeat
 
@@ -26,28 +25,17 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vinlake.llm.words import word_lists
 from vinlake.operators.components import component_labels
 from vinlake.sources.scratch import written
 
 SEED = 42
 BITS = 64
-#: Bytes of a text and fingerprints or node pairs of a trie held as arrays at once.
-TEXT_BLOCK = 1 << 20
+#: Fingerprints or node pairs of a trie held as arrays at once.
 TRIE_BLOCK = 1 << 18
-_SPACE = re.compile(rb"[\x20\x09-\x0D]")
 _SIGN = np.uint64(1 << 63)
 
 
-def _word_lists(data: bytes) -> Iterator[list[bytes]]:
-    """The words of a text, in lists of a bounded size."""
-    start = 0
-    while start < len(data):
-        cut = _SPACE.search(data, start + TEXT_BLOCK)
-        end = cut.end() if cut else len(data)
-        yield data[start:end].split()
-        start = end
-
-
 def fingerprint(text: str | None, shingle_words: int = 3) -> int:
     """The SimHash of one text, from 0 to 2**64 - 1.
 
@@ -57,7 +45,7 @@ def fingerprint(text: str | None, shingle_words: int = 3) -> int:
     words has fingerprint 0.
     """
     ones, total, carry = np.zeros(BITS, dtype=np.int64), 0, []
-    for words in _word_lists((text or "").encode().lower()):
+    for words in word_lists((text or "").encode().lower()):
         words = carry + words
         shingles = map(b" ".join, zip(*(words[i:] for i in range(shingle_words))))
         hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SEED)), dtype="<u8")
@@ -229,3 +217,24 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return (prints.join(owners, "print")
             .select(F.col("_id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
                     "component_id"))
+
+
+def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                       shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
+    """The rows of ``docs`` whose id names their near-duplicate group.
+
+    An id that repeats is one document: of its rows, one stays. Rows without
+    an id stay unless a row with an id is in their group.
+    """
+    groups = near_duplicates(docs, id_col, text_col, shingle_words, max_bits)
+    stay = written(groups.where(F.col(id_col).eqNullSafe(F.col("component_id")))
+                   .groupBy(F.col(id_col).alias("_id")).agg(F.lit(True).alias("_stays")), "kept-ids")
+    repeated = written(docs.groupBy(F.col(id_col).alias("_id")).count().where("count > 1 AND _id IS NOT NULL")
+                       .select("_id"), "repeated-ids")
+    same = F.col(id_col).eqNullSafe(F.col("_id"))
+    # The ids are hashed and the texts stream past them unsorted.
+    kept = docs.join(stay.hint("shuffle_hash"), same, "left_semi")
+    if not repeated.head(1):
+        return kept
+    return (kept.join(repeated, same, "left_anti")
+            .unionAll(kept.join(repeated, same, "left_semi").dropDuplicates([id_col])))
