@@ -76,3 +76,17 @@ def test_enrichment_never_shuffles_gold(spark, sf0001):
     plan = plan_of(enriched_gold(t.read("vehicle_gold"), lookups_from(t)))
     assert plan.count("BroadcastHashJoin") == 4
     assert "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize("query, table, unread", [
+    (silver_reports.latest_per_access_key, "invoice_raw", "descricao_do_produto"),
+    (gold_reports.latest_invoice_per_vehicle, "invoice_silver", "descricao_do_produto"),
+    (gold_reports.latest_invoice_per_vehicle_from_raw, "invoice_raw", "descricao_do_produto"),
+])
+def test_latest_rows_read_only_the_columns_they_return(spark, sf0001, query, table, unread):
+    assert unread not in plan_of(query(spark, sf0001))
+
+
+def test_year_report_scans_raw_once_and_a_step_report_joins_one_lookup(spark, sf0001):
+    assert plan_of(silver_reports.invalid_year_values(spark, sf0001)).count("invoice_raw.parquet") == 1
+    assert plan_of(enrichment_reports.dealer_enrichment(spark, sf0001)).count("BroadcastHashJoin") == 1

@@ -9,6 +9,8 @@ functions in ``vinlake.functions``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,26 +55,31 @@ def _business_sql(name: str, source: str, year_rule) -> str:
 
 
 def standardized_business_columns(year_rule=sql_parse_year,
-                                  item_category_source: str = schemas.RAW_ITEM_CATEGORY) -> list[Column]:
-    """Cleaned expressions of the 47 business columns, in table order and
-    cast to their declared types."""
+                                  item_category_source: str = schemas.RAW_ITEM_CATEGORY,
+                                  names: Sequence[str] | None = None) -> list[Column]:
+    """Cleaned expressions of the business columns (``names``, by default
+    all 47), in table order and cast to their declared types."""
     out = []
     for name, dtype, _ in schemas.BUSINESS_COLUMNS:
+        if names is not None and name not in names:
+            continue
         source = item_category_source if name == "item_category" else name
         expr = _business_sql(name, source, year_rule)
         out.append(F.expr(f"CAST({expr} AS {dtype.simpleString()}) AS {_q(name)}"))
     return out
 
 
-def standardize_raw(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def standardize_raw(raw: DataFrame, keep: tuple[str, ...] = (),
+                    business: Sequence[str] | None = None) -> DataFrame:
     """Clean raw extract rows into silver's business layout: required codes
     trimmed, other text trimmed with blanks NULL, ``ncm`` without dots,
     four-digit years as integers, typed values copied, and the extract's
     ``item_categoy`` renamed. ``id_bronze`` keeps the raw id; ``keep``
-    names extra columns passed through unchanged."""
+    names extra columns passed through unchanged, ``business`` the business
+    columns wanted."""
     return raw.select(
         F.col("id").alias("id_bronze"),
-        *standardized_business_columns(),
+        *standardized_business_columns(names=business),
         F.col("dt_carga"),
         F.expr(f"{sql_blank_to_null('source_file')} AS source_file"),
         *keep,

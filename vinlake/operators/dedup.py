@@ -9,22 +9,26 @@ third of all rows sends one candidate per map task, not all its rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def latest_per_key(df: DataFrame, keys: dict[str, Column], order: list[Column],
-                   extra: dict[str, Column] | None = None) -> DataFrame:
+                   extra: dict[str, Column] | None = None,
+                   columns: Sequence[str] | None = None) -> DataFrame:
     """One row per key: the row with the greatest ``order`` tuple.
 
     ``keys`` maps output key names to key expressions over ``df``;
     ``extra`` maps names to aggregate expressions computed over the whole
     group in the same pass (such as candidate counts). The result has the
-    key columns, then every column of ``df`` taken from the winning row,
-    then the extra columns.
+    key columns, then ``columns`` (by default all of ``df``) taken from the
+    winning row, then the extra columns. The columns are packed into one
+    struct, so only those named are read from storage.
     """
     extra = extra or {}
-    payload = F.struct(*[F.col(c) for c in df.columns])
+    payload = F.struct(*[F.col(c) for c in columns or df.columns])
     ranked = df.select("*", *[e.alias(n) for n, e in keys.items()], payload.alias("_row"),
                        F.struct(*order).alias("_order"))
     aggs = [F.max_by("_row", "_order").alias("_win")]

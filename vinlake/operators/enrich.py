@@ -4,18 +4,18 @@ Every lookup is first reduced to one row per comparison key (the greatest
 cleaned value tuple, NULLs lowest, among rows passing its filter), so a
 gold row can match at most once and a join never multiplies rows. The
 four steps read only the input gold row, never each other's output, so
-they run as one pass of four size-checked broadcast joins.
+they run as one pass of four joins.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vinlake.functions import blank_to_null, changed, chassis_origin, compare_key, is_blank, pad_code
-from vinlake.operators.joins import broadcast_all_if_small
 
 OPENED_STORE = "OPENED STORE"
 PLACEHOLDER = "-"
@@ -97,21 +97,21 @@ def gold_match_key(step: LookupStep) -> Column:
     return F.when(usable, compare_key(key))
 
 
-def apply_lookups(gold: DataFrame, resolved: DataFrame) -> DataFrame:
-    """Join each gold row to its resolved lookup rows.
+def apply_lookups(gold: DataFrame, resolved: DataFrame, steps: Sequence[LookupStep] = STEPS) -> DataFrame:
+    """Join each gold row to its resolved lookup rows for ``steps``.
 
     Adds, per step, ``<step>_matched`` and the looked-up values as
-    ``<step>_<target>``; gold's own columns are untouched. Four left joins
-    against size-checked broadcasts of one row per key: gold is never
-    shuffled.
+    ``<step>_<target>``; gold's own columns are untouched. Each step is
+    a left join with one row per key, which Spark broadcasts while it is
+    small, so gold is not shuffled.
     """
     sides = [resolved.where(F.col("lookup") == step.name).select(
         F.col("lookup_key").alias(f"_{step.name}_key"),
         F.lit(True).alias(f"{step.name}_matched"),
         *[F.col(v).alias(f"{step.name}_{t}") for t, v in zip(step.targets, ("value_1", "value_2"))],
-    ) for step in STEPS]
+    ) for step in steps]
     out = gold
-    for step, side in zip(STEPS, broadcast_all_if_small(*sides)):
+    for step, side in zip(steps, sides):
         out = out.join(side, gold_match_key(step) == F.col(f"_{step.name}_key"), "left") \
             .drop(f"_{step.name}_key")
         out = out.withColumn(f"{step.name}_matched", F.coalesce(F.col(f"{step.name}_matched"), F.lit(False)))

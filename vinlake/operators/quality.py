@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from vinlake import schemas
 from vinlake.functions import compare_key, is_access_key, is_blank, normalize_code
-from vinlake.operators.joins import broadcast_all_if_small
 
 SILVER_FLAGS = (
     "bad_cfop", "bad_ncm", "blank_chassis", "blank_invoice_number",
@@ -44,10 +43,10 @@ def active_ncm_keys(ncm_codes: DataFrame) -> DataFrame:
 def silver_rule_flags(raw: DataFrame, cfop_codes: DataFrame, ncm_codes: DataFrame) -> DataFrame:
     """Add the six silver rule flags and ``is_valid`` to every raw row.
 
-    One pass over the raw rows: two broadcast left joins against distinct
+    One pass over the raw rows: two left joins against distinct
     keys, then plain expressions. Repeated raw rows stay repeated.
     """
-    cfop, ncm = broadcast_all_if_small(active_cfop_keys(cfop_codes), active_ncm_keys(ncm_codes))
+    cfop, ncm = active_cfop_keys(cfop_codes), active_ncm_keys(ncm_codes)
     flagged = (raw
                .join(cfop, compare_key("cfop") == F.col("_cfop_key"), "left")
                .join(ncm, F.upper(normalize_code("ncm")) == F.col("_ncm_key"), "left")

@@ -20,7 +20,7 @@ from vinlake.operators.enrich import (
 )
 from vinlake.operators.runlog import RunEvent
 from vinlake.operators.schema import add_missing_columns
-from vinlake.plans.runs import RunContext, logged_run
+from vinlake.plans.runs import RunContext, logged_run, require_gold_contract
 from vinlake.sources.tables import TableStore, literal_frame
 
 GOLD_COLUMNS = [f.name for f in schemas.GOLD_SCHEMA.fields]
@@ -93,5 +93,7 @@ def enrich_gold(store: TableStore, ctx: RunContext | None = None):
         run.counters.update(source_rows=steps["source_rows"], selected_rows=steps["source_rows"],
                             inserted_rows=0, rejected_rows=0, updated_rows=total)
         if total or gold.columns != GOLD_COLUMNS:
-            store.publish("vehicle_gold", frame.select(*enrich_columns(GOLD_COLUMNS)))
+            enriched = frame.select(*enrich_columns(GOLD_COLUMNS))
+            require_gold_contract(enriched, schemas.ENRICHMENT_WIDTHS, ())
+            store.publish("vehicle_gold", enriched)
     return enrich_summary(store.spark, run.event, steps)

@@ -7,15 +7,16 @@ Every function takes ``(spark, tables_dir)`` and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vinlake.functions import blank_to_null, chassis_origin, changed
 from vinlake.operators.enrich import (
-    DEALER, DIVISION, PAYMENT, PLANT, LookupStep, apply_lookups, enriched_value,
+    DEALER, DIVISION, PAYMENT, PLANT, STEPS, LookupStep, apply_lookups, enriched_value,
     lookup_candidates, step_changed,
 )
-from vinlake.operators.joins import broadcast_if_small
 from vinlake.operators.schema import add_missing_columns
 from vinlake.plans.enrichment import enriched_gold, lookups_from
 from vinlake.sources.folder import TableFolder
@@ -38,13 +39,13 @@ def duplicate_lookup_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
             .where(F.col("candidate_rows") >= 2))
 
 
-def _applied(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _applied(spark: SparkSession, tables_dir: str, steps: Sequence[LookupStep] = STEPS) -> DataFrame:
     t = TableFolder(spark, tables_dir)
-    return apply_lookups(add_missing_columns(t.read("vehicle_gold")), lookups_from(t))
+    return apply_lookups(add_missing_columns(t.read("vehicle_gold")), lookups_from(t), steps)
 
 
 def _step_report(spark: SparkSession, tables_dir: str, step: LookupStep) -> DataFrame:
-    applied = _applied(spark, tables_dir)
+    applied = _applied(spark, tables_dir, [step])
     return applied.select(
         "id", F.col(f"{step.name}_matched").alias("matched"),
         *[enriched_value(step, t).alias(t) for t in step.targets],
@@ -85,7 +86,7 @@ def unmatched_dealer_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     would match once zero-padded to 10 digits."""
     t = TableFolder(spark, tables_dir)
     keys = lookups_from(t).where(F.col("lookup") == DEALER.name).select(F.col("lookup_key").alias("_key"))
-    keys = broadcast_if_small(keys)
+    keys = keys
     codes = (t.read("vehicle_gold")
              .select(blank_to_null("ship_to_party_code").alias("ship_to_party_code"))
              .where(F.col("ship_to_party_code").isNotNull())
@@ -146,7 +147,7 @@ def dealer_match_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
                        blank_to_null("store_name_crm").alias("store_name_crm"),
                        blank_to_null("dealer_group").alias("dealer_group"))
                .dropDuplicates(["dealer_key", "store_name_crm", "dealer_group"]))
-    dealers = broadcast_if_small(dealers)
+    dealers = dealers
     unmatched = unmatched_dealer_codes(spark, tables_dir).select("ship_to_party_code", "gold_rows")
     names = (t.read("vehicle_gold")
              .select(blank_to_null("ship_to_party_code").alias("ship_to_party_code"),

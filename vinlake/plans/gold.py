@@ -10,6 +10,8 @@ their row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ from vinlake.operators.dedup import latest_per_key
 from vinlake.operators.merge import assign_ids, presence_merge
 from vinlake.operators.quality import gold_gate_flags
 from vinlake.operators.schema import add_missing_columns
-from vinlake.plans.runs import RunContext, load_summary, logged_run
+from vinlake.plans.runs import RunContext, load_summary, logged_run, require_gold_contract
 from vinlake.sources.tables import TableStore
 
 GOLD_COLUMNS = [f.name for f in schemas.GOLD_SCHEMA.fields]
@@ -38,12 +40,12 @@ def vehicle_order() -> list[Column]:
     return [F.col("issuance_date"), F.col("invoice_number"), F.col("id")]
 
 
-def latest_eligible_invoices(silver: DataFrame) -> DataFrame:
+def latest_eligible_invoices(silver: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per chassis key among eligible silver rows: ``chassis_key``,
-    every silver column of the winner, and ``candidates``."""
+    ``columns`` (by default all of silver) of the winner, and ``candidates``."""
     eligible = gold_gate_flags(silver).where("eligible").select(*silver.columns)
     return latest_per_key(eligible, {"chassis_key": chassis_key()}, vehicle_order(),
-                          {"candidates": F.count("*")})
+                          {"candidates": F.count("*")}, columns)
 
 
 def change_flag() -> Column:
@@ -90,7 +92,6 @@ def gold_rows(merged: DataFrame, new_ids: DataFrame | None, run_id: int, run_use
     assigned id; every other row stays as it was."""
     joined = merged.join(new_ids, "chassis_key", "left") if new_ids is not None \
         else merged.withColumn("_new_id", F.lit(None).cast("long"))
-    user = run_user.replace("'", "''")
     clock = run_clock.strftime("%Y-%m-%d %H:%M:%S")
     cols = []
     for c in GOLD_COLUMNS:
@@ -103,11 +104,12 @@ def gold_rows(merged: DataFrame, new_ids: DataFrame | None, run_id: int, run_use
         elif c == "id_execucao":
             value = f"CASE WHEN _write THEN CAST({int(run_id)} AS BIGINT) ELSE t.id_execucao END"
         elif c == "usuario":
-            value = f"CASE WHEN _write THEN '{user}' ELSE t.usuario END"
+            cols.append(F.when(F.col("_write"), F.lit(run_user)).otherwise(F.col("t.usuario")).alias(c))
+            continue
         else:
             value = f"CASE WHEN _write THEN s.`{c}` ELSE t.`{c}` END"
-        cols.append(f"CAST({value} AS {schemas.GOLD_SCHEMA[c].dataType.simpleString()}) AS `{c}`")
-    return joined.where("_in_source OR _in_target").selectExpr(*cols)
+        cols.append(F.expr(f"CAST({value} AS {schemas.GOLD_SCHEMA[c].dataType.simpleString()}) AS `{c}`"))
+    return joined.where("_in_source OR _in_target").select(*cols)
 
 
 def load_gold(store: TableStore, ctx: RunContext | None = None):
@@ -129,6 +131,9 @@ def load_gold(store: TableStore, ctx: RunContext | None = None):
             run.counters.update(source_rows=stats[0], rejected_rows=stats[1], selected_rows=stats[2],
                                 inserted_rows=stats[3], updated_rows=stats[4])
             if stats[3] or stats[4]:
+                require_gold_contract(
+                    merged.where(write).select("s.*", F.lit(ctx.run_user).alias("usuario")),
+                    schemas.GOLD_LOAD_WIDTHS, schemas.GOLD_LOAD_NOT_NULL)
                 new_ids = None
                 if stats[3]:
                     new_ids = assign_ids(merged.where(src & ~tgt).select("chassis_key"), ["chassis_key"],

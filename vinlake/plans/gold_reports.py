@@ -15,10 +15,14 @@ from vinlake.functions import blank_to_null, timestamp_ntz
 from vinlake.operators.dedup import latest_per_key
 from vinlake.operators.merge import assign_ids, rank_within_key
 from vinlake.operators.quality import GOLD_FLAGS, gold_gate_flags
-from vinlake.plans.gold import chassis_key, latest_eligible_invoices
+from vinlake.operators.schema import contract_violations
+from vinlake.plans.enrichment import enriched_gold, lookups_from
+from vinlake.plans.gold import chassis_key, gold_rows, keyed_vehicles, latest_eligible_invoices, merge_gold
+from vinlake.plans.runs import RunContext
 from vinlake.plans.silver_reports import flagged_raw
 from vinlake.plans.silver import standardized_winners
 from vinlake.sources.folder import TableFolder
+from vinlake.sources.scratch import written
 
 SILVER_COLUMNS = schemas.SILVER_SCHEMA.fieldNames()
 
@@ -57,7 +61,8 @@ def internal_destination_rows(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def latest_invoice_per_vehicle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The eligible external invoice gold should show for each vehicle."""
-    return latest_eligible_invoices(_silver(spark, tables_dir)).select(
+    columns = ["id", "chassis_serial_number", "invoice_number", "issuance_date", "chave_de_acesso"]
+    return latest_eligible_invoices(_silver(spark, tables_dir), columns).select(
         "chassis_key", F.col("id").alias("silver_id"), "chassis_serial_number", "invoice_number",
         "issuance_date", "chave_de_acesso", F.col("candidates").cast("long"))
 
@@ -66,7 +71,9 @@ def latest_invoice_per_vehicle_from_raw(spark: SparkSession, tables_dir: str) ->
     """From the extract alone: the latest valid external invoice per
     vehicle. Silver ids of a first load follow access-key order, so the
     access key itself breaks the final tie and no ids are needed."""
-    std = standardized_winners(flagged_raw(spark, tables_dir))
+    std = standardized_winners(flagged_raw(spark, tables_dir), [
+        "chassis_serial_number", "invoice_number", "issuance_date", "chave_de_acesso", "total_amount",
+        "ship_to_party_code"])
     eligible = gold_gate_flags(std).where("eligible").select(*std.columns)
     winners = latest_per_key(eligible, {"chassis_key": chassis_key()},
                              [F.col("issuance_date"), F.col("invoice_number"), F.col("chave_de_acesso")])
@@ -75,7 +82,7 @@ def latest_invoice_per_vehicle_from_raw(spark: SparkSession, tables_dir: str) ->
 
 
 def _change_set(spark: SparkSession, tables_dir: str) -> DataFrame:
-    winners = latest_eligible_invoices(_silver(spark, tables_dir)).select(
+    winners = latest_eligible_invoices(_silver(spark, tables_dir), ["id", "dt_carga"]).select(
         "chassis_key", F.col("id").alias("silver_id"), "dt_carga")
     gold = _gold(spark, tables_dir).select(
         chassis_key().alias("chassis_key"), F.col("id").alias("gold_id"), "id_silver", "dt_carga_silver")
@@ -105,7 +112,7 @@ def stale_gold_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold rows with no current eligible winner (gold never deletes), and
     whether their silver row still exists and is eligible."""
     silver = _silver(spark, tables_dir)
-    winners = latest_eligible_invoices(silver).select("chassis_key")
+    winners = latest_eligible_invoices(silver, ["id"]).select("chassis_key")
     gold = _gold(spark, tables_dir).withColumn("chassis_key", chassis_key())
     stale = gold.join(winners, "chassis_key", "left_anti")
     parents = gold_gate_flags(silver).select(F.col("id").alias("_sid"), F.col("eligible").alias("_elig"))
@@ -235,3 +242,23 @@ def lineage_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
             .unionByName(broken(silver, "silver", "run", "id_execucao", run_ids))
             .unionByName(broken(gold, "gold", "silver", "id_silver", silver_ids))
             .unionByName(broken(gold, "gold", "run", "id_execucao", run_ids)))
+
+
+def gold_contract_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What would make a gold load or enrichment fail as a whole: text wider
+    than declared, missing required values, and vehicles with several rows,
+    in gold as an unchecked load and enrichment would leave it."""
+    t = TableFolder(spark, tables_dir)
+    context = RunContext()
+    merged = written(merge_gold(keyed_vehicles(t.read("invoice_silver")), t.read("vehicle_gold")), "gold-merge")
+    start = int(merged.agg(F.max("t.id")).first()[0] or 0)
+    new_ids = assign_ids(merged.where("_in_source AND NOT _in_target").select("chassis_key"), ["chassis_key"],
+                         start, "_new_id")
+    loaded = gold_rows(merged, new_ids, 0, context.run_user, context.clock())
+    gold = written(enriched_gold(loaded, lookups_from(t)), "gold-checked")
+    broken = contract_violations(gold, "id", schemas.GOLD_WIDTHS, schemas.GOLD_NOT_NULL).withColumnRenamed("access_key", "id")
+    shared = gold.groupBy(chassis_key().alias("_k")).agg(F.count("*").alias("n")).where("n > 1 AND _k IS NOT NULL")
+    repeated = gold.select("id", chassis_key().alias("_k")).join(shared, "_k", "left_semi").select(
+        "id", F.lit("chassis_serial_number").alias("column_name"), F.lit("unique").alias("rule"),
+        F.lit(None).cast("int").alias("length"))
+    return broken.unionAll(repeated)

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from vinlake import schemas
 from vinlake.operators.runlog import COUNTERS, ERROR, RUNNING, SUCCESS, RunEvent, next_run_id
+from vinlake.operators.schema import contract_violations, violation_flag
 from vinlake.sources.tables import TableStore, literal_frame
 
 Clock = Callable[[], datetime]
@@ -57,6 +58,16 @@ class StageError(RuntimeError):
         self.code = code
 
 
+def require_gold_contract(rows: DataFrame, widths: dict[str, int], not_null: tuple[str, ...]) -> None:
+    """Fail the stage when a gold row it would write breaks a declared
+    width or lacks a required value; the message names up to three."""
+    broken = rows.where(violation_flag(widths, not_null))
+    sample = contract_violations(broken, "chassis_serial_number", widths, not_null).limit(3).collect()
+    if sample:
+        detail = "; ".join(f"{r.access_key} {r.column_name} {r.rule}" for r in sample)
+        raise StageError("GOLD_CONTRACT_VIOLATION-23000", f"rows break the gold contract: {detail}")
+
+
 def error_code_of(exc: BaseException) -> tuple[str, str]:
     """Error code and message to log: Spark's error condition and SQLSTATE
     when the failure carries them, the exception type otherwise."""

@@ -10,6 +10,7 @@ checkpointed sort of the new keys only.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -40,20 +41,22 @@ def winner_order() -> list[Column]:
     return [F.col("dt_carga"), F.col("id")]
 
 
-def latest_valid_versions(flagged: DataFrame) -> DataFrame:
+def latest_valid_versions(flagged: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per trimmed access key among valid rows: ``access_key``,
-    every raw column of the winning version, and ``valid_versions`` (the
+    ``columns`` (by default all raw ones) of the winning version, and ``valid_versions`` (the
     distinct ids of valid rows with that key)."""
     valid = flagged.where("is_valid").drop(*[c for c in flagged.columns
                                               if c not in schemas.RAW_SCHEMA.fieldNames()])
     return latest_per_key(valid, {"access_key": access_key()}, winner_order(),
-                          {"valid_versions": F.count_distinct("id")})
+                          {"valid_versions": F.count_distinct("id")}, columns)
 
 
-def standardized_winners(flagged: DataFrame) -> DataFrame:
-    """Cleaned silver values of each winning version, with its key."""
-    winners = latest_valid_versions(flagged)
-    return standardize_raw(winners)
+def standardized_winners(flagged: DataFrame, business: Sequence[str] | None = None) -> DataFrame:
+    """Cleaned silver values of each winning version; ``business`` names the
+    business columns wanted, by default all."""
+    columns = None if business is None else ["id", "dt_carga", "source_file", *[
+        schemas.RAW_ITEM_CATEGORY if c == "item_category" else c for c in business]]
+    return standardize_raw(latest_valid_versions(flagged, columns), business=business)
 
 
 @dataclass
@@ -107,7 +110,6 @@ def silver_rows(merged: DataFrame, new_ids: DataFrame | None, run_id: int, run_u
     an existing id, new keys take their assigned id, other rows stay."""
     joined = merged.join(new_ids, "_k", "left") if new_ids is not None \
         else merged.withColumn("_new_id", F.lit(None).cast("long"))
-    user = run_user.replace("'", "''")
     cols = []
     for c in SILVER_COLUMNS:
         if c == "id":
@@ -115,11 +117,12 @@ def silver_rows(merged: DataFrame, new_ids: DataFrame | None, run_id: int, run_u
         elif c == "id_execucao":
             value = f"CASE WHEN _in_source THEN CAST({int(run_id)} AS BIGINT) ELSE t.id_execucao END"
         elif c == "usuario":
-            value = f"CASE WHEN _in_source THEN '{user}' ELSE t.usuario END"
+            cols.append(F.when(F.col("_in_source"), F.lit(run_user)).otherwise(F.col("t.usuario")).alias(c))
+            continue
         else:
             value = f"CASE WHEN _in_source THEN s.`{c}` ELSE t.`{c}` END"
-        cols.append(f"CAST({value} AS {schemas.SILVER_SCHEMA[c].dataType.simpleString()}) AS `{c}`")
-    return joined.where("_in_source OR _in_target").selectExpr(*cols)
+        cols.append(F.expr(f"CAST({value} AS {schemas.SILVER_SCHEMA[c].dataType.simpleString()}) AS `{c}`"))
+    return joined.where("_in_source OR _in_target").select(*cols)
 
 
 def load_silver(store: TableStore, ctx: RunContext | None = None):

@@ -58,7 +58,7 @@ def rejection_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def latest_per_access_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per trimmed access key, the winning valid version and the number of
     distinct valid versions."""
-    return latest_valid_versions(flagged_raw(spark, tables_dir)).select(
+    return latest_valid_versions(flagged_raw(spark, tables_dir), ["id", "dt_carga"]).select(
         "access_key", "id", "dt_carga", F.col("valid_versions").cast("long"))
 
 
@@ -66,7 +66,7 @@ def superseded_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid versions (distinct ids) that lost to a newer version of their
     access key. Copies of a winner are not listed."""
     flagged = flagged_raw(spark, tables_dir)
-    winners = latest_valid_versions(flagged).select("access_key", F.col("id").alias("winner_id"))
+    winners = latest_valid_versions(flagged, ["id"]).select("access_key", F.col("id").alias("winner_id"))
     versions = (flagged.where("is_valid")
                 .select("id", access_key().alias("access_key"), "dt_carga").distinct())
     return (versions.join(winners, "access_key")
@@ -80,7 +80,7 @@ def standardize_silver_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _winner_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return latest_valid_versions(flagged_raw(spark, tables_dir)).select(
+    return latest_valid_versions(flagged_raw(spark, tables_dir), ["id"]).select(
         "access_key", F.col("id").alias("id_bronze"), F.upper("access_key").alias("_k"))
 
 
@@ -164,15 +164,11 @@ def load_batch_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def invalid_year_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Winning year texts that silver or gold turn into NULL."""
-    winners = latest_valid_versions(flagged_raw(spark, tables_dir))
-    per_column = []
-    for c in schemas.YEAR_COLUMNS:
-        silver_value = parse_year(c)
-        per_column.append(winners.select(
-            "access_key", F.lit(c).alias("column_name"), F.col(c).alias("raw_value"),
-            silver_value.alias("silver_value"),
-            four_digit_year(silver_value).alias("gold_value")))
-    out = per_column[0].unionByName(per_column[1])
+    winners = latest_valid_versions(flagged_raw(spark, tables_dir), schemas.YEAR_COLUMNS)
+    years = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value"),
+                               parse_year(c).alias("silver_value")) for c in schemas.YEAR_COLUMNS])
+    out = (winners.select("access_key", F.explode(years).alias("y")).select("access_key", "y.*")
+           .withColumn("gold_value", four_digit_year(F.col("silver_value"))))
     return out.where(F.col("raw_value").isNotNull()
                      & (F.col("silver_value").isNull() | F.col("gold_value").isNull()))
 

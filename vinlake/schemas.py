@@ -178,6 +178,13 @@ SILVER_WIDTHS: dict[str, int] = {n: w for n, _, w in BUSINESS_COLUMNS if w is no
 SILVER_WIDTHS["source_file"] = 255
 # Silver columns that must hold a value in every stored row.
 SILVER_NOT_NULL = ("chassis_serial_number", "invoice_number", "issuance_date", "dt_carga")
+# The same for gold: widths of its own text columns, and required values.
+# A gold load writes all but the enrichment columns and its own stamps.
+GOLD_LOAD_WIDTHS: dict[str, int] = {**SILVER_WIDTHS, "usuario": 100}
+GOLD_LOAD_NOT_NULL = ("id_silver", "chassis_serial_number", "invoice_number", "issuance_date",
+                      "chave_de_acesso", "usuario")
+GOLD_WIDTHS: dict[str, int] = {**GOLD_LOAD_WIDTHS, **ENRICHMENT_WIDTHS}
+GOLD_NOT_NULL = (*GOLD_LOAD_NOT_NULL, "dt_carga_gold", "id_execucao")
 
 # Names the run log uses for the layers.
 BRONZE_TABLE = "bronze_invoice"
