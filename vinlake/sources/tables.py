@@ -97,6 +97,7 @@ class TableStore:
         self.seed_dir = seed_dir.rstrip("/") if seed_dir else None
         self.seed_tables = seed_tables
         self._fs = _FileSystem(spark, self.root)
+        self._shown: dict[str, DataFrame] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession, seed_dir: str | None = None,
@@ -136,9 +137,16 @@ class TableStore:
             return self._log_exists()
         return self.current_path(name) is not None
 
+    def show_as(self, name: str, df: DataFrame) -> None:
+        """Let this store's readers see ``df`` as table ``name``, which is
+        not written: for an input cut to a part or extended by some rows."""
+        self._shown[name] = df
+
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         if name == "run_log":
             return self.read_log()
+        if name in self._shown:
+            return self._shown[name]
         path = self.current_path(name)
         if path is None:
             raise FileNotFoundError(f"table {name} does not exist in {self.root}")
