@@ -8,7 +8,7 @@ import pytest
 
 from compare import assert_same_rows, duckdb_rows
 from vinlake.plans.runs import StageError
-from vinlake.plans import enrichment_reports, gold_reports, job_queries, runlog_reports, silver_reports
+from vinlake.plans import enrichment_reports, gold_reports, job_queries, outcomes, runlog_reports, silver_reports
 from vinlake.plans.duckdb_sql import ORACLE_SQL
 from vinlake.streaming import queries as streaming
 
@@ -74,6 +74,8 @@ QUERIES = {
     "refresh_all_layers": job_queries.refresh_all_layers,
     "silver_change_feed": job_queries.silver_change_feed,
     "gold_change_feed": job_queries.gold_change_feed,
+    "withdraw_extract_file": job_queries.withdraw_extract_file,
+    "invoice_outcomes": outcomes.invoice_outcomes,
     "resume_after_failed_stage": job_queries.resume_after_failed_stage,
     "stream_rejected_quarantine": streaming.stream_rejected_quarantine,
     "stream_run_status": streaming.stream_run_status,

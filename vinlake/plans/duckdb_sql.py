@@ -780,3 +780,45 @@ WITH {SILVER_CTES}
 SELECT nullif(trim(ship_to_party_code, ' '), '') AS ship_to_party_code,
        CAST(count(DISTINCT upper(trim(chassis_serial_number, ' '))) AS DOUBLE) AS est_vehicles
 FROM gated WHERE is_valid GROUP BY 1"""
+
+ORACLE_SQL["invoice_outcomes"] = f"""
+WITH {SILVER_CTES}, {_silver_after_load()}, {_gold_gate('new_silver')},
+ids AS (
+  SELECT id, count(*) AS copies, max(nullif(trim(chave_de_acesso, ' '), '')) AS access_key, bool_or(is_valid) AS is_valid
+  FROM gated GROUP BY id),
+traced AS (
+  SELECT i.*, w.id AS winner, g.rejected, g.excluded_destination, v.id <> g.id AS outranked, v.id_bronze AS shown
+  FROM ids i LEFT JOIN winners w ON i.is_valid AND w.access_key = i.access_key
+  LEFT JOIN gflags g ON w.id IS NOT NULL AND trim(g.chave_de_acesso, ' ') = i.access_key
+  LEFT JOIN vwinners v ON v.chassis_key = upper(trim(g.chassis_serial_number, ' ')))
+SELECT id, copies, access_key,
+  CASE WHEN NOT is_valid THEN 'rejected' WHEN winner <> id THEN 'superseded' WHEN rejected THEN 'gold_rejected'
+       WHEN excluded_destination THEN 'internal' WHEN outranked THEN 'outranked' ELSE 'shown' END AS outcome,
+  CASE WHEN NOT is_valid THEN NULL WHEN winner <> id THEN winner
+       WHEN NOT rejected AND NOT excluded_destination AND outranked THEN shown END AS replaced_by
+FROM traced"""
+
+# Clearing id_silver of the touched vehicles makes the gold load write them.
+ORACLE_SQL["withdraw_extract_file"] = f"""
+WITH bad AS (
+  SELECT source_file AS f FROM invoice_silver WHERE source_file IS NOT NULL
+  GROUP BY source_file ORDER BY count(*) DESC, source_file LIMIT 1),
+invoice_raw AS (
+  SELECT * FROM main.invoice_raw WHERE trim(source_file, ' ') IS DISTINCT FROM (SELECT f FROM bad)),
+{SILVER_CTES}, {_silver_after_load()},
+bad_silver AS (SELECT * FROM invoice_silver WHERE source_file = (SELECT f FROM bad)),
+restored AS (
+  SELECT * FROM new_silver WHERE id IN (SELECT id FROM bad_silver) AND upper(trim(chave_de_acesso, ' ')) IN (SELECT k FROM wk)),
+touched AS (
+  SELECT upper(trim(chassis_serial_number, ' ')) AS k FROM bad_silver
+  UNION SELECT upper(trim(chassis_serial_number, ' ')) FROM restored
+  UNION SELECT upper(trim(chassis_serial_number, ' ')) FROM vehicle_gold WHERE source_file = (SELECT f FROM bad)),
+corrected AS (
+  SELECT * FROM (SELECT * FROM restored UNION ALL
+                 SELECT * FROM invoice_silver WHERE source_file IS DISTINCT FROM (SELECT f FROM bad))
+  WHERE upper(trim(chassis_serial_number, ' ')) IN (SELECT k FROM touched)),
+old_gold AS (
+  SELECT * REPLACE (CASE WHEN upper(trim(chassis_serial_number, ' ')) IN (SELECT k FROM touched)
+                         THEN NULL ELSE id_silver END AS id_silver) FROM vehicle_gold),
+{_gold_after_load('corrected', 'old_gold', RUN_ID)}
+SELECT * FROM new_gold WHERE id_silver IS NOT NULL"""

@@ -20,6 +20,8 @@ from vinlake.plans.gold import load_gold as run_load_gold
 from vinlake.plans.refresh import refresh_all_layers as run_refresh
 from vinlake.plans.runs import RunContext, fixed_clock
 from vinlake.plans.silver import load_silver as run_load_silver
+from vinlake.plans.withdraw import most_used_file
+from vinlake.plans.withdraw import withdraw_extract_file as run_withdraw
 from vinlake.sources.folder import TableFolder
 from vinlake.sources.tables import TableStore
 
@@ -87,6 +89,16 @@ def refresh_all_layers(spark: SparkSession, tables_dir: str, run_user: str = QUE
     return store.read("vehicle_gold")
 
 
+def withdraw_extract_file(spark: SparkSession, tables_dir: str, run_user: str = QUERY_USER,
+                          run_clock: datetime = QUERY_CLOCK) -> DataFrame:
+    """Gold after the extract file that most silver rows carry is withdrawn."""
+    store = _store(spark, tables_dir)
+    source_file = most_used_file(store.read("invoice_silver"))
+    if source_file is not None:
+        run_withdraw(store, source_file, _ctx(run_user, run_clock))
+    return store.read("vehicle_gold")
+
+
 STAGE_COUNTER_COLUMNS = ["source_rows", "selected_rows", "inserted_rows", "updated_rows", "rejected_rows"]
 
 

@@ -58,14 +58,25 @@ class StageError(RuntimeError):
         self.code = code
 
 
-def require_gold_contract(rows: DataFrame, widths: dict[str, int], not_null: tuple[str, ...]) -> None:
-    """Fail the stage when a gold row it would write breaks a declared
-    width or lacks a required value; the message names up to three."""
+def _require_contract(rows: DataFrame, layer: str, key: str, widths: dict[str, int],
+                      not_null: tuple[str, ...]) -> None:
     broken = rows.where(violation_flag(widths, not_null))
-    sample = contract_violations(broken, "chassis_serial_number", widths, not_null).limit(3).collect()
+    sample = contract_violations(broken, key, widths, not_null).limit(3).collect()
     if sample:
         detail = "; ".join(f"{r.access_key} {r.column_name} {r.rule}" for r in sample)
-        raise StageError("GOLD_CONTRACT_VIOLATION-23000", f"rows break the gold contract: {detail}")
+        raise StageError(f"{layer.upper()}_CONTRACT_VIOLATION-23000", f"rows break the {layer} contract: {detail}")
+
+
+def require_silver_contract(rows: DataFrame) -> None:
+    """Fail the stage when a cleaned row breaks silver's declared widths or
+    lacks a required value; the message names up to three."""
+    _require_contract(rows, "silver", "chave_de_acesso", schemas.SILVER_WIDTHS, schemas.SILVER_NOT_NULL)
+
+
+def require_gold_contract(rows: DataFrame, widths: dict[str, int], not_null: tuple[str, ...]) -> None:
+    """Fail the stage when a gold row it would write breaks a declared
+    width or lacks a required value; the message names up to three."""
+    _require_contract(rows, "gold", "chassis_serial_number", widths, not_null)
 
 
 def error_code_of(exc: BaseException) -> tuple[str, str]:

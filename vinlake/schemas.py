@@ -196,6 +196,7 @@ SILVER_PROCEDURE = "sp_load_silver"
 GOLD_PROCEDURE = "sp_load_gold"
 ENRICH_PROCEDURE = "sp_enrich_gold"
 REFRESH_PROCEDURE = "sp_process_pipeline"
+WITHDRAW_PROCEDURE = "sp_withdraw_extract_file"
 
 # Ship-to codes of the company's own internal destinations; invoices to
 # them never reach gold.
