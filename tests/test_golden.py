@@ -236,12 +236,16 @@ def test_access_key_resent_with_other_chassis(spark, tmp_path):
 def test_dealer_match_suggestions(spark, tmp_path):
     from vinlake.plans.enrichment_reports import dealer_match_suggestions
     gold_rows = []
-    for i, (ship_to, name) in enumerate([("123", None), ("00000000456", None), ("X9", "Loja Norte"),
-                                          ("0000000123", None), ("777", None)], start=1):
+    # Names and tax ids are made up for the test.
+    for i, (ship_to, name, tax_id) in enumerate([
+            ("123", None, None), ("00000000456", None, None), ("X9", "LOJA NÓRTE LTDA", None),
+            ("0000000123", None, "11"), ("777", None, None), ("X8", "Outra Loja", "11"),
+            ("0123", "Loja Centro S.A.", "11")], start=1):
         row = {c: None for c in schemas.GOLD_SCHEMA.fieldNames()}
         row.update(id=i, id_silver=i, chassis_serial_number=f"L{i:016d}", invoice_number=str(i),
                    chave_de_acesso=key(i), issuance_date=dt.date(2024, 1, 1), dt_carga_gold=CLOCK,
-                   id_execucao=1, usuario="tester", ship_to_party_code=ship_to, ship_to_party_name=name)
+                   id_execucao=1, usuario="tester", ship_to_party_code=ship_to, ship_to_party_name=name,
+                   ship_to_party_cnpj=tax_id)
         gold_rows.append(row)
     dealers = [(123, "Opened Store", "Loja Centro", "Grupo A"), (456, "Opened Store", "Loja Sul", "Grupo B"),
                (789, "Opened Store", "Loja Norte", "Grupo C"), (777, "Closed Store", "Loja Fechada", "Grupo D")]
@@ -250,6 +254,9 @@ def test_dealer_match_suggestions(spark, tmp_path):
     spark.createDataFrame(dealers, schemas.DEALER_SCHEMA).write.parquet(f"{folder}/dealer_stores.parquet")
     for name in ("payment_terms", "plant_codes", "order_types"):
         spark.createDataFrame(LOOKUPS[name], schemas.TABLE_SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
-    got = {(r.ship_to_party_code, r.dealer_key, r.rule) for r in dealer_match_suggestions(spark, folder).collect()}
-    assert got == {("123", "0000000123", "padding"), ("123", "0000000123", "leading_zeros"),
-                   ("00000000456", "0000000456", "leading_zeros"), ("X9", "0000000789", "name")}
+    found = dealer_match_suggestions(spark, folder).collect()
+    got = {(r.ship_to_party_code, r.dealer_key): (r.rules, r.score) for r in found}
+    assert len(got) == len(found)
+    assert got == {("123", "0000000123"): (["code"], 0.9), ("00000000456", "0000000456"): (["code"], 0.9),
+                   ("X9", "0000000789"): (["name"], 0.7), ("X8", "0000000123"): (["tax_id"], 0.8),
+                   ("0123", "0000000123"): (["code", "name", "tax_id"], 0.994)}

@@ -48,14 +48,25 @@ def rank_within_key(df: DataFrame, key: str, order: list[Column], rank_col: str
 
     Uses one global range-partitioned sort on (key, order) instead of a
     window partitioned by key, so a key holding a large share of the rows
-    is spread over many tasks. Each key's first position comes from a
-    map-side-combined aggregate joined back on the key.
+    is spread over many tasks. Rows are counted within their partition; a
+    partition's first key may go on from earlier ones, whose rows of it are
+    added from a table with one row per partition.
     """
-    positioned = global_positions(df, [F.col(key).asc(), *order], "_position")
-    firsts = positioned.groupBy(key).agg(F.min("_position").alias("_first_position"))
-    return (positioned.join(firsts, key)
-            .withColumn(rank_col, (F.col("_position") - F.col("_first_position") + 1).cast("int"))
-            .drop("_position", "_first_position"))
+    checkpoint_dir(df.sparkSession)
+    ranged = (df.repartitionByRange(F.col(key).asc(), *order).sortWithinPartitions(F.col(key).asc(), *order)
+              .withColumns({"_pid": F.spark_partition_id(), "_pos": F.monotonically_increasing_id()})
+              .checkpoint(eager=True))
+    ends = (ranged.groupBy("_pid", key).agg(F.count("*").alias("n"))
+            .groupBy("_pid").agg(F.min(F.struct(F.col(key).alias("k"))).alias("first"),
+                                 F.max(F.struct(F.col(key).alias("k"), "n")).alias("last")))
+    earlier = ends.select(F.col("_pid").alias("_before"), F.col("last.k").alias("_last_key"), F.col("last.n").alias("_n"))
+    carried = (ends.join(earlier, F.col("first.k").eqNullSafe(F.col("_last_key")) & (F.col("_before") < F.col("_pid")))
+               .groupBy(F.col("_pid").alias("_to"), F.col("first.k").alias("_first_key")).agg(F.sum("_n").alias("_carry")))
+    place = F.row_number().over(Window.partitionBy("_pid", key).orderBy("_pos"))
+    return (ranged.withColumn("_place", place)
+            .join(F.broadcast(carried), (F.col("_pid") == F.col("_to")) & F.col(key).eqNullSafe(F.col("_first_key")), "left")
+            .withColumn(rank_col, (F.col("_place") + F.coalesce("_carry", F.lit(0))).cast("int"))
+            .drop("_pid", "_pos", "_place", "_to", "_first_key", "_carry"))
 
 
 def running_max(df: DataFrame, order: str, value: str, out_col: str) -> DataFrame:

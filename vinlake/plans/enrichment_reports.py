@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vinlake.functions import blank_to_null, chassis_origin, changed
@@ -129,39 +129,70 @@ def approx_amount_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame
                     F.col("_p")[2].alias("p99")))
 
 
+#: How much each rule says for a suggestion; a name counts by its similarity.
+CODE_STRENGTH, TAX_ID_STRENGTH, NAME_STRENGTH = 0.9, 0.8, 0.7
+MIN_NAME_SIMILARITY = 0.5
+#: Words found in more than this share of the dealers' names tell none apart.
+COMMON_WORD_SHARE = 0.05
+LEGAL_FORMS = ("LTDA", "SA", "S", "A", "ME", "EPP", "EIRELI")
+
+
+def _name_words(name: str) -> Column:
+    """Distinct words of a name without case, accents and legal forms."""
+    plain = F.translate(F.upper(name), "ÁÀÂÃÄÉÈÊËÍÌÎÏÓÒÔÕÖÚÙÛÜÇÑ", "AAAAAEEEEIIIIOOOOOUUUUCN")
+    words = F.split(F.trim(F.regexp_replace(plain, "[^A-Z0-9]+", " ")), " ")
+    return F.array_distinct(F.filter(words, lambda w: ~w.isin("", *LEGAL_FORMS)))
+
+
+def _same_name(codes: DataFrame, dealers: DataFrame) -> DataFrame:
+    """Codes and dealers with similar names, found by a telling word or the whole name."""
+    theirs = dealers.select("dealer_key", _name_words("store_name_crm").alias("_theirs"))
+    common = F.greatest(F.lit(1), F.lit(COMMON_WORD_SHARE) * F.lit(dealers.count()))
+    telling = (theirs.select(F.explode("_theirs").alias("_word")).groupBy("_word").count()
+               .where(F.col("count") <= common).select("_word"))
+
+    def by_word(df: DataFrame, words: str) -> DataFrame:
+        whole = df.withColumn("_word", F.array_join(F.array_sort(words), " "))
+        return df.withColumn("_word", F.explode(words)).join(telling, "_word", "left_semi").unionByName(whole)
+
+    ours = codes.select("ship_to_party_code", _name_words("ship_to_party_name").alias("_ours")).distinct()
+    similarity = F.size(F.array_intersect("_ours", "_theirs")) / F.size(F.array_union("_ours", "_theirs"))
+    return (by_word(ours.where(F.size("_ours") > 0), "_ours").join(by_word(theirs.where(F.size("_theirs") > 0), "_theirs"), "_word")
+            .withColumn("_similarity", similarity).where(F.col("_similarity") >= MIN_NAME_SIMILARITY)
+            .groupBy("ship_to_party_code", "dealer_key").agg((F.max("_similarity") * NAME_STRENGTH).alias("strength")))
+
+
 def dealer_match_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For gold ship-to codes that match no opened dealer, suggest opened
-    dealers that look like the intended one.
-
-    Candidates come from three equi-join rules, so no pairwise comparison
-    of all codes and dealers is ever made: the code zero-padded to 10
-    digits equals a dealer key (``padding``); the code with leading zeros
-    removed equals the dealer code (``leading_zeros``); or the trimmed,
-    upper-cased ship-to name equals the dealer's store name (``name``).
-    ``gold_rows`` counts the gold rows with the code.
+    dealers that look like the intended one: one row per code and dealer.
+
+    ``rules`` names what agrees: ``code`` (equal but for leading zeros),
+    ``tax_id`` (gold bills the same tax id under the dealer's code) and
+    ``name`` (most words are shared). ``score``, from 0 to 1, rises with
+    each. All rules are equi-joins, so codes and dealers are never compared
+    pair by pair. ``gold_rows`` counts the gold rows with the code.
     """
     t = TableFolder(spark, tables_dir)
-    dealers = (t.read("dealer_stores").where(F.upper("status_store") == "OPENED STORE")
-               .select(F.lpad(F.col("sap_code").cast("string"), 10, "0").alias("dealer_key"),
-                       F.col("sap_code").cast("string").alias("_plain"),
-                       blank_to_null("store_name_crm").alias("store_name_crm"),
-                       blank_to_null("dealer_group").alias("dealer_group"))
-               .dropDuplicates(["dealer_key", "store_name_crm", "dealer_group"]))
-    dealers = dealers
+    dealers = lookups_from(t).where(F.col("lookup") == DEALER.name).select(
+        F.col("lookup_key").alias("dealer_key"), F.col("value_1").alias("store_name_crm"), F.col("value_2").alias("dealer_group"))
     unmatched = unmatched_dealer_codes(spark, tables_dir).select("ship_to_party_code", "gold_rows")
-    names = (t.read("vehicle_gold")
-             .select(blank_to_null("ship_to_party_code").alias("ship_to_party_code"),
-                     F.upper(blank_to_null("ship_to_party_name")).alias("_name"))
-             .where(F.col("_name").isNotNull()).distinct())
-    code = F.col("ship_to_party_code")
-    by_padding = unmatched.join(dealers, F.lpad(code, 10, "0") == F.col("dealer_key")) \
-        .where(code.rlike("^[0-9]{1,9}\\z")).withColumn("rule", F.lit("padding"))
-    by_zeros = unmatched.join(dealers, F.regexp_replace(code, "^0+", "") == F.col("_plain")) \
-        .where(code.rlike("^[0-9]+\\z")).withColumn("rule", F.lit("leading_zeros"))
-    by_name = (unmatched.join(names, "ship_to_party_code")
-               .join(dealers, F.col("_name") == F.upper(F.col("store_name_crm")))
-               .drop("_name").withColumn("rule", F.lit("name")))
-    cols = ["ship_to_party_code", "gold_rows", "dealer_key", "store_name_crm", "dealer_group", "rule"]
-    return by_padding.select(cols).unionByName(by_zeros.select(cols)).unionByName(by_name.select(cols)) \
-        .distinct()
+    parties = t.read("vehicle_gold").select(*[blank_to_null(c).alias(c) for c in (
+        "ship_to_party_code", "ship_to_party_name", "ship_to_party_cnpj")]).distinct()
+    open_parties = parties.join(unmatched, "ship_to_party_code", "left_semi")
 
+    code = F.col("ship_to_party_code")
+    plain = F.when(code.rlike("^0*[0-9]{1,10}\\z"), F.lpad(F.regexp_replace(code, "^0+", ""), 10, "0"))
+    by_code = unmatched.join(dealers, plain == F.col("dealer_key")).withColumn("strength", F.lit(CODE_STRENGTH))
+    owners = (parties.join(dealers, F.upper(code) == F.col("dealer_key"))
+              .select("ship_to_party_cnpj", "dealer_key").distinct())
+    by_tax_id = (open_parties.select("ship_to_party_code", "ship_to_party_cnpj").distinct().join(owners, "ship_to_party_cnpj")
+                 .withColumn("strength", F.lit(TAX_ID_STRENGTH)))
+    found = None
+    for rule, pairs in (("code", by_code), ("tax_id", by_tax_id), ("name", _same_name(open_parties, dealers))):
+        pairs = pairs.select("ship_to_party_code", "dealer_key", F.lit(rule).alias("rule"), "strength").distinct()
+        found = pairs if found is None else found.unionByName(pairs)
+    scored = found.groupBy("ship_to_party_code", "dealer_key").agg(
+        F.array_sort(F.collect_set("rule")).alias("rules"),
+        F.round(1 - F.exp(F.sum(F.log(1 - F.col("strength")))), 4).alias("score"))
+    return (scored.join(unmatched, "ship_to_party_code").join(dealers, "dealer_key")
+            .select("ship_to_party_code", "gold_rows", "dealer_key", "store_name_crm", "dealer_group", "rules", "score"))
