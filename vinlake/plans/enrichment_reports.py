@@ -131,7 +131,7 @@ def approx_amount_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame
 
 #: How much each rule says for a suggestion; a name counts by its similarity.
 CODE_STRENGTH, TAX_ID_STRENGTH, NAME_STRENGTH = 0.9, 0.8, 0.7
-MIN_NAME_SIMILARITY = 0.5
+MIN_NAME_SIMILARITY = 0.7
 #: Words found in more than this share of the dealers' names tell none apart.
 COMMON_WORD_SHARE = 0.05
 LEGAL_FORMS = ("LTDA", "SA", "S", "A", "ME", "EPP", "EIRELI")
