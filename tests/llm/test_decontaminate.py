@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from vinlake.llm.decontaminate import alignment, find_leaks
+from vinlake.llm.decontaminate import alignment, find_leaks, most_possible
 
 RNG = random.Random(2)
 VOCABULARY = [f"word{i}" for i in range(3000)]
@@ -37,6 +37,22 @@ def test_alignment_matches_the_textbook():
         assert alignment(a, b) == pytest.approx(plain_alignment(a, b))
 
 
+def test_no_alignment_exceeds_its_bound():
+    for _ in range(60):
+        a, b = ([RNG.choice("abcdefgh") for _ in range(RNG.randrange(1, 15))] for _ in range(2))
+        assert alignment(a, b) <= most_possible(a, b)
+
+
+@pytest.mark.parametrize("every", [6, 7, 8])
+def test_copies_with_many_edits(spark, every):
+    # Whole copies elsewhere make the n-grams that an edited copy lost no rarer than the kept ones.
+    copies = [[w if i % every else "changed" for i, w in enumerate(item, 1)] for item in ITEMS] + ITEMS
+    docs = spark.createDataFrame([(i, " ".join(prose(60) + c + prose(60))) for i, c in enumerate(copies)], "doc_id long, text string")
+    items = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(ITEMS)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in find_leaks(docs, items).collect()}
+    assert got == {(i, i % len(ITEMS)) for i in range(len(copies))}
+
+
 def test_leaks(spark):
     rows, want = [], set()
     for i, item in enumerate(ITEMS):

@@ -1,10 +1,10 @@
 """Texts that contain benchmark items, edited copies included.
 
-Rare word n-grams of the items serve as seeds: in every stretch of an item
-the n-gram that the corpus uses least is one, so any shared stretch of that
-length holds a seed, however common the passage itself is. Passages around
-seeds are joined to the items they may come from and scored by
-Smith-Waterman alignment over words.
+Every word n-gram of the items is a seed, however common it is: which of
+them an edited copy keeps is not known beforehand. Passages around seeds are
+joined to the items they may come from and scored by Smith-Waterman
+alignment over words. Pairs that share too few words to reach the least
+score are not aligned.
 
 Texts are read once. A bit map of fixed size, built from all items, tells
 which places of a text can hold an item's n-gram; an exact join follows.
@@ -14,13 +14,14 @@ Only those passages leave the scan, and equal passages are aligned once.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vinlake.sources.scratch import written
@@ -67,6 +68,12 @@ def alignment(item: list[str], passage: list[str]) -> float:
     return best / len(item)
 
 
+def most_possible(item: list[str], passage: list[str]) -> float:
+    """A bound that ``alignment`` never exceeds: the share of the item's words
+    that the passage holds, in any order."""
+    return (Counter(item) & Counter(passage)).total() / len(item) if item else 0.0
+
+
 def _item_grams(items: DataFrame, n: int) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -122,13 +129,11 @@ def _passages(docs: DataFrame, bits: np.ndarray, sizes: list[int], reach: int) -
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-               item_col: str = "item_id", item_text_col: str = "text", n: int = 5, stretch: int = 4,
+               item_col: str = "item_id", item_text_col: str = "text", n: int = 5,
                min_score: float = 0.6) -> DataFrame:
     """Pairs of a text and a benchmark item it contains.
 
-    ``n`` is the words per n-gram. Of every ``stretch`` consecutive n-grams
-    of an item the rarest in the corpus is a seed, so a copy that keeps
-    ``n + stretch - 1`` words in a row anywhere is aligned. Pairs whose
+    A copy that keeps ``n`` words in a row anywhere is aligned. Pairs whose
     alignment score is at least ``min_score`` are returned, one row each:
     ``id_col``, ``item_col`` and ``score`` (1 for a whole, unchanged copy).
 
@@ -148,19 +153,14 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     sizes = [s for s in shape[1] or [] if s] or [n]
     found = written(_passages(docs.select(F.col(id_col).cast("long"), text_col), bits, sizes, shape[0] or 1)
                     .withColumn("place", F.xxhash64("passage", "grams")), "passages")
-    hits = written(found.groupBy("place").agg(F.count("*").alias("uses"), F.first("grams").alias("grams"))
-                   .select("place", "uses", F.explode("grams").alias("gram")), "passage-grams")
-    uses = hits.groupBy("gram").agg(F.sum("uses").alias("uses"))
-    near = Window.partitionBy("item").orderBy("place").rowsBetween(0, stretch - 1)
-    rank = F.struct(F.coalesce("uses", F.lit(0)).alias("uses"), F.col("place").alias("at"), F.col("gram").alias("gram"))
-    seeds = (grams.join(uses, "gram", "left").withColumn("seed", F.min(rank).over(near))
-             .select("item", F.col("seed.gram").alias("gram")).distinct())
-    pairs = hits.select("place", "gram").join(seeds, "gram").select("place", "item").distinct()
+    hits = found.groupBy("place").agg(F.first("grams").alias("grams")).select("place", F.explode("grams").alias("gram"))
+    pairs = hits.join(grams.select("item", "gram").distinct(), "gram").select("place", "item").distinct()
     texts = found.groupBy("place").agg(F.first("passage").alias("passage"))
 
     @F.pandas_udf("double")
     def score(item: pd.Series, passage: pd.Series) -> pd.Series:
-        return pd.Series([alignment(words_of(a), b.split(" ")) for a, b in zip(item, passage)], dtype="float64")
+        words = ((words_of(a), b.split(" ")) for a, b in zip(item, passage))
+        return pd.Series([alignment(a, b) if most_possible(a, b) >= min_score else 0.0 for a, b in words], dtype="float64")
 
     scored = written(
         pairs.join(texts, "place")
