@@ -53,6 +53,15 @@ def test_copies_with_many_edits(spark, every):
     assert got == {(i, i % len(ITEMS)) for i in range(len(copies))}
 
 
+def test_part_of_a_long_item(spark):
+    item = prose(300)
+    parts = [item[:150], item[100:145], item[100:130]]  # the last is too short to tell
+    docs = spark.createDataFrame([(i, " ".join(prose(60) + p + prose(60))) for i, p in enumerate(parts)], "doc_id long, text string")
+    items = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    got = {r.doc_id: r.score for r in find_leaks(docs, items).collect()}
+    assert got == {0: pytest.approx(0.5, abs=0.01), 1: pytest.approx(0.15, abs=0.01)}
+
+
 def test_leaks(spark):
     rows, want = [], set()
     for i, item in enumerate(ITEMS):

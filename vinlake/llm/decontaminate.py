@@ -130,12 +130,14 @@ def _passages(docs: DataFrame, bits: np.ndarray, sizes: list[int], reach: int) -
 
 def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                item_col: str = "item_id", item_text_col: str = "text", n: int = 5,
-               min_score: float = 0.6) -> DataFrame:
+               min_score: float = 0.6, min_words: int = 40) -> DataFrame:
     """Pairs of a text and a benchmark item it contains.
 
     A copy that keeps ``n`` words in a row anywhere is aligned. Pairs whose
     alignment score is at least ``min_score`` are returned, one row each:
     ``id_col``, ``item_col`` and ``score`` (1 for a whole, unchanged copy).
+    Of a long item a part is enough: so are pairs whose score is worth
+    ``min_words`` equal words, whatever share of the item they are.
 
     Case and punctuation do not count. NULL and empty texts and items match
     nothing; items of fewer than ``n`` words match as a whole. Repeated ids
@@ -159,13 +161,17 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
 
     @F.pandas_udf("double")
     def score(item: pd.Series, passage: pd.Series) -> pd.Series:
-        words = ((words_of(a), b.split(" ")) for a, b in zip(item, passage))
-        return pd.Series([alignment(a, b) if most_possible(a, b) >= min_score else 0.0 for a, b in words], dtype="float64")
+        def leaked(a: list[str], b: list[str]) -> float | None:
+            least = min(min_score, min_words / len(a))
+            found = alignment(a, b) if most_possible(a, b) >= least else 0.0
+            return found if found >= least else None
+
+        return pd.Series([leaked(words_of(a), b.split(" ")) for a, b in zip(item, passage)], dtype="float64")
 
     scored = written(
         pairs.join(texts, "place")
         .join(items.select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).alias("item_text")), "item")
-        .select("place", "item", score("item_text", "passage").alias("score")).where(F.col("score") >= min_score)
+        .select("place", "item", score("item_text", "passage").alias("score")).where("score IS NOT NULL")
         .groupBy("place", "item").agg(F.max("score").alias("score")), "leaks")
     return (found.select("id", "place").join(scored, "place")
             .groupBy(F.col("id").alias(id_col), F.col("item").alias(item_col)).agg(F.max("score").alias("score")))
