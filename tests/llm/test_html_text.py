@@ -26,6 +26,19 @@ def test_pages(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_short_cells_and_items_of_an_article_stay(tag):
+    long = "<p>" + "A sentence, as long as this. " * 10 + "</p>"
+    table = "<table><tr>" + "<td>cell value</td>" * 12 + "</tr></table>"
+    nested = "<ul><li>one<ul><li>two<ul><li>three</li></ul></li></ul></li></ul><ol><li><a href=x>source</a></li></ol>"
+    text = main_text(f"<div>Menu</div><{tag}>{long * 10}{table}{nested}</{tag}>")
+    assert text.endswith("this. " + "cell value " * 12 + "one two three source") and text.startswith("A sentence")
+
+
+def test_links_beside_an_article_are_left_out():
+    assert main_text("<main><article><p>Text.</p></article><p>Note.</p><ul><li><a href=x>Other page</a></li></ul></main>") == "Text. Note."
+
+
 def test_articles_of_the_page_table(spark, sf001):
     pages = spark.read.parquet(f"{sf001}/pages.parquet").select("html", extract_main_text(F.col("html")).alias("text")).collect()
     for page in pages:

@@ -7,7 +7,8 @@ with those of the enclosing paths, and paths under a share of the page's
 mean are dropped: menus and notices are many short blocks without
 sentences, an article is the opposite. Elements that never hold the
 article (forms, navigation, reader comments and the like) are left out
-before.
+before. Where the page marks its article, no path is scored: short cells and
+list items belong to it as well.
 """
 
 from __future__ import annotations
@@ -41,9 +42,8 @@ _MARKED = re.compile(
     r"""signup|social|sponsor|sponsored|subscribe|toolbar|widget)(?![a-z])""", re.I)
 _ARTICLE = frozenset(("article", "main"))
 _SENTENCE = re.compile(r"[.,;:!?。、，]")
-#: Least share of the page's mean for a path, in pages with and without a
-#: marked article. A marked article is nearly all text that belongs.
-_KEEP_MARKED, _KEEP = 0.2, 0.4
+#: Least share of the page's mean for a path, in pages without a marked article.
+_KEEP = 0.4
 
 
 def _blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
@@ -107,9 +107,11 @@ def main_text(html: str | None) -> str:
     one space, and blocks follow in page order with one space between.
     """
     blocks = _blocks(html or "")
-    marked = any(_ARTICLE & set(path) for path, _, _ in blocks)
-    if marked:
-        blocks = [b for b in blocks if _ARTICLE & set(b[0])]
+    marks = {tag for path, _, _ in blocks for tag in _ARTICLE & set(path)}
+    if marks:
+        # Beside an article, the main element also lists links to other pages.
+        return " ".join(text for path, text, linked in blocks if "article" in path or "main" in path
+                        and ("article" not in marks or linked < len(text)))
     # Sums for each path and all that enclose it: blocks, plain characters, punctuation.
     sums: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0, 0, 0])
     for path, text, linked in blocks:
@@ -121,8 +123,8 @@ def main_text(html: str | None) -> str:
             total[2] += marks
     fused = {path: (chars / n) * (1 + marks / n) for path, (n, chars, marks) in sums.items()}
     smooth = {path: sum(fused[path[:max(0, len(path) - up)]] for up in range(3)) / 3 for path in {b[0] for b in blocks}}
-    least = (_KEEP_MARKED if marked else _KEEP) * fused.get((), 0)
-    return " ".join(text for path, text, _ in blocks if smooth[path] >= least and (marked or fused[path]))
+    least = _KEEP * fused.get((), 0)
+    return " ".join(text for path, text, _ in blocks if smooth[path] >= least and fused[path])
 
 
 def extract_main_text(html: Column) -> Column:
