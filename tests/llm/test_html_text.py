@@ -35,6 +35,22 @@ def test_short_cells_and_items_of_an_article_stay(tag):
     assert text.endswith("this. " + "cell value " * 12 + "one two three source") and text.startswith("A sentence")
 
 
+ARTICLE = "<p>" + BODY + "</p><p>Yes.</p>"
+
+
+@pytest.mark.parametrize("html", [
+    "<div class='site has-sidebar'><article class='post no-comments'>{}</article></div>",
+    "<div class='layout sidebar'><div class=sidebar>Side note.</div><article>{}</article></div>",
+    "<div id=search><main class='share'>{}</main></div>",
+    "<div class='page sidebar'><div>{}</div><div class='related-posts'>More.</div></div>",
+    "<article>{}</article><div class='sidebar'><article>Teaser.</article></div>",
+    "<article>{0}</article><section id=comments><article class='comment-body'>{0}{0}{0}</article></section>",
+    "<div>{0}</div><div class='post-comments'>{0}{0}{0}</div>",
+])
+def test_names_of_wrappers_do_not_cut_the_article(html):
+    assert main_text("<body class='sidebar'>" + html.format(ARTICLE)) == BODY + " Yes."
+
+
 def test_links_beside_an_article_are_left_out():
     assert main_text("<main><article><p>Text.</p></article><p>Note.</p><ul><li><a href=x>Other page</a></li></ul></main>") == "Text. Note."
 

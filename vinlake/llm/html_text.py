@@ -34,22 +34,58 @@ _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins k
                     "strike strong sub sup time tt u var wbr img".split())
 #: Elements without article text.
 _OUTSIDE = frozenset("nav aside footer form button menu dialog head".split())
-#: Words of classes, ids and roles that mark such elements.
+#: Reader comments, which may be longer than the article.
+_REPLIES = "comment|comments|disqus|replies"
+_PARTS = (rf"(?:{_REPLIES}|ad|ads|advert|adverts|advertisement|advertising|banner|breadcrumb|breadcrumbs|complementary|consent|"
+          "contentinfo|cookie|cookies|footer|gdpr|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo|promoted|"
+          "related|search|share|sharing|sidebar|signup|social|sponsor|sponsored|subscribe|toolbar|widget)")
+_BEFORE = "(?:article|blog|bottom|entry|global|left|main|mobile|page|post|primary|right|secondary|site|sticky|sub|top|user)"
+_AFTER = ("(?:area|articles?|bar|block|body|bottom|box|buttons?|col|column|container|content|form|group|header|icons?|inner|items?|left|"
+          "links?|list|main|message|overlay|panel|posts?|primary|right|row|secondary|section|slot|stories|text|thread|title|top|unit|"
+          "wrap|wrapper|[0-9]+)")
+#: Classes, ids and roles that mark such elements. Whole names count:
+#: "has-sidebar" and "no-comments" tell of the layout around the article.
 _MARKED = re.compile(
-    r"""\b(?:class|id|role)\s*=\s*(?:"|'|)[^"'>]*?(?<![a-z])(?:ad|ads|advert|adverts|advertisement|advertising|banner|breadcrumb|"""
-    r"""breadcrumbs|comment|comments|complementary|consent|contentinfo|cookie|cookies|disqus|footer|gdpr|masthead|menu|"""
-    r"""modal|nav|navbar|navigation|newsletter|notice|popup|promo|promoted|related|replies|search|share|sharing|sidebar|"""
-    r"""signup|social|sponsor|sponsored|subscribe|toolbar|widget)(?![a-z])""", re.I)
+    r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"(?:[^"]*\s)?|'(?:[^']*\s)?|)"""
+    rf"""(?P<name>(?:{_BEFORE}[-_]+)*{_PARTS}(?:[-_]+(?:{_PARTS}|{_AFTER}))*(?:--[\w-]*)?)(?![^\s"'>/])""", re.I)
+_REPLY = re.compile(rf"(?<![a-z])(?:{_REPLIES})(?![a-z])", re.I)
 _ARTICLE = frozenset(("article", "main"))
 _SENTENCE = re.compile(r"[.,;:!?。、，]")
 #: Least share of the page's mean for a path, in pages without a marked article.
 _KEEP = 0.4
 
 
+class _Named:
+    """An element whose name says that it holds no article text."""
+
+    def __init__(self, replies: bool) -> None:
+        self.replies, self.main, self.articles, self.plain = replies, False, 0, 0
+
+
+def _without_named(blocks: list[tuple[tuple[str, ...], str, int, tuple[_Named, ...]]],
+                   articles: int) -> list[tuple[tuple[str, ...], str, int]]:
+    """Blocks outside named elements. A name is wrong, and its element stays,
+    if it holds the main element, the page's only article or most of the text
+    that is neither link nor reader comment."""
+    plain = 0
+    for _, text, linked, named in blocks:
+        if not any(e.replies for e in named):
+            plain += len(text) - linked
+            for e in named:
+                e.plain += len(text) - linked
+
+    def cut(e: _Named) -> bool:
+        return not e.main and (e.replies or not (articles == 1 and e.articles) and 2 * e.plain <= plain)
+
+    return [(path, text, linked) for path, text, linked, named in blocks if not any(map(cut, named))]
+
+
 def _blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
     """Path, text and characters inside links of every block of a page."""
-    blocks: list[tuple[tuple[str, ...], str, int]] = []
-    stack: list[tuple[str, bool]] = []
+    blocks: list[tuple[tuple[str, ...], str, int, tuple[_Named, ...]]] = []
+    # Tag, whether it is outside the article, and the named elements it is in.
+    stack: list[tuple[str, bool, tuple[_Named, ...]]] = []
+    articles = 0
     pieces: list[str] = []
     linked, at, in_link = 0, 0, False
 
@@ -57,7 +93,7 @@ def _blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
         nonlocal linked
         text = " ".join(unescape("".join(pieces)).split())
         if text:
-            blocks.append((tuple(tag for tag, _ in stack), text, min(linked, len(text))))
+            blocks.append((tuple(tag for tag, _, _ in stack), text, min(linked, len(text)), stack[-1][2] if stack else ()))
         pieces.clear()
         linked = 0
 
@@ -81,7 +117,7 @@ def _blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
         if tag == "a":
             in_link = not found["close"]
         if tag in _INLINE and not (not found["close"] and _MARKED.search(found["attributes"])):
-            if not any(name == tag for name, _ in stack):
+            if not any(name == tag for name, _, _ in stack):
                 continue
         close_block()
         if found["close"]:
@@ -91,13 +127,21 @@ def _blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
         elif tag not in _VOID:
             if stack and (stack[-1][0] == "p" or stack[-1][0] == tag and tag in ("li", "dt", "dd", "tr", "td", "option")):
                 stack.pop()  # its end tag may be left out
-            outside = tag in _OUTSIDE or tag == "header" and not any(t in _ARTICLE for t, _ in stack)
-            outside = outside or tag not in ("html", "body") and bool(_MARKED.search(found["attributes"]))
+            outside = tag in _OUTSIDE or tag == "header" and not any(t in _ARTICLE for t, _, _ in stack)
+            outside = outside or bool(stack and stack[-1][1])
+            named = stack[-1][2] if stack else ()
+            if tag not in ("html", "body") and not outside and (mark := _MARKED.search(found["attributes"])):
+                named += (_Named(bool(_REPLY.search(mark["name"]))),)
+            if tag in _ARTICLE and not outside and not any(e.replies for e in named):
+                articles += tag == "article"
+                for e in named:
+                    e.articles += tag == "article"
+                    e.main |= tag == "main"
             if not found["attributes"].endswith("/") or tag not in _INLINE:
-                stack.append((tag, outside or bool(stack and stack[-1][1])))
+                stack.append((tag, outside, named))
     add(html[at:])
     close_block()
-    return blocks
+    return _without_named(blocks, articles)
 
 
 def main_text(html: str | None) -> str:
@@ -107,11 +151,11 @@ def main_text(html: str | None) -> str:
     one space, and blocks follow in page order with one space between.
     """
     blocks = _blocks(html or "")
-    marks = {tag for path, _, _ in blocks for tag in _ARTICLE & set(path)}
-    if marks:
+    marked = {tag for path, _, _ in blocks for tag in _ARTICLE & set(path)}
+    if marked:
         # Beside an article, the main element also lists links to other pages.
         return " ".join(text for path, text, linked in blocks if "article" in path or "main" in path
-                        and ("article" not in marks or linked < len(text)))
+                        and ("article" not in marked or linked < len(text)))
     # Sums for each path and all that enclose it: blocks, plain characters, punctuation.
     sums: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0, 0, 0])
     for path, text, linked in blocks:
