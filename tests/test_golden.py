@@ -233,6 +233,16 @@ def test_access_key_resent_with_other_chassis(spark, tmp_path):
     assert got == [(key(1), 2, sorted([VA, VB]), 3)]
 
 
+def test_similar_names_of_common_words(spark):
+    from vinlake.plans.enrichment_reports import _same_name
+    # Names are made up for the test; every word of the first is in others too.
+    names = ["Ipe Mobilidade Curitiba", "Ipe Sul", "Mobilidade Norte", "Curitiba Leste", None, "Ltda"]
+    dealers = spark.createDataFrame(list(enumerate(names)), "dealer_key int, store_name_crm string")
+    codes = spark.createDataFrame([("A", "Ipe Mobilidade Curitiba Centro"), ("B", "Ipe Norte"), ("C", None)],
+                                  "ship_to_party_code string, ship_to_party_name string")
+    assert [(r.ship_to_party_code, r.dealer_key, round(r.strength, 3)) for r in _same_name(codes, dealers).collect()] == [("A", 0, 0.525)]
+
+
 def test_dealer_match_suggestions(spark, tmp_path):
     from vinlake.plans.enrichment_reports import dealer_match_suggestions
     gold_rows = []

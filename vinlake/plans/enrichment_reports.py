@@ -132,8 +132,6 @@ def approx_amount_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame
 #: How much each rule says for a suggestion; a name counts by its similarity.
 CODE_STRENGTH, TAX_ID_STRENGTH, NAME_STRENGTH = 0.9, 0.8, 0.7
 MIN_NAME_SIMILARITY = 0.7
-#: Words found in more than this share of the dealers' names tell none apart.
-COMMON_WORD_SHARE = 0.05
 LEGAL_FORMS = ("LTDA", "SA", "S", "A", "ME", "EPP", "EIRELI")
 
 
@@ -145,19 +143,25 @@ def _name_words(name: str) -> Column:
 
 
 def _same_name(codes: DataFrame, dealers: DataFrame) -> DataFrame:
-    """Codes and dealers with similar names, found by a telling word or the whole name."""
+    """Codes and dealers with similar names.
+
+    Names of ``n`` words that are similar enough share at least
+    ``MIN_NAME_SIMILARITY * n`` of them, so they also share one of the rarest
+    words that are left when one less than that is set aside.
+    """
     theirs = dealers.select("dealer_key", _name_words("store_name_crm").alias("_theirs"))
-    common = F.greatest(F.lit(1), F.lit(COMMON_WORD_SHARE) * F.lit(dealers.count()))
-    telling = (theirs.select(F.explode("_theirs").alias("_word")).groupBy("_word").count()
-               .where(F.col("count") <= common).select("_word"))
+    uses = theirs.select(F.explode("_theirs").alias("_word")).groupBy("_word").agg(F.count("*").alias("_uses"))
 
     def by_word(df: DataFrame, words: str) -> DataFrame:
-        whole = df.withColumn("_word", F.array_join(F.array_sort(words), " "))
-        return df.withColumn("_word", F.explode(words)).join(telling, "_word", "left_semi").unionByName(whole)
+        # The small amount keeps products such as 0.7 * 10 from rounding up.
+        rarest = F.size(words) - F.ceil(F.size(words) * MIN_NAME_SIMILARITY - 1e-9).cast("int") + 1
+        ranked = (df.withColumn("_word", F.explode(words)).join(uses, "_word", "left").groupBy(df.columns)
+                  .agg(F.array_sort(F.collect_list(F.struct(F.coalesce("_uses", F.lit(0)).alias("uses"), F.col("_word").alias("word")))).alias("_ranked")))
+        return ranked.select(*df.columns, F.explode(F.slice("_ranked", F.lit(1), rarest)["word"]).alias("_word"))
 
     ours = codes.select("ship_to_party_code", _name_words("ship_to_party_name").alias("_ours")).distinct()
     similarity = F.size(F.array_intersect("_ours", "_theirs")) / F.size(F.array_union("_ours", "_theirs"))
-    return (by_word(ours.where(F.size("_ours") > 0), "_ours").join(by_word(theirs.where(F.size("_theirs") > 0), "_theirs"), "_word")
+    return (by_word(ours, "_ours").join(by_word(theirs, "_theirs"), "_word")
             .withColumn("_similarity", similarity).where(F.col("_similarity") >= MIN_NAME_SIMILARITY)
             .groupBy("ship_to_party_code", "dealer_key").agg((F.max("_similarity") * NAME_STRENGTH).alias("strength")))
 
