@@ -58,14 +58,16 @@ def fingerprint(text: str | None, shingle_words: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int) -> DataFrame:
-    """``_id`` and ``print`` (the fingerprint's bits as a signed long) per row."""
+    """``_id``, ``text_hash`` and ``print`` (the fingerprint's bits as a signed long) per row."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = [fingerprint(text.as_py(), shingle_words) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.array(prints, dtype=np.uint64).view(np.int64))], ["_id", "print"])
+                [batch.column(0), batch.column(2), pa.array(np.array(prints, dtype=np.uint64).view(np.int64))],
+                ["_id", "text_hash", "print"])
 
-    return docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(run, "_id long, print long")
+    return (docs.select(F.col(id_col).cast("long"), F.col(text_col), F.xxhash64(text_col).alias("text_hash"))
+            .mapInArrow(run, "_id long, text_hash long, print long"))
 
 
 def _merge(top: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
@@ -196,6 +198,12 @@ def _links(prints: DataFrame, max_bits: int, group_size: int) -> DataFrame:
             .mapInArrow(run, "a long, b long"))
 
 
+def _labels(prints: DataFrame, max_bits: int, group_size: int) -> DataFrame:
+    """``print`` and ``label`` (the same within a group) of all linked fingerprints."""
+    return written(component_labels(_links(prints, max_bits, group_size), "a", "b")
+                   .withColumnRenamed("node", "print"), "fingerprint-labels")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle_words: int = 3, max_bits: int = 2, group_size: int = 20_000) -> DataFrame:
     """Group texts whose fingerprints are linked, directly or in a chain.
@@ -208,8 +216,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     prints = written(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
     groups = written(prints.groupBy("print").agg(F.min("_id").alias("least")), "fingerprint-groups")
-    labels = written(component_labels(_links(groups.select("print"), max_bits, group_size), "a", "b")
-                     .withColumnRenamed("node", "print"), "fingerprint-labels")
+    labels = _labels(groups.select("print"), max_bits, group_size)
     tops = groups.join(labels, "print").groupBy("label").agg(F.min("least").alias("top"))
     owners = written(
         groups.join(labels.join(tops, "label").select("print", "top"), "print", "left")
@@ -219,22 +226,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     "component_id"))
 
 
-def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                       shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """The rows of ``docs`` whose id names their near-duplicate group.
+def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3,
+                       max_bits: int = 2, group_size: int = 20_000) -> DataFrame:
+    """One row of ``docs`` for each near-duplicate group: that of the smallest id.
 
-    An id that repeats is one document: of its rows, one stays. Rows without
-    an id stay unless a row with an id is in their group.
+    Rows that share an id but not a group are texts of their own. A row
+    without an id stays only if its group has no row with one.
     """
-    groups = near_duplicates(docs, id_col, text_col, shingle_words, max_bits)
-    stay = written(groups.where(F.col(id_col).eqNullSafe(F.col("component_id")))
-                   .groupBy(F.col(id_col).alias("_id")).agg(F.lit(True).alias("_stays")), "kept-ids")
-    repeated = written(docs.groupBy(F.col(id_col).alias("_id")).count().where("count > 1 AND _id IS NOT NULL")
-                       .select("_id"), "repeated-ids")
-    same = F.col(id_col).eqNullSafe(F.col("_id"))
-    # The ids are hashed and the texts stream past them unsorted.
+    prints = written(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
+    row = F.struct(F.col("_id").isNull().alias("no_id"), "_id", "text_hash")
+    groups = written(prints.groupBy("print").agg(F.min(row).alias("row")), "fingerprint-groups")
+    stay = written(groups.join(_labels(groups.select("print"), max_bits, group_size), "print", "left")
+                   .groupBy(F.coalesce("label", "print")).agg(F.min("row").alias("row")).select("row._id", "row.text_hash"), "kept-rows")
+    repeated = written(prints.groupBy("_id", "text_hash").count().where("count > 1").select("_id", "text_hash"), "repeated-rows")
+    same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("text_hash"))
+    # The rows' keys are hashed and the texts stream past them unsorted.
     kept = docs.join(stay.hint("shuffle_hash"), same, "left_semi")
     if not repeated.head(1):
         return kept
     return (kept.join(repeated, same, "left_anti")
-            .unionAll(kept.join(repeated, same, "left_semi").dropDuplicates([id_col])))
+            .unionAll(kept.join(repeated, same, "left_semi").dropDuplicates([id_col, text_col])))
