@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vinlake.llm import pii
+from vinlake.llm import pii, url_filter
 from vinlake.llm.decontaminate import find_leaks
 from vinlake.llm.exact_dedup import DigestIndex
 from vinlake.llm.html_text import extract_main_text as main_text_of
@@ -124,3 +124,27 @@ def shard_documents(docs: DataFrame) -> DataFrame:
 def write_token_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as token shards: what each slot of the order holds."""
     return shard_documents(_read(spark, tables_dir, "documents"))
+
+
+#: Parts of the web that are wanted or unwanted as a whole.
+URL_RULES = [
+    url_filter.Rule("allow", "org", "/"),
+    url_filter.Rule("block", "example.org", "/es/"),
+    url_filter.Rule("block", "example.org", "/en/1"),
+    url_filter.Rule("allow", "com", "/fr/"),
+    url_filter.Rule("block", "com", "/de/"),
+]
+
+
+def ruled_urls(pages: DataFrame) -> DataFrame:
+    """The addresses that ``URL_RULES`` decide, labelled with the decision."""
+    url = F.col("url")
+    ruling = url_filter.ruling(url_filter.host_of(url), url_filter.path_of(url), URL_RULES)
+    return pages.select("url", (ruling["verdict"] == "block").alias("blocked")).where("blocked IS NOT NULL")
+
+
+def judge_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which pages to keep by their address. The model that judges what no
+    rule covers is trained on addresses that a rule decides."""
+    pages = _read(spark, tables_dir, "pages")
+    return url_filter.judge(pages, URL_RULES, url_filter.train(ruled_urls(pages)))
