@@ -90,17 +90,22 @@ def presence_merge(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
     """Full outer join of a batch of winners and the current target on
     ``key``, with ``_in_source`` and ``_in_target`` presence flags. Each
     side's columns are nested under ``s`` and ``t``, so callers choose a
-    whole side per row instead of mixing values column by column."""
+    whole side per row instead of mixing values column by column.
+    ``_repeated`` marks target rows that share their key with another one; it
+    is found on the rows as the join has sorted them."""
+    same_key = Window.partitionBy("_key_t")
     s = source.select(F.col(key).alias("_key"), F.struct(*source.columns).alias("s"),
                       F.lit(True).alias("_in_source"))
     t = target.select(F.col(key).alias("_key_t"), F.struct(*target.columns).alias("t"),
-                      F.lit(True).alias("_in_target"))
+                      F.lit(True).alias("_in_target")) \
+        .withColumn("_repeated", F.col("_key_t").isNotNull() & (F.count("*").over(same_key) > 1))
     joined = s.join(t, F.col("_key") == F.col("_key_t"), "full")
     return joined.select(
         F.coalesce("_key", "_key_t").alias(key),
         "s", "t",
         F.coalesce("_in_source", F.lit(False)).alias("_in_source"),
         F.coalesce("_in_target", F.lit(False)).alias("_in_target"),
+        F.coalesce("_repeated", F.lit(False)).alias("_repeated"),
     )
 
 

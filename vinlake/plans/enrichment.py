@@ -1,26 +1,31 @@
 """Gold → gold: dealer, payment, plant and division descriptions from
 lookups, and the chassis origin, applied in place.
 
-Plan shape: gold is never shuffled. The lookups are reduced to one row
-per key and broadcast after a size check; the five steps are fused into
-one projection. Two passes over gold: one aggregate for the per-step
-counters, then the write, which is skipped when nothing changes.
+Plan shape: the lookups are reduced to one row per key and broadcast after
+a size check; the five steps are fused into one projection. One aggregate
+over gold yields the counters of all steps and checks widths and unique
+vehicles; then only the buckets with a changed row are read again and written.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vinlake import schemas
+from vinlake.functions import width_exceeded
 from vinlake.operators.enrich import (
     DEALER, DIVISION, PAYMENT, PLANT, STEP_COUNTERS, apply_lookups, enrich_columns,
     origin_changed, resolve_lookups, step_changed,
 )
 from vinlake.operators.runlog import RunEvent
 from vinlake.operators.schema import add_missing_columns
-from vinlake.plans.runs import RunContext, logged_run, require_gold_contract
+from vinlake.plans.gold import chassis_key
+from vinlake.plans.runs import RunContext, StageError, logged_run, require_gold_contract
 from vinlake.sources.tables import TableStore, literal_frame
 
 GOLD_COLUMNS = [f.name for f in schemas.GOLD_SCHEMA.fields]
@@ -61,13 +66,22 @@ def enriched_gold(gold: DataFrame, resolved: DataFrame) -> DataFrame:
     return enrichment_frame(gold, resolved).select(*enrich_columns(GOLD_COLUMNS))
 
 
-def step_counts(frame: DataFrame) -> dict[str, int]:
-    """Changed rows per step, from one aggregate over the enrichment frame."""
-    names = ["dealer", "payment", "plant", "origin", "division"]
-    row = frame.agg(F.count("*"), *[F.count_if(f"{n}_changed") for n in names]).first()
+_STEPS = ("dealer", "payment", "plant", "origin", "division")
+
+
+def step_counts(frame: DataFrame, *more: Column) -> tuple[dict[str, int], list]:
+    """Changed rows per step, and the values of ``more`` aggregates, from
+    one pass over the enrichment frame."""
+    row = frame.agg(F.count("*"), *[F.count_if(f"{n}_changed") for n in _STEPS], *more).first()
     counts = {"source_rows": int(row[0])}
-    counts.update({STEP_COUNTERS[n]: int(v) for n, v in zip(names, row[1:])})
-    return counts
+    counts.update({STEP_COUNTERS[n]: int(v) for n, v in zip(_STEPS, row[1:])})
+    return counts, list(row[len(_STEPS) + 1:])
+
+
+def too_wide(columns: Sequence[str]) -> Column:
+    """True for a row of the enrichment frame whose enriched values break a declared width."""
+    values = enrich_columns(list(columns))
+    return reduce(Column.__or__, [width_exceeded(v, schemas.ENRICHMENT_WIDTHS[c]) for c, v in zip(columns, values)])
 
 
 def enrich_summary(spark: SparkSession, event: RunEvent, steps: dict[str, int]) -> DataFrame:
@@ -87,13 +101,23 @@ def enrich_gold(store: TableStore, ctx: RunContext | None = None):
     with logged_run(store, schemas.ENRICH_PROCEDURE, schemas.GOLD_TABLE,
                     schemas.GOLD_TABLE, ctx) as run:
         gold = store.read("vehicle_gold")
-        frame = enrichment_frame(gold, lookups_from(store))
-        steps = step_counts(frame)
+        lookups = lookups_from(store)
+        frame = enrichment_frame(gold, lookups)
+        key = chassis_key()
+        changed = reduce(Column.__or__, [F.col(f"{n}_changed") for n in _STEPS])
+        steps, (wide, rows, vehicles, buckets, top_id) = step_counts(
+            frame, F.count_if(too_wide(list(schemas.ENRICHMENT_WIDTHS))), F.count(key), F.count_distinct(key),
+            F.collect_set(F.when(changed, store.bucket(key))), F.max("id"))
         total = sum(v for k, v in steps.items() if k != "source_rows")
         run.counters.update(source_rows=steps["source_rows"], selected_rows=steps["source_rows"],
                             inserted_rows=0, rejected_rows=0, updated_rows=total)
         if total or gold.columns != GOLD_COLUMNS:
-            enriched = frame.select(*enrich_columns(GOLD_COLUMNS))
-            require_gold_contract(enriched, schemas.ENRICHMENT_WIDTHS, ())
-            store.publish("vehicle_gold", enriched)
+            if wide:
+                require_gold_contract(frame.select(*enrich_columns(GOLD_COLUMNS)), schemas.ENRICHMENT_WIDTHS, ())
+            if rows > vehicles:
+                raise StageError("GOLD_CONTRACT_VIOLATION-23000",
+                                 f"{rows} gold rows hold only {vehicles} different vehicles")
+            buckets = store.to_rewrite("vehicle_gold", buckets)
+            touched = enrichment_frame(store.read("vehicle_gold", buckets=buckets), lookups)
+            store.publish_buckets("vehicle_gold", touched.select(*enrich_columns(GOLD_COLUMNS)), buckets, top_id or 0)
     return enrich_summary(store.spark, run.event, steps)

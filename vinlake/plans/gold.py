@@ -3,8 +3,7 @@ external invoice, written only where the winner changed.
 
 Plan shape: one scan of silver, one map-side-combined aggregate per
 chassis key (one shuffle), one full outer join with current gold on the
-chassis key (one shuffle of gold), one write, skipped when nothing
-changed. Gold never deletes: vehicles without a current winner keep
+chassis key (one shuffle of gold), one write of the buckets that changed. Gold never deletes: vehicles without a current winner keep
 their row.
 """
 
@@ -22,8 +21,8 @@ from vinlake.operators.clean import project_gold
 from vinlake.operators.dedup import latest_per_key
 from vinlake.operators.merge import assign_ids, presence_merge
 from vinlake.operators.quality import gold_gate_flags
-from vinlake.operators.schema import add_missing_columns
-from vinlake.plans.runs import RunContext, load_summary, logged_run, require_gold_contract
+from vinlake.operators.schema import add_missing_columns, violation_flag
+from vinlake.plans.runs import RunContext, load_summary, logged_run, require_gold_contract, require_unique_keys
 from vinlake.sources.tables import TableStore
 
 GOLD_COLUMNS = [f.name for f in schemas.GOLD_SCHEMA.fields]
@@ -113,7 +112,11 @@ def gold_rows(merged: DataFrame, new_ids: DataFrame | None, run_id: int, run_use
 
 
 def load_gold(store: TableStore, ctx: RunContext | None = None):
-    """Run one logged gold load on ``store`` and return its summary row."""
+    """Run one logged gold load on ``store`` and return its summary row.
+
+    Fails as a whole, keeping the stored gold, when a row it would write
+    breaks a declared width or lacks a required value, or when a vehicle is
+    stored more than once."""
     ctx = ctx or RunContext()
     store.ensure("run_log", schemas.RUN_LOG_SCHEMA)
     store.ensure("vehicle_gold", schemas.GOLD_SCHEMA)
@@ -124,22 +127,31 @@ def load_gold(store: TableStore, ctx: RunContext | None = None):
             .persist(StorageLevel.MEMORY_AND_DISK)
         try:
             src, tgt, write = F.col("_in_source"), F.col("_in_target"), F.col("_write")
+            stored = {c: w for c, w in schemas.GOLD_LOAD_WIDTHS.items() if c != "usuario"}
+            required = tuple(c for c in schemas.GOLD_LOAD_NOT_NULL if c != "usuario")
+            bad_user = len(ctx.run_user) > schemas.GOLD_LOAD_WIDTHS["usuario"]
+            broken = violation_flag(stored, required, prefix="s.") | F.lit(bad_user)
             stats = merged.agg(
                 F.coalesce(F.sum("s._rows"), F.lit(0)), F.coalesce(F.sum("s._bad"), F.lit(0)),
                 F.count_if(src), F.count_if(src & ~tgt), F.count_if(write & tgt), F.max("t.id"),
+                F.count_if(write & broken), F.count_if("_repeated"),
+                F.collect_set(F.when(write, store.bucket("chassis_key"))),
             ).first()
             run.counters.update(source_rows=stats[0], rejected_rows=stats[1], selected_rows=stats[2],
                                 inserted_rows=stats[3], updated_rows=stats[4])
             if stats[3] or stats[4]:
-                require_gold_contract(
-                    merged.where(write).select("s.*", F.lit(ctx.run_user).alias("usuario")),
-                    schemas.GOLD_LOAD_WIDTHS, schemas.GOLD_LOAD_NOT_NULL)
-                new_ids = None
+                if stats[6]:
+                    require_gold_contract(merged.where(write).select("s.*", F.lit(ctx.run_user).alias("usuario")),
+                                          schemas.GOLD_LOAD_WIDTHS, schemas.GOLD_LOAD_NOT_NULL)
+                require_unique_keys(stats[7], merged, "gold", "chassis_key")
+                new_ids, top_id = None, int(stats[5] or 0)
                 if stats[3]:
                     new_ids = assign_ids(merged.where(src & ~tgt).select("chassis_key"), ["chassis_key"],
-                                         int(stats[5] or 0), "_new_id")
-                store.publish("vehicle_gold", gold_rows(merged, new_ids, run.run_id,
-                                                        ctx.run_user, run_clock))
+                                         top_id, "_new_id")
+                buckets = store.to_rewrite("vehicle_gold", stats[8])
+                rows = merged.where(store.bucket("chassis_key").isin(buckets))
+                store.publish_buckets("vehicle_gold", gold_rows(rows, new_ids, run.run_id, ctx.run_user, run_clock),
+                                      buckets, top_id + stats[3])
         finally:
             merged.unpersist()
     return load_summary(store.spark, run.event)

@@ -79,6 +79,15 @@ def require_gold_contract(rows: DataFrame, widths: dict[str, int], not_null: tup
     _require_contract(rows, "gold", "chassis_serial_number", widths, not_null)
 
 
+def require_unique_keys(repeated: int, merged: DataFrame, layer: str, key: str) -> None:
+    """Fail the stage when ``repeated`` stored rows of a presence merge share
+    their key; the message names up to three keys."""
+    if repeated:
+        keys = merged.where("_repeated").select(key).distinct().orderBy(key).limit(3).collect()
+        raise StageError(f"{layer.upper()}_CONTRACT_VIOLATION-23000",
+                         f"{repeated} {layer} rows share their key: {', '.join(r[0] for r in keys)}")
+
+
 def error_code_of(exc: BaseException) -> tuple[str, str]:
     """Error code and message to log: Spark's error condition and SQLSTATE
     when the failure carries them, the exception type otherwise."""

@@ -24,7 +24,7 @@ from vinlake.operators.dedup import latest_per_key
 from vinlake.operators.merge import assign_ids, presence_merge
 from vinlake.operators.quality import silver_rule_flags
 from vinlake.operators.schema import contract_violations, violation_flag
-from vinlake.plans.runs import RunContext, StageError, load_summary, logged_run
+from vinlake.plans.runs import RunContext, StageError, load_summary, logged_run, require_unique_keys
 from vinlake.sources.tables import TableStore
 
 SILVER_COLUMNS = [f.name for f in schemas.SILVER_SCHEMA.fields]
@@ -130,7 +130,7 @@ def load_silver(store: TableStore, ctx: RunContext | None = None):
 
     Fails as a whole, leaving the current snapshot in place and logging
     ERROR, when a winner breaks a declared width or lacks a value silver
-    requires (such as its load time).
+    requires (such as its load time), or when stored rows share a key.
     """
     ctx = ctx or RunContext()
     store.ensure("run_log", schemas.RUN_LOG_SCHEMA)
@@ -146,7 +146,8 @@ def load_silver(store: TableStore, ctx: RunContext | None = None):
             stats = merged.agg(
                 F.coalesce(F.sum("s._rows"), F.lit(0)), F.coalesce(F.sum("s._bad"), F.lit(0)),
                 F.count_if(src), F.count_if(src & ~tgt), F.count_if(src & tgt),
-                F.max("t.id"), F.count_if(src & broken),
+                F.max("t.id"), F.count_if(src & broken), F.count_if("_repeated"),
+                F.collect_set(F.when(src, store.bucket("_k"))),
             ).first()
             run.counters.update(source_rows=stats[0], rejected_rows=stats[1], selected_rows=stats[2],
                                 inserted_rows=stats[3], updated_rows=stats[4])
@@ -156,11 +157,15 @@ def load_silver(store: TableStore, ctx: RunContext | None = None):
                 detail = "; ".join(f"{r.access_key} {r.column_name} {r.rule}" for r in sample.collect())
                 raise StageError("SILVER_CONTRACT_VIOLATION-23000",
                                  f"{stats[6]} winning rows break the silver contract: {detail}")
-            new_ids = None
+            require_unique_keys(stats[7], merged, "silver", "_k")
+            new_ids, top_id = None, int(stats[5] or 0)
             if stats[3]:
-                new_ids = assign_ids(merged.where(src & ~tgt).select("_k"), ["_k"], int(stats[5] or 0),
-                                     "_new_id")
-            store.publish("invoice_silver", silver_rows(merged, new_ids, run.run_id, ctx.run_user))
+                new_ids = assign_ids(merged.where(src & ~tgt).select("_k"), ["_k"], top_id, "_new_id")
+            buckets = store.to_rewrite("invoice_silver", stats[8])
+            if buckets:
+                rows = merged.where(store.bucket("_k").isin(buckets))
+                store.publish_buckets("invoice_silver", silver_rows(rows, new_ids, run.run_id, ctx.run_user),
+                                      buckets, top_id + stats[3])
         finally:
             merged.unpersist()
     return load_summary(store.spark, run.event)

@@ -65,17 +65,22 @@ def withdraw_extract_file(store: TableStore, source_file: str, ctx: RunContext |
         require_gold_contract(chosen.where("_has_winner").withColumn("usuario", F.lit(ctx.run_user)),
                               schemas.GOLD_LOAD_WIDTHS, schemas.GOLD_LOAD_NOT_NULL)
         src, tgt = F.col("_in_source"), F.col("_in_target")
+        silver_top, gold_top = store.top_id("invoice_silver"), store.top_id("vehicle_gold")
         vehicles = (merge_gold(chosen, gold).join(touched.withColumn("_touched", F.lit(True)), "chassis_key", "left")
                     .where(src | F.col("_touched").isNull()).withColumn("_write", src)
                     .persist(StorageLevel.MEMORY_AND_DISK))
         try:
-            new_ids = assign_ids(vehicles.where(src & ~tgt).select("chassis_key"), ["chassis_key"],
-                                 int(gold.agg(F.max("id")).first()[0] or 0), "_new_id")
+            new_ids = assign_ids(vehicles.where(src & ~tgt).select("chassis_key"), ["chassis_key"], gold_top, "_new_id")
             inserted = new_ids.count()
             run.counters.update(source_rows=withdrawn.count(), selected_rows=restored.count(), inserted_rows=inserted,
                                 updated_rows=chosen.where("_has_winner").count() - inserted)
-            store.publish("invoice_silver", corrected)
-            store.publish("vehicle_gold", gold_rows(vehicles, new_ids, run.run_id, ctx.run_user, run.started_at))
+            for name, rows, key, changed, top_id in (
+                    ("invoice_silver", corrected, compare_key("chave_de_acesso"), keys.select("_key"), silver_top),
+                    ("vehicle_gold", gold_rows(vehicles, new_ids, run.run_id, ctx.run_user, run.started_at),
+                     chassis_key(), touched, gold_top + inserted)):
+                buckets = store.to_rewrite(name, [r[0] for r in changed.select(store.bucket(changed.columns[0]))
+                                                  .distinct().collect()])
+                store.publish_buckets(name, rows.where(store.bucket(key).isin(buckets)), buckets, top_id)
         finally:
             vehicles.unpersist()
     return load_summary(store.spark, run.event)

@@ -1,11 +1,15 @@
 """Reading declared tables and publishing versioned snapshots.
 
-Plain Parquet has no MERGE, so every load writes a complete new snapshot
-into a fresh version folder and the newest folder whose write committed
-(Spark's ``_SUCCESS`` marker) is the current table. A failed or stopped
-write therefore never changes what readers see, and a path being read is
-never overwritten. The run log is append-only: each event is its own
-small committed write.
+Plain Parquet has no MERGE, so every load writes into a fresh version folder
+and the newest folder whose write committed is the current table. A failed or
+stopped write therefore never changes what readers see, and a path being read
+is never overwritten. The run log is append-only: each event is its own small
+committed write.
+
+Silver and gold are split into buckets by the hash of their key. A load
+writes only the buckets in which it changes a row; a small list in the
+version folder, written last, names the folder of every bucket. Other tables
+are written whole, and Spark's ``_SUCCESS`` marker commits them.
 
 A store may sit on top of a read-only folder of seed tables
 (``<seed_dir>/<name>.parquet``): they are the state before the store's
@@ -15,18 +19,24 @@ first own write.
 from __future__ import annotations
 
 import datetime
+import json
 import re
 import uuid
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vinlake import schemas
+from vinlake.functions import compare_key
 from vinlake.session import checkpoint_dir
 
 _VERSION = re.compile(r"^v(\d{10})$")
 EVENTS_DIR = "events"
+#: Keys of the tables that are kept in buckets.
+BUCKET_KEYS = {"invoice_silver": "chave_de_acesso", "vehicle_gold": "chassis_serial_number"}
+BUCKET_LIST = "_buckets.json"
 
 
 def literal_frame(spark: SparkSession, schema: T.StructType, rows: list[tuple]) -> DataFrame:
@@ -66,10 +76,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str,
 
 class _FileSystem:
     """Thin access to the Hadoop file system behind a path (HDFS, object
-    stores or local), used only to list versions and test existence."""
+    stores or local), used only to list versions and to keep bucket lists."""
 
     def __init__(self, spark: SparkSession, root: str):
-        jvm = spark.sparkContext._jvm
+        jvm = self._jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
@@ -86,16 +96,40 @@ class _FileSystem:
             return []
         return [s.getPath().getName() for s in self._fs.listStatus(p) if s.isDirectory()]
 
+    def read_text(self, path: str) -> str:
+        stream = self._fs.open(self._Path(path))
+        try:
+            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def commit_text(self, path: str, text: str) -> None:
+        """Write a small file that appears whole or not at all."""
+        part = self._Path(f"{path}.part")
+        stream = self._fs.create(part, True)
+        try:
+            stream.write(bytearray(text, "utf-8"))
+        finally:
+            stream.close()
+        if not self._fs.rename(part, self._Path(path)):
+            raise OSError(f"cannot commit {path}")
+
 
 class TableStore:
-    """Versioned snapshot tables and an append-only run log under ``root``."""
+    """Versioned snapshot tables and an append-only run log under ``root``.
+
+    ``buckets`` is the number of parts silver and gold are kept in. A bucket
+    is what a small change rewrites, so it should hold no more than a few
+    files; with another number than before, the next load writes all anew.
+    """
 
     def __init__(self, spark: SparkSession, root: str, seed_dir: str | None = None,
-                 seed_tables: set[str] | None = None):
+                 seed_tables: set[str] | None = None, buckets: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
         self.seed_dir = seed_dir.rstrip("/") if seed_dir else None
         self.seed_tables = seed_tables
+        self.buckets = buckets
         self._fs = _FileSystem(spark, self.root)
         self._shown: dict[str, DataFrame] = {}
 
@@ -125,13 +159,20 @@ class TableStore:
                 found.append((int(m.group(1)), f"{self.root}/{name}/{d}"))
         return sorted(found)
 
+    def _committed(self, path: str) -> bool:
+        return self._fs.exists(f"{path}/_SUCCESS") or self._fs.exists(f"{path}/{BUCKET_LIST}")
+
     def current_path(self, name: str) -> str | None:
         """Path of the newest committed version, else the seed table."""
         for _, path in reversed(self._versions(name)):
-            if self._fs.exists(f"{path}/_SUCCESS"):
+            if self._committed(path):
                 return path
         return self._seed_path(name)
 
+    def _new_version(self, name: str) -> str:
+        versions = self._versions(name)
+        return f"{self.root}/{name}/v{versions[-1][0] + 1 if versions else 1:010d}"
+
     def exists(self, name: str) -> bool:
         if name == "run_log":
             return self._log_exists()
@@ -142,15 +183,27 @@ class TableStore:
         not written: for an input cut to a part or extended by some rows."""
         self._shown[name] = df
 
-    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+    def read(self, name: str, schema: T.StructType | None = None,
+             buckets: Iterable[int] | None = None) -> DataFrame:
+        """The current table; with ``buckets``, only the rows of these."""
         if name == "run_log":
             return self.read_log()
         if name in self._shown:
-            return self._shown[name]
+            shown = self._shown[name]
+            return shown if buckets is None else shown.where(self.bucket(BUCKET_KEYS[name]).isin(sorted(buckets)))
         path = self.current_path(name)
         if path is None:
             raise FileNotFoundError(f"table {name} does not exist in {self.root}")
         schema = schema or schemas.TABLE_SCHEMAS.get(name)
+        kept = self._bucket_list(path)
+        if kept is not None and (buckets is None or kept["buckets"] == self.buckets):
+            wanted = kept["folders"].keys() if buckets is None else {str(b) for b in buckets}
+            folders = [folder for bucket, folder in kept["folders"].items() if bucket in wanted]
+            if not folders:
+                return literal_frame(self.spark, schema, [])
+            return self.spark.read.schema(schema).parquet(*[f"{self.root}/{name}/{folder}" for folder in folders])
+        if buckets is not None:
+            return self.read(name, schema).where(self.bucket(BUCKET_KEYS[name]).isin(sorted(buckets)))
         reader = self.spark.read
         if schema is not None and not path.startswith(f"{self.root}/"):
             reader = reader.schema(schema)
@@ -159,12 +212,68 @@ class TableStore:
     def publish(self, name: str, df: DataFrame) -> str:
         """Write ``df`` as the next version of ``name``. The version becomes
         current only when the whole write has committed."""
-        versions = self._versions(name)
-        seq = versions[-1][0] + 1 if versions else 1
-        path = f"{self.root}/{name}/v{seq:010d}"
+        path = self._new_version(name)
         df.write.mode("errorifexists").parquet(path)
         return path
 
+    # -- buckets ---------------------------------------------------------
+    def bucket(self, key: str | Column) -> Column:
+        """The bucket of a key of silver or gold."""
+        return F.pmod(F.hash(compare_key(key)), F.lit(self.buckets))
+
+    def _bucket_list(self, path: str) -> dict | None:
+        listed = f"{path}/{BUCKET_LIST}"
+        return json.loads(self._fs.read_text(listed)) if self._fs.exists(listed) else None
+
+    def to_rewrite(self, name: str, changed: Iterable[int]) -> list[int]:
+        """The buckets a load must write that changes rows in ``changed``:
+        all of them while the table is not in these buckets yet."""
+        kept = self._bucket_list(self.current_path(name))
+        if kept is None or kept["buckets"] != self.buckets:
+            return list(range(self.buckets))
+        return sorted(changed)
+
+    def publish_buckets(self, name: str, rows: DataFrame, buckets: Iterable[int], top_id: int) -> str:
+        """Publish the next version of silver or gold: ``rows`` are all rows
+        of ``buckets`` (from ``to_rewrite``), and the other buckets stay in
+        the folders that hold them. ``top_id`` is the greatest id given so
+        far. The version becomes current when its list is written."""
+        kept = self._bucket_list(self.current_path(name)) or {"folders": {}}
+        path, buckets = self._new_version(name), {str(b) for b in buckets}
+        (rows.withColumn("bucket", self.bucket(BUCKET_KEYS[name])).hint("rebalance", "bucket")
+         .write.mode("errorifexists").partitionBy("bucket").parquet(f"{path}/rows"))
+        folders = {b: folder for b, folder in kept["folders"].items() if b not in buckets}
+        version = path.rsplit("/", 1)[1]
+        for folder in self._fs.list_dirs(f"{path}/rows"):
+            folders[folder.partition("=")[2]] = f"{version}/rows/{folder}"
+        self._fs.commit_text(f"{path}/{BUCKET_LIST}", json.dumps(
+            {"buckets": self.buckets, "top_id": top_id, "folders": folders}))
+        return path
+
+    def top_id(self, name: str) -> int:
+        """The greatest id given in silver or gold so far."""
+        kept = self._bucket_list(self.current_path(name))
+        return kept["top_id"] if kept else int(self.read(name).agg(F.max("id")).first()[0] or 0)
+
+    def superseded(self, name: str, keep: int = 1) -> list[str]:
+        """Folders that the newest ``keep`` committed versions of a table do
+        not read, left by older versions and by failed writes before the
+        newest version. They may be deleted once no reader uses them."""
+        versions = [path for _, path in self._versions(name)]
+        committed = [path for path in versions if self._committed(path)]
+        if not committed:
+            return []
+        kept = committed[-keep:]
+        used = {f"{self.root}/{name}/{folder}" for path in kept
+                for folder in (self._bucket_list(path) or {"folders": {}})["folders"].values()}
+        old = []
+        for path in versions[:versions.index(committed[-1])]:
+            if path in kept:
+                continue
+            rows = [f"{path}/rows/{folder}" for folder in self._fs.list_dirs(f"{path}/rows")]
+            old += [r for r in rows if r not in used] if used & set(rows) else [path]
+        return old
+
     def ensure(self, name: str, schema: T.StructType) -> bool:
         """Create ``name`` empty with ``schema`` if it does not exist yet.
         Returns True when the table was created."""
