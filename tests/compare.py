@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("invoice_raw", "invoice_silver", "vehicle_gold", "run_log", "cfop_codes", "ncm_codes",
+TABLES = ("invoice_raw", "invoice_silver", "vehicle_gold", "gold_snapshots", "run_log", "cfop_codes", "ncm_codes",
           "dealer_stores", "payment_terms", "plant_codes", "order_types")
 
 

@@ -76,6 +76,7 @@ QUERIES = {
     "gold_change_feed": job_queries.gold_change_feed,
     "withdraw_extract_file": job_queries.withdraw_extract_file,
     "invoice_outcomes": outcomes.invoice_outcomes,
+    "vehicles_missing_from_gold": outcomes.vehicles_missing_from_gold,
     "resume_after_failed_stage": job_queries.resume_after_failed_stage,
     "stream_rejected_quarantine": streaming.stream_rejected_quarantine,
     "stream_run_status": streaming.stream_run_status,

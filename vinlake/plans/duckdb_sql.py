@@ -822,3 +822,24 @@ old_gold AS (
                          THEN NULL ELSE id_silver END AS id_silver) FROM vehicle_gold),
 {_gold_after_load('corrected', 'old_gold', RUN_ID)}
 SELECT * FROM new_gold WHERE id_silver IS NOT NULL"""
+
+
+ORACLE_SQL["vehicles_missing_from_gold"] = f"""
+WITH {SILVER_CTES}, {_silver_after_load()}, {_gold_gate('new_silver')},
+shown AS (
+  SELECT chassis_key AS k FROM vwinners UNION SELECT upper(trim(chassis_serial_number, ' ')) FROM vehicle_gold),
+problems AS (
+  SELECT g.id, g.dt_carga, upper(trim(g.chassis_serial_number, ' ')) AS chassis_key, list_filter([
+    CASE WHEN bad_access_key THEN 'bad_access_key' END, CASE WHEN bad_cfop THEN 'bad_cfop' END,
+    CASE WHEN bad_ncm THEN 'bad_ncm' END, CASE WHEN blank_invoice_number THEN 'blank_invoice_number' END,
+    CASE WHEN length(trim(g.chassis_serial_number, ' ')) <> 17 THEN 'chassis_length' END,
+    CASE WHEN coalesce(upper(trim(ship_to_party_code, ' ')), '') IN ('', {INTERNAL}) THEN 'destination' END,
+    CASE WHEN null_issuance_date THEN 'null_issuance_date' END,
+    CASE WHEN is_valid AND w.id <> g.id THEN 'superseded' END], lambda x: x IS NOT NULL) AS problems
+  FROM gated g LEFT JOIN (SELECT id, access_key FROM winners) w ON w.access_key = trim(g.chave_de_acesso, ' ')
+  WHERE trim(g.chassis_serial_number, ' ') <> ''),
+ordered AS (
+  SELECT *, count(*) OVER (PARTITION BY chassis_key) AS raw_rows, row_number() OVER (
+    PARTITION BY chassis_key ORDER BY len(problems), dt_carga DESC NULLS LAST, id DESC) AS place
+  FROM problems WHERE chassis_key NOT IN (SELECT k FROM shown WHERE k IS NOT NULL))
+SELECT chassis_key, id AS raw_id, problems, raw_rows FROM ordered WHERE place = 1"""

@@ -14,9 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vinlake import schemas
+from vinlake.functions import timestamp_ntz
 from vinlake.operators.diff import snapshot_changes
+from vinlake.plans.delta import load_silver_delta
 from vinlake.plans.enrichment import enrich_gold as run_enrich_gold
 from vinlake.plans.gold import load_gold as run_load_gold
+from vinlake.plans.gold_copies import restore_gold
 from vinlake.plans.refresh import refresh_all_layers as run_refresh
 from vinlake.plans.runs import RunContext, fixed_clock
 from vinlake.plans.silver import load_silver as run_load_silver
@@ -99,6 +102,33 @@ def withdraw_extract_file(spark: SparkSession, tables_dir: str, run_user: str =
     return store.read("vehicle_gold")
 
 
+#: From when on rows count as a new delivery in the query below.
+DELIVERY_START = datetime(2024, 10, 1)
+
+
+def silver_delta_load(spark: SparkSession, tables_dir: str, run_user: str = QUERY_USER,
+                      run_clock: datetime = QUERY_CLOCK) -> DataFrame:
+    """Silver after a full load of the earlier raw rows and a load of the
+    later ones alone."""
+    store, ctx = _store(spark, tables_dir), _ctx(run_user, run_clock)
+    raw = store.read("invoice_raw")
+    late = F.coalesce(F.col("dt_carga") >= timestamp_ntz(DELIVERY_START), F.lit(False))
+    store.show_as("invoice_raw", raw.where(~late))
+    load_silver_delta(store, raw.where(~late), ctx)
+    store.show_as("invoice_raw", raw)
+    load_silver_delta(store, raw.where(late), ctx)
+    return store.read("invoice_silver")
+
+
+def restore_gold_from_copies(spark: SparkSession, tables_dir: str, run_user: str = QUERY_USER,
+                             run_clock: datetime = QUERY_CLOCK) -> DataFrame:
+    """Gold rebuilt from its kept copies, the stored gold being lost."""
+    store = TableStore.scratch(spark, seed_dir=tables_dir, seed_tables={
+        "gold_snapshots", "run_log", "invoice_silver", "dealer_stores", "payment_terms", "plant_codes", "order_types"})
+    restore_gold(store, _ctx(run_user, run_clock))
+    return store.read("vehicle_gold")
+
+
 STAGE_COUNTER_COLUMNS = ["source_rows", "selected_rows", "inserted_rows", "updated_rows", "rejected_rows"]
 
 

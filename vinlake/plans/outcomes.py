@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vinlake.functions import blank_to_null
-from vinlake.operators.quality import gold_gate_flags
+from vinlake.operators.quality import SILVER_FLAGS, destination_excluded, gold_gate_flags
 from vinlake.plans.gold import chassis_key
-from vinlake.plans.silver import access_key, merge_silver, standardized_winners
+from vinlake.plans.silver import access_key, latest_valid_versions, merge_silver, standardized_winners
 from vinlake.plans.silver_reports import flagged_raw
 from vinlake.sources.folder import TableFolder
 from vinlake.sources.scratch import written
@@ -54,3 +54,31 @@ def invoice_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.when(~F.col("is_valid"), "rejected").when(superseded, "superseded")
                     .otherwise(F.col("_fate")).alias("outcome"),
                     F.when(superseded, F.col("_winner")).otherwise(F.col("_by")).alias("replaced_by")))
+
+
+def vehicles_missing_from_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Billed vehicles that a full refresh leaves out of gold.
+
+    One row per vehicle: ``raw_id`` is its raw row with the fewest problems,
+    of several the latest loaded, ``problems`` names these, and ``raw_rows``
+    counts the vehicle's rows.
+    """
+    flagged = flagged_raw(spark, tables_dir).withColumn("chassis_key", chassis_key()).where("chassis_key != ''")
+    t = TableFolder(spark, tables_dir)
+    merged = merge_silver(standardized_winners(flagged_raw(spark, tables_dir), GATE_COLUMNS),
+                          t.read("invoice_silver").select("id", "id_bronze", *GATE_COLUMNS))
+    silver = merged.select(*[F.when(F.col("_in_source"), F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c)
+                             for c in GATE_COLUMNS])
+    shown = (gold_gate_flags(silver).where("eligible").select(chassis_key().alias("chassis_key"))
+             .unionAll(t.read("vehicle_gold").select(chassis_key())).distinct())
+    winners = latest_valid_versions(flagged_raw(spark, tables_dir), ["id"]).select(
+        F.col("access_key").alias("_key"), F.col("id").alias("_winner"))
+    rows = flagged.join(shown, "chassis_key", "left_anti").join(winners, access_key() == F.col("_key"), "left")
+    tests = {**{f: F.col(f) for f in SILVER_FLAGS if f != "blank_chassis"},
+             "chassis_length": F.char_length("chassis_key") != 17, "destination": destination_excluded(),
+             "superseded": F.col("is_valid") & (F.col("_winner") != F.col("id"))}
+    problems = F.array_compact(F.array(*[F.when(tests[name], F.lit(name)) for name in sorted(tests)]))
+    closest = F.struct(-F.size("problems"), "dt_carga", "id")
+    return (rows.select("chassis_key", "id", "dt_carga", problems.alias("problems"))
+            .groupBy("chassis_key").agg(F.max_by(F.struct("id", "problems"), closest).alias("row"), F.count("*").alias("raw_rows"))
+            .select("chassis_key", F.col("row.id").alias("raw_id"), "row.problems", "raw_rows"))

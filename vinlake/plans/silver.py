@@ -24,7 +24,7 @@ from vinlake.operators.dedup import latest_per_key
 from vinlake.operators.merge import assign_ids, presence_merge
 from vinlake.operators.quality import silver_rule_flags
 from vinlake.operators.schema import contract_violations, violation_flag
-from vinlake.plans.runs import RunContext, StageError, load_summary, logged_run, require_unique_keys
+from vinlake.plans.runs import RunContext, StageError, StageRun, load_summary, logged_run, require_unique_keys
 from vinlake.sources.tables import TableStore
 
 SILVER_COLUMNS = [f.name for f in schemas.SILVER_SCHEMA.fields]
@@ -139,33 +139,40 @@ def load_silver(store: TableStore, ctx: RunContext | None = None):
                     schemas.SILVER_TABLE, ctx) as run:
         inp = read_inputs(store)
         batch = keyed_batch(silver_rule_flags(inp.raw, inp.cfop_codes, inp.ncm_codes))
-        merged = merge_with_prior(batch, inp.silver).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            broken = violation_flag(schemas.SILVER_WIDTHS, schemas.SILVER_NOT_NULL, prefix="s.")
-            src, tgt = F.col("_in_source"), F.col("_in_target")
-            stats = merged.agg(
-                F.coalesce(F.sum("s._rows"), F.lit(0)), F.coalesce(F.sum("s._bad"), F.lit(0)),
-                F.count_if(src), F.count_if(src & ~tgt), F.count_if(src & tgt),
-                F.max("t.id"), F.count_if(src & broken), F.count_if("_repeated"),
-                F.collect_set(F.when(src, store.bucket("_k"))),
-            ).first()
-            run.counters.update(source_rows=stats[0], rejected_rows=stats[1], selected_rows=stats[2],
-                                inserted_rows=stats[3], updated_rows=stats[4])
-            if stats[6]:
-                sample = contract_violations(merged.where(src).select("s.*"), "chave_de_acesso",
-                                             schemas.SILVER_WIDTHS, schemas.SILVER_NOT_NULL).limit(3)
-                detail = "; ".join(f"{r.access_key} {r.column_name} {r.rule}" for r in sample.collect())
-                raise StageError("SILVER_CONTRACT_VIOLATION-23000",
-                                 f"{stats[6]} winning rows break the silver contract: {detail}")
-            require_unique_keys(stats[7], merged, "silver", "_k")
-            new_ids, top_id = None, int(stats[5] or 0)
-            if stats[3]:
-                new_ids = assign_ids(merged.where(src & ~tgt).select("_k"), ["_k"], top_id, "_new_id")
-            buckets = store.to_rewrite("invoice_silver", stats[8])
-            if buckets:
-                rows = merged.where(store.bucket("_k").isin(buckets))
-                store.publish_buckets("invoice_silver", silver_rows(rows, new_ids, run.run_id, ctx.run_user),
-                                      buckets, top_id + stats[3])
-        finally:
-            merged.unpersist()
+        publish_merged(store, run, ctx, merge_with_prior(batch, inp.silver))
     return load_summary(store.spark, run.event)
+
+
+def publish_merged(store: TableStore, run: StageRun, ctx: RunContext, merged: DataFrame,
+                   top_id: int | None = None) -> None:
+    """Count, check and publish a merge of a keyed batch with silver. ``top_id``
+    is the greatest silver id where the merge does not hold all of silver."""
+    merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        broken = violation_flag(schemas.SILVER_WIDTHS, schemas.SILVER_NOT_NULL, prefix="s.")
+        src, tgt = F.col("_in_source"), F.col("_in_target")
+        stats = merged.agg(
+            F.coalesce(F.sum("s._rows"), F.lit(0)), F.coalesce(F.sum("s._bad"), F.lit(0)),
+            F.count_if(src), F.count_if(src & ~tgt), F.count_if(src & tgt),
+            F.max("t.id"), F.count_if(src & broken), F.count_if("_repeated"),
+            F.collect_set(F.when(src, store.bucket("_k"))),
+        ).first()
+        run.counters.update(source_rows=stats[0], rejected_rows=stats[1], selected_rows=stats[2],
+                            inserted_rows=stats[3], updated_rows=stats[4])
+        if stats[6]:
+            sample = contract_violations(merged.where(src).select("s.*"), "chave_de_acesso",
+                                         schemas.SILVER_WIDTHS, schemas.SILVER_NOT_NULL).limit(3)
+            detail = "; ".join(f"{r.access_key} {r.column_name} {r.rule}" for r in sample.collect())
+            raise StageError("SILVER_CONTRACT_VIOLATION-23000",
+                             f"{stats[6]} winning rows break the silver contract: {detail}")
+        require_unique_keys(stats[7], merged, "silver", "_k")
+        new_ids, top_id = None, int(stats[5] or 0) if top_id is None else top_id
+        if stats[3]:
+            new_ids = assign_ids(merged.where(src & ~tgt).select("_k"), ["_k"], top_id, "_new_id")
+        buckets = store.to_rewrite("invoice_silver", stats[8])
+        if buckets:
+            rows = merged.where(store.bucket("_k").isin(buckets))
+            store.publish_buckets("invoice_silver", silver_rows(rows, new_ids, run.run_id, ctx.run_user),
+                                  buckets, top_id + stats[3])
+    finally:
+        merged.unpersist()

@@ -140,6 +140,9 @@ def _gold_fields(enriched: bool) -> list[tuple[str, T.DataType]]:
 GOLD_BASE_SCHEMA = _struct(_gold_fields(enriched=False))
 GOLD_SCHEMA = _struct(_gold_fields(enriched=True))
 
+# Copies of gold kept after some runs.
+SNAPSHOT_SCHEMA = _struct([("id_snapshot", LONG), ("snapshot_run", LONG), *_gold_fields(enriched=True)])
+
 RUN_LOG_SCHEMA = _struct([
     ("id_execution", LONG), ("procedure_name", STRING), ("source_table", STRING),
     ("target_table", STRING), ("execution_status", STRING), ("started_at", TS),
@@ -163,6 +166,7 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "invoice_raw": RAW_SCHEMA,
     "invoice_silver": SILVER_SCHEMA,
     "vehicle_gold": GOLD_SCHEMA,
+    "gold_snapshots": SNAPSHOT_SCHEMA,
     "run_log": RUN_LOG_SCHEMA,
     "cfop_codes": CFOP_SCHEMA,
     "ncm_codes": NCM_SCHEMA,
@@ -197,6 +201,7 @@ GOLD_PROCEDURE = "sp_load_gold"
 ENRICH_PROCEDURE = "sp_enrich_gold"
 REFRESH_PROCEDURE = "sp_process_pipeline"
 WITHDRAW_PROCEDURE = "sp_withdraw_extract_file"
+RESTORE_PROCEDURE = "sp_restore_gold"
 
 # Ship-to codes of the company's own internal destinations; invoices to
 # them never reach gold.
