@@ -1,6 +1,7 @@
 """Main text of pages with known articles."""
 
 import re
+import time
 from html import unescape
 
 import pytest
@@ -61,3 +62,18 @@ def test_articles_of_the_page_table(spark, sf001):
         article = re.search("<article>(.*)</article>", page.html, re.S)[1]
         blocks = re.sub("</?b>", "", article)
         assert page.text == " ".join(unescape(re.sub("<[a-z/][^>]*>", " ", blocks)).split())
+
+
+def test_scores_find_articles_that_are_not_marked(spark, sf001):
+    pages = [r.html for r in spark.read.parquet(f"{sf001}/pages.parquet").select("html").collect()]
+    for html in pages:
+        assert main_text(re.sub("(</?)article>", r"\1div>", html)) == main_text(html)
+
+
+@pytest.mark.parametrize("html", [
+    "<a" * 500_000, "<!" * 500_000, "<div>" * 200_000, "<div class=menu>x" * 60_000, '<a "' * 250_001 + ">",
+    "<div>" * 100_000 + "</p>" * 100_000, "<script>" + "</script" * 100_000])
+def test_broken_markup_takes_linear_time(html):
+    started = time.perf_counter()
+    main_text(html)
+    assert time.perf_counter() - started < 5

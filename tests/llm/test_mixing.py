@@ -30,6 +30,7 @@ def fill(budget, children):
 
 def plain_targets(supply, weights, budget, epochs):
     """Targets of the leaves {(a, b, c): tokens}, level by level."""
+    supply = {leaf: n for leaf, n in supply.items() if all(weights.get(k, {}).get(v, 1.0) for k, v in zip(NAMES, leaf))}
     targets = {(): budget}
     for depth, level in enumerate(NAMES):
         below = {}
@@ -75,5 +76,20 @@ def test_partitioning_does_not_matter(spark):
     assert pick(docs) == pick(docs.repartition(7))
 
 
+def test_branches_without_weight_are_no_capacity(spark):
+    """Half of the first domain is left out; what it lacks goes to the second."""
+    rows = [(i, "w " * 10, "en" if i % 2 else "de", "a0") for i in range(20)] + [(100 + i, "w " * 10, "en", "b0") for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    mixed = mix(docs, levels(), {"language": {"de": 0.0}}, budget=1000, max_epochs=1)
+    assert {r[0]: r[1] for r in mixed.groupBy("source").count().collect()} == {"a0": 10, "b0": 90}
+
+
+def test_clashing_columns(spark):
+    docs = corpus(spark).withColumns({c: F.lit(c) for c in ("epoch", "_leaf", "_plan", "_times", "tokens", "leaf")})
+    assert mix(docs, levels(), {}).columns == [*[c for c in docs.columns if c != "epoch"], "epoch"]
+    kept = mix(docs, levels(), {}, epoch_col="turn").where("doc_id = 5").first()
+    assert (kept.epoch, kept._leaf, kept.turn) == ("epoch", "_leaf", 0)
+
+
 def test_no_documents(spark):
     assert mix(corpus(spark).limit(0), levels(), {}).count() == 0

@@ -5,30 +5,32 @@ root to it. Every path gets the characters and the punctuation its blocks
 hold per block, links not counted. The two ratios are fused, smoothed
 with those of the enclosing paths, and paths under a share of the page's
 mean are dropped: menus and notices are many short blocks without
-sentences, an article is the opposite. Elements that never hold the
-article (forms, navigation, reader comments and the like) are left out
-before. Where the page marks its article, no path is scored: short cells and
-list items belong to it as well.
+sentences, an article is the opposite. Text that the page itself marks as an
+article counts for more.
+
+The paths that stay show where the article is: in the innermost element that
+holds nearly all of their text. Everything in it belongs to the article, short
+cells and list items included. Elements that never hold the article (forms,
+navigation, reader comments and the like) are left out before.
+
+A page is read from start to end once, and sums are kept per element and path,
+so time and memory grow with the length of the page whatever it holds.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter
 from html import unescape
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ATTRIBUTES = r"""[^>"']*+(?:"[^"]*+"[^>"']*+|'[^']*+'[^>"']*+)*+"""
-_MARKUP = re.compile(
-    r"<!--(?:.*?-->|.*)"
-    r"|<(?:script|style|noscript|template|svg|iframe|textarea|select|title|object|canvas|audio|video)\b"
-    rf"(?P<raw>)(?:{_ATTRIBUTES})>"
-    rf"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})>"
-    r"|<[!?][^>]*+>", re.S | re.I)
-_NAME = re.compile(r"[a-z]+", re.I)
+_ATTRIBUTES = re.compile(r"""[^>"']*+(?:"[^"]*+"[^>"']*+|'[^']*+'[^>"']*+)*+""")
+_MARKUP = re.compile(r"<(?:(?P<comment>!--)|[!?]|(?P<close>/?)(?P<tag>[a-z][^\s/>]*+))", re.I)
+#: Elements whose content is no markup, up to their own end tag.
+_RAW = frozenset("script style noscript template svg iframe textarea select title object canvas audio video".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
                     "strike strong sub sup time tt u var wbr img".split())
@@ -51,97 +53,170 @@ _MARKED = re.compile(
 _REPLY = re.compile(rf"(?<![a-z])(?:{_REPLIES})(?![a-z])", re.I)
 _ARTICLE = frozenset(("article", "main"))
 _SENTENCE = re.compile(r"[.,;:!?。、，]")
-#: Least share of the page's mean for a path, in pages without a marked article.
+#: Elements that may enclose a whole article.
+_CONTAINERS = frozenset("article main section div body html td center".split())
+#: Least share of the page's mean for a path.
 _KEEP = 0.4
-
-
-class _Named:
-    """An element whose name says that it holds no article text."""
-
-    def __init__(self, replies: bool) -> None:
-        self.replies, self.main, self.articles, self.plain = replies, False, 0, 0
-
-
-def _without_named(blocks: list[tuple[tuple[str, ...], str, int, tuple[_Named, ...]]],
-                   articles: int) -> list[tuple[tuple[str, ...], str, int]]:
-    """Blocks outside named elements. A name is wrong, and its element stays,
-    if it holds the main element, the page's only article or most of the text
-    that is neither link nor reader comment."""
-    plain = 0
-    for _, text, linked, named in blocks:
-        if not any(e.replies for e in named):
-            plain += len(text) - linked
-            for e in named:
-                e.plain += len(text) - linked
-
-    def cut(e: _Named) -> bool:
-        return not e.main and (e.replies or not (articles == 1 and e.articles) and 2 * e.plain <= plain)
-
-    return [(path, text, linked) for path, text, linked, named in blocks if not any(map(cut, named))]
-
-
-def _blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
-    """Path, text and characters inside links of every block of a page."""
-    blocks: list[tuple[tuple[str, ...], str, int, tuple[_Named, ...]]] = []
-    # Tag, whether it is outside the article, and the named elements it is in.
-    stack: list[tuple[str, bool, tuple[_Named, ...]]] = []
-    articles = 0
-    pieces: list[str] = []
-    linked, at, in_link = 0, 0, False
-
-    def close_block() -> None:
-        nonlocal linked
-        text = " ".join(unescape("".join(pieces)).split())
-        if text:
-            blocks.append((tuple(tag for tag, _, _ in stack), text, min(linked, len(text)), stack[-1][2] if stack else ()))
-        pieces.clear()
-        linked = 0
-
-    def add(text: str) -> None:
-        nonlocal linked
-        if text and not (stack and stack[-1][1]):
-            pieces.append(text)
-            linked += len(text) if in_link else 0
-
-    while found := _MARKUP.search(html, at):
-        add(html[at:found.start()])
-        at = found.end()
-        if found["raw"] is not None:  # up to its own end tag, whatever it holds
-            name = _NAME.search(found[0])[0]
-            end = re.compile(rf"</{name}\b[^>]*>", re.I).search(html, at)
-            at = end.end() if end else len(html)
-            continue
-        if found["tag"] is None:
-            continue
-        tag = found["tag"].lower()
-        if tag == "a":
-            in_link = not found["close"]
-        if tag in _INLINE and not (not found["close"] and _MARKED.search(found["attributes"])):
-            if not any(name == tag for name, _, _ in stack):
+#: How much more text counts that the page marks as an article.
+_MARKED_WEIGHT = 20
+#: Share of the text and of the blocks on kept paths that the article's element holds.
+_MOST = 0.8
+
+
+class _Element:
+    """An element, and what the blocks in it add up to."""
+
+    def __init__(self, tag: str, parent: _Element | None, path: int, outside: bool, name: str | None) -> None:
+        self.tag, self.parent, self.path, self.outside, self.named = tag, parent, path, outside, name is not None
+        self.replies = bool(parent and parent.replies or name and _REPLY.search(name))
+        marked = tag in _ARTICLE and not outside and not self.replies
+        # The innermost article or main element that this one is in, if any.
+        self.marked = tag if marked else parent.marked if parent else ""
+        self.articles, self.main = int(marked and tag == "article"), marked and tag == "main"
+        self.plain = self.weight = self.blocks = 0
+        self.cut = self.inside = False
+
+
+class _Page:
+    """The elements, tag paths and text blocks of a page, in page order."""
+
+    def __init__(self, html: str) -> None:
+        self.paths: dict[tuple[int, str], int] = {}
+        self.enclosing = [0]  # path above each path; 0 is the page itself
+        self.elements = [_Element("", None, 0, False, None)]
+        self.blocks: list[tuple[_Element, str, int]] = []  # where, text, characters inside links
+        self._read(html)
+
+    def _element(self, tag: str, parent: _Element, attributes: str) -> _Element:
+        path = self.paths.setdefault((parent.path, tag), len(self.enclosing))
+        if path == len(self.enclosing):
+            self.enclosing.append(parent.path)
+        outside = parent.outside or tag in _OUTSIDE or tag == "header" and not parent.marked
+        mark = None if outside or tag in ("html", "body") else _MARKED.search(attributes)
+        self.elements.append(_Element(tag, parent, path, outside, mark and mark["name"]))
+        return self.elements[-1]
+
+    def _read(self, html: str) -> None:
+        stack, open_tags = [self.elements[0]], Counter()
+        pieces: list[str] = []
+        linked, at, in_link, quotes = 0, 0, False, True
+        last = html.rfind(">")  # no tag ends after it
+
+        def add(text: str) -> None:
+            nonlocal linked
+            if text and not stack[-1].outside:
+                pieces.append(text)
+                linked += len(text) if in_link else 0
+
+        def close_block() -> None:
+            nonlocal linked
+            text = " ".join(unescape("".join(pieces)).split())
+            if text:
+                self.blocks.append((stack[-1], text, min(linked, len(text))))
+            pieces.clear()
+            linked = 0
+
+        def close(tag: str) -> None:
+            while open_tags[tag]:
+                gone = stack.pop().tag
+                open_tags[gone] -= 1
+                if gone == tag:
+                    return
+
+        while found := _MARKUP.search(html, at):
+            if found.end() > last and not found["comment"]:
+                comment = html.find("<!--", found.end())
+                html = html[:comment] if comment >= 0 else html
+                break
+            add(html[at:found.start()])
+            if found["comment"]:
+                end = html.find("-->", found.end())
+                at = end + 3 if end >= 0 else len(html)
+                continue
+            end = _ATTRIBUTES.match(html, found.end()).end() if quotes and found["tag"] else -1
+            if end < 0 or not html.startswith(">", end):
+                # A quote without a partner; from here on quotes mean nothing.
+                quotes = quotes and end < 0
+                end = html.find(">", found.end())
+            attributes, at = html[found.end():end], end + 1
+            if found["tag"] is None:
                 continue
+            tag = found["tag"].lower()
+            if tag in _RAW and not found["close"]:
+                own_end = re.compile(rf"</{tag}\b", re.I).search(html, at)
+                at = own_end and html.find(">", own_end.end()) + 1 or len(html)
+                continue
+            if tag == "a":
+                in_link = not found["close"]
+            if tag in _INLINE and not open_tags[tag] and (found["close"] or not _MARKED.search(attributes)):
+                continue
+            close_block()
+            if found["close"]:
+                close(tag)
+            elif tag not in _VOID:
+                top = stack[-1].tag
+                if top == "p" or top == tag and tag in ("li", "dt", "dd", "tr", "td", "option"):
+                    close(top)  # its end tag may be left out
+                if not attributes.endswith("/") or tag not in _INLINE:
+                    stack.append(self._element(tag, stack[-1], attributes))
+                    open_tags[tag] += 1
+        add(html[at:])
         close_block()
-        if found["close"]:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
-            if depth is not None:
-                del stack[depth:]
-        elif tag not in _VOID:
-            if stack and (stack[-1][0] == "p" or stack[-1][0] == tag and tag in ("li", "dt", "dd", "tr", "td", "option")):
-                stack.pop()  # its end tag may be left out
-            outside = tag in _OUTSIDE or tag == "header" and not any(t in _ARTICLE for t, _, _ in stack)
-            outside = outside or bool(stack and stack[-1][1])
-            named = stack[-1][2] if stack else ()
-            if tag not in ("html", "body") and not outside and (mark := _MARKED.search(found["attributes"])):
-                named += (_Named(bool(_REPLY.search(mark["name"]))),)
-            if tag in _ARTICLE and not outside and not any(e.replies for e in named):
-                articles += tag == "article"
-                for e in named:
-                    e.articles += tag == "article"
-                    e.main |= tag == "main"
-            if not found["attributes"].endswith("/") or tag not in _INLINE:
-                stack.append((tag, outside, named))
-    add(html[at:])
-    close_block()
-    return _without_named(blocks, articles)
+
+    def cut_named(self) -> None:
+        """Drop blocks in elements whose name says that they hold no article
+        text. A name is wrong, and its element stays, if it holds the main
+        element, the page's only article or most of the text that is neither
+        link nor reader comment."""
+        for element, text, linked in self.blocks:
+            element.plain += 0 if element.replies else len(text) - linked
+        for e in reversed(self.elements[1:]):
+            e.parent.plain += e.plain
+            e.parent.articles += e.articles
+            e.parent.main |= e.main
+        page = self.elements[0]
+        for e in self.elements[1:]:
+            holds_article = page.articles == 1 and e.articles or 2 * e.plain > page.plain
+            e.cut = e.parent.cut or e.named and not e.main and (e.replies or not holds_article)
+        self.blocks = [b for b in self.blocks if not b[0].cut]
+
+    def kept_paths(self) -> list[bool]:
+        """Whether each tag path has the ratios of an article."""
+        sums = [[0, 0, 0] for _ in self.enclosing]  # blocks, plain characters, punctuation
+        for element, text, linked in self.blocks:
+            total = sums[element.path]
+            total[0] += 1
+            total[1] += (len(text) - linked) * (_MARKED_WEIGHT if element.marked else 1)
+            total[2] += 0 if linked >= len(text) else len(_SENTENCE.findall(text))
+        for path in range(len(sums) - 1, 0, -1):
+            above = sums[self.enclosing[path]]
+            for i, value in enumerate(sums[path]):
+                above[i] += value
+        fused = [chars / max(1, n) * (1 + marks / max(1, n)) for n, chars, marks in sums]
+        up = self.enclosing
+        return [f > 0 and (f + fused[up[p]] + fused[up[up[p]]]) / 3 >= _KEEP * fused[0] for p, f in enumerate(fused)]
+
+    def article(self) -> str:
+        """The text of the innermost element that holds most of what is on
+        kept paths. Blocks of links alone count only inside a marked article."""
+        kept = self.kept_paths()
+        for element, text, linked in self.blocks:
+            if kept[element.path]:
+                weight = _MARKED_WEIGHT if element.marked else 1
+                element.weight += (len(text) - linked) * weight
+                element.blocks += weight
+        for e in reversed(self.elements[1:]):
+            e.parent.weight += e.weight
+            e.parent.blocks += e.blocks
+        page = best = self.elements[0]
+        for e in self.elements:  # elements with most of the text enclose each other, the inner ones later
+            if e.tag in _CONTAINERS and e.weight >= _MOST * page.weight and e.blocks >= _MOST * page.blocks:
+                best = e
+        for e in self.elements:
+            e.inside = e is best or e.parent is not None and e.parent.inside
+        links = ("article",) if page.articles else _ARTICLE
+        return " ".join(text for element, text, linked in self.blocks
+                        if element.inside and (linked < len(text) or element.marked in links))
 
 
 def main_text(html: str | None) -> str:
@@ -150,25 +225,9 @@ def main_text(html: str | None) -> str:
     Character references are decoded, white space inside a block becomes
     one space, and blocks follow in page order with one space between.
     """
-    blocks = _blocks(html or "")
-    marked = {tag for path, _, _ in blocks for tag in _ARTICLE & set(path)}
-    if marked:
-        # Beside an article, the main element also lists links to other pages.
-        return " ".join(text for path, text, linked in blocks if "article" in path or "main" in path
-                        and ("article" not in marked or linked < len(text)))
-    # Sums for each path and all that enclose it: blocks, plain characters, punctuation.
-    sums: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0, 0, 0])
-    for path, text, linked in blocks:
-        marks = 0 if linked >= len(text) else len(_SENTENCE.findall(text))
-        for depth in range(len(path) + 1):
-            total = sums[path[:depth]]
-            total[0] += 1
-            total[1] += len(text) - linked
-            total[2] += marks
-    fused = {path: (chars / n) * (1 + marks / n) for path, (n, chars, marks) in sums.items()}
-    smooth = {path: sum(fused[path[:max(0, len(path) - up)]] for up in range(3)) / 3 for path in {b[0] for b in blocks}}
-    least = _KEEP * fused.get((), 0)
-    return " ".join(text for path, text, _ in blocks if smooth[path] >= least and fused[path])
+    page = _Page(html or "")
+    page.cut_named()
+    return page.article()
 
 
 def extract_main_text(html: Column) -> Column:

@@ -15,10 +15,12 @@ the budget ends in, so that no leaf is ever sorted in one place.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vinlake.llm.names import unused
 from vinlake.sources.scratch import written
 
 #: Each leaf's hashes are first summed in 2 ** RANGE_BITS ranges.
@@ -51,13 +53,17 @@ def leaf_budgets(supply: DataFrame, levels: Sequence[str], weights: Mapping[str,
     total = Window.partitionBy()
     nodes = nodes.withColumn("target", F.lit(float(budget)) if budget is not None
                              else F.sum("tokens").over(total).cast("double"))
+    weight_of = {}
+    for level in levels:
+        weight_of[level] = F.lit(1.0)
+        for value, w in weights.get(level, {}).items():
+            weight_of[level] = F.when(F.col(level).eqNullSafe(F.lit(value)), F.lit(float(w))).otherwise(weight_of[level])
+    # What no budget may reach is no capacity of the branches above it either.
+    nodes = nodes.where(reduce(Column.__and__, [w > 0 for w in weight_of.values()]))
     for depth, level in enumerate(levels):
         parent, node = list(levels[:depth]), list(levels[:depth + 1])
-        weight = F.lit(1.0)
-        for value, w in weights.get(level, {}).items():
-            weight = F.when(F.col(level).eqNullSafe(F.lit(value)), F.lit(float(w))).otherwise(weight)
         down = (nodes.groupBy(*node).agg(F.sum("capacity").alias("capacity"), F.max("target").alias("budget"))
-                .withColumn("weight", weight).where("weight > 0 AND capacity > 0")
+                .withColumn("weight", weight_of[level]).where("capacity > 0")
                 .withColumnsRenamed({c: f"_{c}" for c in node}))
         down = share(down, [f"_{c}" for c in parent]).select(*[f"_{c}" for c in node], "given")
         same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in node]
@@ -91,7 +97,7 @@ def _prefix_ends(keys: DataFrame, rest: DataFrame) -> DataFrame:
 
 def mix(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[str, Mapping[str | None, float]],
         budget: int | None = None, max_epochs: int = 4, seed: int = 0,
-        id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+        id_col: str = "doc_id", text_col: str = "text", epoch_col: str = "epoch") -> DataFrame:
     """Select texts so that the tokens of every branch follow its weight.
 
     ``levels`` names the tree's levels from the top and gives each one's
@@ -102,8 +108,8 @@ def mix(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[str, Map
     ``max_epochs`` times; if all branches together cannot fill the budget,
     every text is taken that often.
 
-    Returns the columns of ``docs`` and ``epoch`` (from 0), one row per time
-    a text is taken. The last epoch of a leaf stops at its budget, before
+    Returns the columns of ``docs`` and ``epoch_col`` (from 0), one row per time
+    a text is taken; a column of that name in ``docs`` is replaced. The last epoch of a leaf stops at its budget, before
     the text that would pass it. Rows equal in id and text are taken or left
     together. NULL is a value like any other in a level; NULL and empty
     texts have no tokens, and each leaf takes them with the texts around
@@ -124,11 +130,14 @@ def mix(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[str, Map
     ends = _prefix_ends(keys.join(targets.where("rest > 0"), "leaf").select("leaf", turn.alias("hash"), "tokens"),
                         targets.where("rest > 0"))
     plan = written(targets.join(ends, "leaf", "left")
-                   .select(F.col("leaf").alias("_leaf"), F.struct("epochs", "last").alias("_plan")), "mix-plan")
+                   .select(F.col("leaf").alias(unused("_leaf", docs)), F.struct("epochs", "last").alias(unused("_plan", docs))),
+                   "mix-plan")
+    planned, chosen, count = *plan.columns, unused("_times", docs)
     # Hashes compare as unsigned numbers.
     low = F.lit(_LOW).cast("long")
-    in_last = (F.xxhash64(row_hash, F.col("_plan.epochs")).bitwiseXOR(low) <= F.col("_plan.last").bitwiseXOR(low))
-    times = F.col("_plan.epochs") + F.coalesce(in_last, F.lit(False)).cast("int")
-    return (docs.join(plan, leaf == F.col("_leaf"))
-            .withColumn("_times", times).where("_times > 0")
-            .select(*docs.columns, F.explode(F.sequence(F.lit(0), F.col("_times") - 1)).alias("epoch")))
+    in_last = (F.xxhash64(row_hash, F.col(chosen)["epochs"]).bitwiseXOR(low) <= F.col(chosen)["last"].bitwiseXOR(low))
+    times = F.col(chosen)["epochs"] + F.coalesce(in_last, F.lit(False)).cast("int")
+    return (docs.join(plan, leaf == F.col(planned))
+            .withColumn(count, times).where(F.col(count) > 0)
+            .select(*[c for c in docs.columns if c.lower() != epoch_col.lower()],
+                    F.explode(F.sequence(F.lit(0), F.col(count) - 1)).alias(epoch_col)))

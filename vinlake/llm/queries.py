@@ -81,10 +81,10 @@ def extract_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 MIXTURE = {"domain": {"crawl": 1.0, "curated": 2.0}, "language": {"en": 2.0, "de": 1.0, "fr": 1.0, "es": 1.0}}
 
 
-def mix_documents(docs: DataFrame) -> DataFrame:
+def mix_documents(docs: DataFrame, epoch_col: str = "epoch") -> DataFrame:
     """``docs`` mixed by ``MIXTURE``, as many tokens as they have."""
     domain = F.when(F.col("source") == "src0", "crawl").otherwise("curated")
-    return mix(docs, {"domain": domain, "language": F.col("lang"), "origin": F.col("source")}, MIXTURE)
+    return mix(docs, {"domain": domain, "language": F.col("lang"), "origin": F.col("source")}, MIXTURE, epoch_col=epoch_col)
 
 
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:

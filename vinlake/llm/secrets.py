@@ -18,14 +18,17 @@ from pyspark.sql import functions as F
 from vinlake.sources.scratch import written
 
 #: Rules by kind: pattern, and the fewest characters of its last group (or
-#: of the whole match). Change RULES_VERSION with them.
+#: of the whole match). The group ``span``, if there is one, is the secret.
+#: Change RULES_VERSION with them.
 RULES_VERSION = 1
 RULES = {
     "assign": (r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 8),
     "access": (r"AKIA[A-Z0-9]+", 16),
     "hex": (r"[0-9a-f]{32,}", 32),
     "private_key": (r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----[A-Za-z0-9+/=\s]+-----END (?:[A-Z]+ )*PRIVATE KEY-----", 1),
-    "jwt": (r"\beyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 32),
+    # Each run of token characters is passed once: its first prefix decides for all.
+    "jwt": (r"(?<![A-Za-z0-9_-])(?:(?!\beyJ)[A-Za-z0-9_-])*+"
+            r"(?P<span>eyJ[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++)", 32),
     "code_host": (r"\bgh[pousr]_[A-Za-z0-9]+", 40),
 }
 BASE_KINDS = ("assign", "access", "hex")
@@ -37,10 +40,10 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     """Kind, start and end (in characters, exclusive) of every secret, by
     start and then in the order of ``RULES``. Matches that are too short
     are dropped."""
-    found = [(m.start(), rank, kind, m.end())
+    found = [(*m.span("span" if "span" in pattern.groupindex else 0), rank, kind)
              for rank, (kind, (pattern, least)) in enumerate(_COMPILED.items())
-             for m in pattern.finditer(text) if len(m[m.re.groups]) >= least]
-    return [(kind, start, end) for start, _, kind, end in sorted(found)]
+             for m in pattern.finditer(text) if len(m[pattern.groups]) >= least]
+    return [(kind, start, end) for start, end, _, kind in sorted(found, key=lambda f: (f[0], f[2]))]
 
 
 def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

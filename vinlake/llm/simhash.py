@@ -25,6 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vinlake.llm.names import unused
 from vinlake.llm.words import word_lists
 from vinlake.operators.components import component_labels
 from vinlake.sources.scratch import written
@@ -239,7 +240,9 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     stay = written(groups.join(_labels(groups.select("print"), max_bits, group_size), "print", "left")
                    .groupBy(F.coalesce("label", "print")).agg(F.min("row").alias("row")).select("row._id", "row.text_hash"), "kept-rows")
     repeated = written(prints.groupBy("_id", "text_hash").count().where("count > 1").select("_id", "text_hash"), "repeated-rows")
-    same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("text_hash"))
+    names = [unused("_kept_id", docs), unused("_kept_hash", docs)]
+    stay, repeated = stay.toDF(*names), repeated.toDF(*names)
+    same = F.col(id_col).eqNullSafe(F.col(names[0])) & (F.xxhash64(text_col) == F.col(names[1]))
     # The rows' keys are hashed and the texts stream past them unsorted.
     kept = docs.join(stay.hint("shuffle_hash"), same, "left_semi")
     if not repeated.head(1):

@@ -66,7 +66,10 @@ def _store(folder: str) -> tuple[fs.FileSystem, str]:
 
 def _sequences(docs: DataFrame, ranks_file: str, length: int, end_token: int, size: int, key: int, shards: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, first = encoding(ranks_file).encode_to_numpy, TaskContext.get().partitionId() * PARTITION_RANGE
+        tokenizer, first = encoding(ranks_file), TaskContext.get().partitionId() * PARTITION_RANGE
+        if max(tokenizer.max_token_value, end_token) >= 1 << 16:
+            raise ValueError(f"{ranks_file} has tokens above 65535, which 16-bit records cannot hold")
+        encode = tokenizer.encode_to_numpy
         made, tokens, owners = 0, np.zeros(0, dtype="<u2"), []  # owners: id and end of each text in tokens
 
         def pack(last: bool) -> pa.RecordBatch:
