@@ -82,3 +82,42 @@ def test_leaks(spark):
     got = find_leaks(docs, items).collect()
     assert {(r.doc_id, r.item_id) for r in got} == want and len(got) == len(want)
     assert find_leaks(docs.limit(0), items).count() == 0 and find_leaks(docs, items.limit(0)).count() == 0
+
+
+def test_every_pair_aligned_by_hand(spark, monkeypatch):
+    """Questions with one opening, whole, edited and unlike: a pair is a leak
+    if it shares five words in a row and its plain alignment is good enough."""
+    monkeypatch.setattr("vinlake.llm.decontaminate.COMMON_ITEMS", 3)
+    opening = "which of the following best describes why".split()
+    questions = [opening + prose(RNG.randrange(3, 30)) for _ in range(40)]
+    texts = [prose(8) + edited(q, RNG.choice([3, 4, 5, 9, 99])) + prose(8) for q in questions] + [opening + prose(20) for _ in range(15)]
+    texts = [" ".join(t).split() for t in texts]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    items = spark.createDataFrame([(i, " ".join(q)) for i, q in enumerate(questions)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r.score for r in find_leaks(docs, items).collect()}
+    grams = lambda words: {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
+    want = {(i, j): score for i, t in enumerate(texts) for j, q in enumerate(questions)
+            if grams(t) & grams(q) and (score := plain_alignment(q, t)) >= 0.6}
+    assert got == pytest.approx(want) and len(want) > 15
+
+
+def test_a_common_opening_does_not_pair_all(spark):
+    """Of questions and texts that only open alike, few pairs become candidates."""
+    from vinlake.llm import decontaminate
+    counts, pairs = [], decontaminate._pairs
+
+    def counted(*args):
+        found = pairs(*args)
+        counts.append(found.count())
+        return found
+
+    decontaminate._pairs = counted
+    try:
+        for n in (200, 400):
+            rows = [(i, " ".join("which of the following best describes why".split() + prose(20))) for i in range(2 * n)]
+            frame = spark.createDataFrame(rows, "doc_id long, text string")
+            items = frame.where(f"doc_id < {n}").withColumnRenamed("doc_id", "item_id")
+            assert find_leaks(frame.where(f"doc_id >= {n}"), items).count() == 0
+    finally:
+        decontaminate._pairs = pairs
+    assert counts[0] < 200 * 200 / 5 and counts[1] < 400 * 400 / 5

@@ -6,6 +6,11 @@ joined to the items they may come from and scored by Smith-Waterman
 alignment over words. Pairs that share too few words to reach the least
 score are not aligned.
 
+An n-gram that many items share, such as a common opening of questions, would
+pair each of them with every passage that holds it. Such a seed counts only
+together with one of the item's rarest words: an alignable copy lacks at most
+a known number of the item's words, so of one word more it has at least one.
+
 Texts are read once. A bit map of fixed size, built from all items, tells
 which places of a text can hold an item's n-gram; an exact join follows.
 Only those passages leave the scan, and equal passages are aligned once.
@@ -21,13 +26,15 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vinlake.sources.scratch import written
 
 #: Bits of the map of item n-grams: 1 MB, whatever the number of items.
 MAP_BITS = 23
+#: An n-gram of more items than this needs a rare word beside it.
+COMMON_ITEMS = 16
 _WORD = re.compile(r"\w+")
 _TEXT_BLOCK = 1 << 20
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -128,6 +135,42 @@ def _passages(docs: DataFrame, bits: np.ndarray, sizes: list[int], reach: int) -
     return docs.mapInArrow(run, "id long, passage string, grams array<long>")
 
 
+def _numbered_words(texts: DataFrame, key: str) -> DataFrame:
+    """``key``, ``word`` and ``words`` (their number) for every word of the
+    texts; the word is a hash that tells its first use from its second."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for name, text in zip(batch.iloc[:, 0], batch.iloc[:, 1]):
+                uses: Counter = Counter()
+                hashes = []
+                for word in words_of(text):
+                    uses[word] += 1
+                    hashes.append(xxhash.xxh3_64_intdigest(word, seed=uses[word]))
+                yield pd.DataFrame({key: name, "word": np.array(hashes, dtype=np.uint64).view(np.int64), "words": len(hashes)})
+
+    return texts.mapInPandas(run, f"{key} long, word long, words int")
+
+
+def _pairs(hits: DataFrame, grams: DataFrame, passages: DataFrame, items: DataFrame, least: Column) -> DataFrame:
+    """``place`` and ``item`` of all passages and items that share an n-gram
+    and may share the ``least`` number of words of the item."""
+    shared = written(grams.select("item", "gram").distinct(), "item-seeds")
+    common = written(shared.groupBy("gram").count().where(F.col("count") > COMMON_ITEMS).select("gram"), "common-seeds")
+    pairs = hits.join(shared.join(common, "gram", "left_anti"), "gram").select("place", "item")
+    if common.head(1):
+        holders = shared.join(common, "gram")
+        words = holders.join(_numbered_words(items, "item"), "item")
+        use = words.groupBy("gram", "word").agg(F.count("*").alias("use"))
+        rarest = Window.partitionBy("gram", "item").orderBy("use", "word")  # the words of one item
+        keys = (words.join(use, ["gram", "word"]).withColumn("rank", F.row_number().over(rarest))
+                .where(F.col("rank") <= F.col("words") - least + 1).select("gram", "word", "item"))
+        held = hits.join(common, "gram")
+        texts = passages.join(held.select("place").distinct(), "place", "left_semi")
+        pairs = pairs.unionAll(held.join(_numbered_words(texts, "place"), "place").join(keys, ["gram", "word"])
+                               .select("place", "item"))
+    return pairs.distinct()
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                item_col: str = "item_id", item_text_col: str = "text", n: int = 5,
                min_score: float = 0.6, min_words: int = 40) -> DataFrame:
@@ -156,8 +199,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     found = written(_passages(docs.select(F.col(id_col).cast("long"), text_col), bits, sizes, shape[0] or 1)
                     .withColumn("place", F.xxhash64("passage", "grams")), "passages")
     hits = found.groupBy("place").agg(F.first("grams").alias("grams")).select("place", F.explode("grams").alias("gram"))
-    pairs = hits.join(grams.select("item", "gram").distinct(), "gram").select("place", "item").distinct()
     texts = found.groupBy("place").agg(F.first("passage").alias("passage"))
+    least = F.ceil(F.least(F.col("words") * min_score, F.lit(float(min_words))) - 1e-9)
+    pairs = _pairs(hits, grams, texts, items.select(F.col(item_col).cast("long"), item_text_col), least)
 
     @F.pandas_udf("double")
     def score(item: pd.Series, passage: pd.Series) -> pd.Series:
