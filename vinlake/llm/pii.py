@@ -1,11 +1,13 @@
 """Personal data in texts, by patterns of form and learned contexts.
 
 Identifiers of a known form (e-mail and IP addresses, payment cards, phone
-numbers) are found by pattern. They also serve as seeds: the words before
-them are candidate contexts, and contexts and the tokens they introduce
-form a graph whose scores are raised in turn. A context is as good as the
-tokens it introduces, a token as good as its best contexts. Contexts that
-end up with a high score mark further tokens that no pattern of form knows.
+numbers) are found by pattern. They also serve as seeds: the one to three
+words before them are candidate contexts, and contexts and the tokens they
+introduce form a graph whose scores are raised in turn. A context is as good
+as the tokens it introduces, a token as good as its contexts. A token that got
+a high score supports further contexts like a seed, so contexts that never
+introduce an identifier of a known form are learned as well. Contexts that end
+up with a high score mark further tokens that no pattern of form knows.
 
 Everything runs as DataFrame expressions inside the JVM. Texts are read
 once; only spans, candidate tokens and their contexts go further.
@@ -83,27 +85,28 @@ def base_spans(text: Column) -> dict[str, Column]:
     }
 
 
-def learn_contexts(uses: DataFrame, rounds: int = 3, min_seeds: int = 3, min_score: float = 0.8) -> DataFrame:
+def learn_contexts(uses: DataFrame, rounds: int = 4, min_support: int = 3, min_score: float = 0.8) -> DataFrame:
     """Contexts that introduce personal data.
 
-    ``uses`` has one row per candidate token: ``context`` (the words before
-    it), ``token`` and ``seed`` (whether it is known personal data). Each
-    round a context gets the mean score of its distinct tokens, counting one
-    unknown token more, and a token the chance that any of its contexts is
-    right; seeds keep the score 1. Returns the ``context`` values that score
-    at least ``min_score`` and introduce ``min_seeds`` distinct seeds.
+    ``uses`` has one row per candidate token and context: ``context`` (words
+    before it), ``token`` and ``seed`` (whether it is known personal data).
+    Each round a context gets the mean score of its distinct tokens, counting
+    one unknown token more. It is trusted if that reaches ``min_score`` and
+    ``min_support`` tokens do so too. A token then gets the chance that any of
+    its trusted contexts is right; seeds keep the score 1. Returns the
+    ``context`` values trusted in the last round.
     """
-    edges = written(uses.where("context <> ''").groupBy("context", "token")
-                    .agg(F.max("seed").alias("seed")), "pii-edges")
+    edges = written(uses.groupBy("context", "token").agg(F.max("seed").alias("seed")), "pii-edges")
     tokens = edges.groupBy("token").agg(F.max(F.col("seed").cast("double")).alias("score"))
     for turn in range(rounds):
-        scored = written(edges.join(written(tokens, "pii-tokens"), "token")
-                         .groupBy("context").agg((F.sum("score") / (F.count("*") + 1)).alias("context_score"),
-                                                 F.count_if("seed").alias("seeds")), "pii-contexts")
-        miss = F.log(1 - F.least(F.col("context_score"), F.lit(0.999)))
-        tokens = edges.join(scored.where("seeds > 0"), "context", "left").groupBy("token").agg(
-            F.when(F.max("seed"), 1.0).otherwise(1 - F.exp(F.sum(F.coalesce(miss, F.lit(0.0))))).alias("score"))
-    return scored.where((F.col("context_score") >= min_score) & (F.col("seeds") >= min_seeds)).select("context")
+        trusted = written(
+            edges.join(written(tokens, "pii-tokens"), "token").groupBy("context")
+            .agg((F.sum("score") / (F.count("*") + 1)).alias("context_score"), F.count_if(F.col("score") >= min_score).alias("support"))
+            .where((F.col("context_score") >= min_score) & (F.col("support") >= min_support)), "pii-contexts")
+        wrong = trusted.select("context", F.log(1 - F.least("context_score", F.lit(0.999))).alias("wrong"))
+        tokens = edges.join(wrong, "context", "left").groupBy("token").agg(
+            F.when(F.max("seed"), 1.0).otherwise(1 - F.exp(F.coalesce(F.sum("wrong"), F.lit(0.0)))).alias("score"))
+    return trusted.select("context")
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -121,16 +124,18 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                                *[s.alias(k) for k, s in base_spans(text).items()],
                                candidates.alias("candidates")), "pii-spans")
     known = F.concat(*KINDS[:-1])
-    context = F.lower(F.regexp_extract(F.col("c.before"), r"(\S+\s+\S+)\s+$", 1))
+    before = F.lower("c.before")
+    contexts = F.array_distinct(F.array(*[
+        F.regexp_extract(before, rf"((?:\S+\s+){{{n}}}\S+)\s+$", 1) for n in range(3)]))
     uses = written(
         rows.where(F.size("candidates") > 0)
         .select("_row", F.explode("candidates").alias("c"), known.alias("known"))
-        .select("_row", F.struct("c.start", "c.end", "c.value").alias("span"), context.alias("context"),
+        .select("_row", F.struct("c.start", "c.end", "c.value").alias("span"), contexts.alias("contexts"),
                 F.lower("c.value").alias("token"),
                 F.exists("known", lambda k: (k["start"] < F.col("c.end")) & (k["end"] > F.col("c.start"))).alias("seed")),
-        "pii-uses")
+        "pii-uses").withColumn("context", F.explode("contexts")).where("context <> ''")
     learned = (uses.where(~F.col("seed")).join(learn_contexts(uses), "context", "left_semi")
-               .groupBy("_row").agg(F.sort_array(F.collect_list("span")).alias("learned")))
+               .groupBy("_row").agg(F.sort_array(F.collect_set("span")).alias("learned")))
     plain = [F.transform(k, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"),
                                                s["value"].alias("value"))).alias(k) for k in KINDS[:-1]]
     return (rows.join(learned, "_row", "left")
