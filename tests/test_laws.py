@@ -7,6 +7,9 @@ from __future__ import annotations
 from compare import normalize
 from vinlake import schemas
 from vinlake.plans import job_queries
+from vinlake.plans.refresh import refresh_all_layers
+from vinlake.plans.runs import RunContext
+from vinlake.sources.tables import TableStore
 
 
 def test_unchanged_rerun_changes_nothing_in_gold(spark, sf0001):
@@ -17,6 +20,14 @@ def test_unchanged_rerun_changes_nothing_in_gold(spark, sf0001):
     assert enrich.updated_rows == 0 and enrich.selected_rows == enrich.source_rows
 
 
+def test_unchanged_rerun_leaves_every_gold_column(spark, sf0001):
+    store = TableStore.scratch(spark, seed_dir=sf0001)
+    refresh_all_layers(store, RunContext("first"), raise_on_error=True)
+    before = normalize(map(tuple, store.read("vehicle_gold").collect()))
+    refresh_all_layers(store, RunContext("second"), raise_on_error=True)
+    assert normalize(map(tuple, store.read("vehicle_gold").collect())) == before
+
+
 def test_resume_after_failed_gold_stage_equals_one_refresh(spark, sf0001):
     resumed = job_queries.resume_after_failed_stage(spark, sf0001)
     single = job_queries.refresh_all_layers(spark, sf0001)

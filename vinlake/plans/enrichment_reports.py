@@ -86,7 +86,6 @@ def unmatched_dealer_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     would match once zero-padded to 10 digits."""
     t = TableFolder(spark, tables_dir)
     keys = lookups_from(t).where(F.col("lookup") == DEALER.name).select(F.col("lookup_key").alias("_key"))
-    keys = keys
     codes = (t.read("vehicle_gold")
              .select(blank_to_null("ship_to_party_code").alias("ship_to_party_code"))
              .where(F.col("ship_to_party_code").isNotNull())
