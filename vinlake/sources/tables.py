@@ -221,7 +221,10 @@ class TableStore:
         """The bucket of a key of silver or gold."""
         return F.pmod(F.hash(compare_key(key)), F.lit(self.buckets))
 
-    def _bucket_list(self, path: str) -> dict | None:
+    def _bucket_list(self, path: str | None) -> dict | None:
+        """The bucket list of a version; seed tables have none."""
+        if path is None or not path.startswith(f"{self.root}/"):
+            return None
         listed = f"{path}/{BUCKET_LIST}"
         return json.loads(self._fs.read_text(listed)) if self._fs.exists(listed) else None
 
