@@ -46,6 +46,14 @@ def stream_load_counts_by_day(spark: SparkSession, tables_dir: str) -> DataFrame
     return store.read("load_counts_by_day")
 
 
+def stream_load_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deliveries of raw rows, separated by pauses of over eight hours, with
+    their first and last load time, rows and valid rows."""
+    store = _store(spark, tables_dir)
+    jobs.stream_load_sessions(store, table_path(tables_dir, "invoice_raw"))
+    return store.read("load_sessions").drop("last_batch")
+
+
 def stream_run_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current state of every run from the run-log event stream."""
     store = _store(spark, tables_dir)
