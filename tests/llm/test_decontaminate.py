@@ -121,3 +121,20 @@ def test_a_common_opening_does_not_pair_all(spark):
     finally:
         decontaminate._pairs = pairs
     assert counts[0] < 200 * 200 / 5 and counts[1] < 400 * 400 / 5
+
+
+def test_a_long_item_leaves_other_passages_short(spark):
+    """Items of all lengths are found, also twice in a text and over the end
+    of a block of text, and each in a passage of its own scale."""
+    from vinlake.llm import decontaminate
+    items = [prose(n) for n in (3, 20, 64, 65, 256, 257, 3000)]
+    texts = [prose(9000) + item + prose(9000) for item in items]
+    texts.append(prose(decontaminate._TEXT_BLOCK // 9) + items[6] + items[1] + prose(50) + items[3])
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    given = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r.score for r in find_leaks(docs, given).collect()}
+    whole = {(i, i) for i in range(7)} | {(7, 6), (7, 1), (7, 3)}
+    assert {pair for pair, score in got.items() if score == 1} >= whole and {p for p in got if p[1]} == whole - {(0, 0)}
+    grams = decontaminate._item_grams(given.selectExpr("item_id AS item", "text"), 5)
+    found = decontaminate._passages(docs.where("doc_id < 6"), decontaminate._maps(grams)).where("scale = 0").collect()
+    assert found and max(len(r.passage.split()) for r in found) <= 12 * 64

@@ -11,8 +11,9 @@ pair each of them with every passage that holds it. Such a seed counts only
 together with one of the item's rarest words: an alignable copy lacks at most
 a known number of the item's words, so of one word more it has at least one.
 
-Texts are read once. A bit map of fixed size, built from all items, tells
-which places of a text can hold an item's n-gram; an exact join follows.
+Texts are read once. Bit maps of fixed size, one for items of each length
+scale, tell which places of a text can hold an item's n-gram; an exact join
+follows. So a long item makes only the passages around its own n-grams long.
 Only those passages leave the scan, and equal passages are aligned once.
 """
 
@@ -21,6 +22,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -31,7 +33,7 @@ from pyspark.sql import functions as F
 
 from vinlake.sources.scratch import written
 
-#: Bits of the map of item n-grams: 1 MB, whatever the number of items.
+#: Bits of a map of item n-grams: 1 MB, whatever the number of items.
 MAP_BITS = 23
 #: An n-gram of more items than this needs a rare word beside it.
 COMMON_ITEMS = 16
@@ -81,6 +83,35 @@ def most_possible(item: list[str], passage: list[str]) -> float:
     return (Counter(item) & Counter(passage)).total() / len(item) if item else 0.0
 
 
+def _scale(words: int) -> int:
+    """0 for items of up to 64 words, then one more for every four times as many."""
+    return max(0, ((words - 1).bit_length() - 5) // 2)
+
+
+class _Map(NamedTuple):
+    """Where n-grams of the items of one length scale may be."""
+
+    scale: int
+    bits: np.ndarray
+    sizes: list[int]  # lengths of the n-grams
+    reach: int        # words of the longest item
+
+
+def _maps(grams: DataFrame) -> list[_Map]:
+    """One map per length scale of the items: a few, as scales are powers."""
+    slot = F.shiftrightunsigned("gram", 64 - MAP_BITS)
+    # At most 2 ** MAP_BITS / 8 rows of one byte for each scale, however many items there are.
+    filled = (grams.groupBy("scale", F.shiftrightunsigned(slot, 3).alias("byte"))
+              .agg(F.bit_or(F.call_function("shiftleft", F.lit(1), slot.bitwiseAND(F.lit(7)).cast("int"))).alias("bits")).toPandas())
+    maps = []
+    for scale, sizes, reach in grams.groupBy("scale").agg(F.sort_array(F.collect_set("size")), F.max("item_words")).collect():
+        own = filled[filled["scale"] == scale]
+        bits = np.zeros(1 << (MAP_BITS - 3), dtype=np.uint8)
+        bits[own["byte"].to_numpy(dtype=np.int64)] = own["bits"].to_numpy(dtype=np.uint8)
+        maps.append(_Map(scale, bits, [s for s in sizes if s], reach))
+    return maps
+
+
 def _item_grams(items: DataFrame, n: int) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -89,50 +120,59 @@ def _item_grams(items: DataFrame, n: int) -> DataFrame:
                 # An item shorter than n words is one gram of its own length.
                 grams = gram_hashes(words, min(n, len(words)) or 1).view(np.int64)
                 yield pd.DataFrame({"item": item, "place": np.arange(len(grams)), "gram": grams,
-                                    "item_words": len(words), "size": min(n, len(words))})
+                                    "item_words": len(words), "size": min(n, len(words)), "scale": _scale(len(words))})
+
+    return items.mapInPandas(run, "item long, place int, gram long, item_words int, size int, scale int")
 
-    return items.mapInPandas(run, "item long, place int, gram long, item_words int, size int")
 
+def _passages(docs: DataFrame, maps: list[_Map]) -> DataFrame:
+    """Passages of ``docs`` around possible item n-grams: ``id``, ``scale``
+    of the items, ``passage`` (its words, joined by spaces) and ``grams``
+    (the possible ones)."""
+    lengths = sorted({size for m in maps for size in m.sizes})
+    overlap = 4 * max((m.reach for m in maps), default=0)
 
-def _passages(docs: DataFrame, bits: np.ndarray, sizes: list[int], reach: int) -> DataFrame:
-    """Passages of ``docs`` around possible item n-grams: ``id``, ``passage``
-    (its words, joined by spaces) and ``grams`` (the possible ones)."""
-    def places(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def places(hashes: dict[int, np.ndarray], m: _Map) -> tuple[np.ndarray, np.ndarray]:
         at, grams = [], []
-        for size in sizes:
-            found = gram_hashes(words, size)
-            slot = found >> np.uint64(64 - MAP_BITS)
-            hit = np.flatnonzero(bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1)
+        for size in m.sizes:
+            slot = hashes[size] >> np.uint64(64 - MAP_BITS)
+            hit = np.flatnonzero(m.bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1)
             at.append(hit)
-            grams.append(found[hit])
+            grams.append(hashes[size][hit])
         at, grams = np.concatenate(at), np.concatenate(grams)
         order = np.argsort(at, kind="stable")
         return at[order], grams[order].view(np.int64)
 
-    def of(text: str) -> Iterator[tuple[str, list[int]]]:
+    def around(words: list[str], hashes: dict[int, np.ndarray], m: _Map) -> Iterator[tuple[int, str, list[int]]]:
+        at, grams = places(hashes, m)
+        # Hits less than two reaches apart share a passage.
+        for group in np.split(np.arange(len(at)), np.flatnonzero(np.diff(at) > 2 * m.reach) + 1):
+            # A passage of at most some reaches at a time, overlapping by two.
+            for piece in np.split(group, np.flatnonzero(np.diff(at[group] // (8 * m.reach))) + 1) if len(group) else ():
+                low, high = max(0, at[piece[0]] - 2 * m.reach), at[piece[-1]] + 2 * m.reach
+                yield m.scale, " ".join(words[low:high]), np.unique(grams[piece]).tolist()
+
+    def of(text: str) -> Iterator[tuple[int, str, list[int]]]:
         carry, start = [], 0
         while start < len(text):
             cut = text.find(" ", start + _TEXT_BLOCK)
             end = len(text) if cut < 0 else cut
             words = carry + words_of(text[start:end])
-            at, grams = places(words)
-            # Hits less than two reaches apart share a passage.
-            for group in np.split(np.arange(len(at)), np.flatnonzero(np.diff(at) > 2 * reach) + 1):
-                # A passage of at most some reaches at a time, overlapping by two.
-                for piece in np.split(group, np.flatnonzero(np.diff(at[group] // (8 * reach))) + 1) if len(group) else ():
-                    low, high = max(0, at[piece[0]] - 2 * reach), at[piece[-1]] + 2 * reach
-                    yield " ".join(words[low:high]), np.unique(grams[piece]).tolist()
-            carry, start = words[-4 * reach:], end
+            hashes = {size: gram_hashes(words, size) for size in lengths}
+            for m in maps:
+                if m.sizes:
+                    yield from around(words, hashes, m)
+            carry, start = words[max(0, len(words) - overlap):], end
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [(i, *found) for i, text in zip(batch.column(0).to_pylist(), batch.column(1))
                     for found in of(text.as_py() or "")]
-            ids, passages, grams = zip(*rows) if rows else ((), (), ())
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(passages, pa.string()),
-                                              pa.array(grams, pa.list_(pa.int64()))], ["id", "passage", "grams"])
+            ids, scales, passages, grams = zip(*rows) if rows else ((), (), (), ())
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(scales, pa.int32()), pa.array(passages, pa.string()),
+                                              pa.array(grams, pa.list_(pa.int64()))], ["id", "scale", "passage", "grams"])
 
-    return docs.mapInArrow(run, "id long, passage string, grams array<long>")
+    return docs.mapInArrow(run, "id long, scale int, passage string, grams array<long>")
 
 
 def _numbered_words(texts: DataFrame, key: str) -> DataFrame:
@@ -188,20 +228,15 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     """
     grams = written(_item_grams(items.select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).alias("text")), n),
                     "item-grams")
-    slot = F.shiftrightunsigned("gram", 64 - MAP_BITS)
-    # At most 2 ** MAP_BITS / 8 rows of one byte each, however many items there are.
-    filled = (grams.groupBy(F.shiftrightunsigned(slot, 3).alias("byte"))
-              .agg(F.bit_or(F.call_function("shiftleft", F.lit(1), slot.bitwiseAND(F.lit(7)).cast("int"))).alias("bits")).toPandas())
-    shape = grams.agg(F.max("item_words"), F.array_sort(F.collect_set("size"))).first()
-    bits = np.zeros(1 << (MAP_BITS - 3), dtype=np.uint8)
-    bits[filled["byte"].to_numpy(dtype=np.int64)] = filled["bits"].to_numpy(dtype=np.uint8)
-    sizes = [s for s in shape[1] or [] if s] or [n]
-    found = written(_passages(docs.select(F.col(id_col).cast("long"), text_col), bits, sizes, shape[0] or 1)
-                    .withColumn("place", F.xxhash64("passage", "grams")), "passages")
-    hits = found.groupBy("place").agg(F.first("grams").alias("grams")).select("place", F.explode("grams").alias("gram"))
+    found = written(_passages(docs.select(F.col(id_col).cast("long"), text_col), _maps(grams))
+                    .withColumn("place", F.xxhash64("scale", "passage", "grams")), "passages")
+    # Passages meet only items of their own length scale.
+    seed = F.xxhash64("scale", "gram").alias("gram")
+    hits = (found.groupBy("place").agg(F.first("scale").alias("scale"), F.first("grams").alias("grams"))
+            .select("place", "scale", F.explode("grams").alias("gram")).select("place", seed))
     texts = found.groupBy("place").agg(F.first("passage").alias("passage"))
     least = F.ceil(F.least(F.col("words") * min_score, F.lit(float(min_words))) - 1e-9)
-    pairs = _pairs(hits, grams, texts, items.select(F.col(item_col).cast("long"), item_text_col), least)
+    pairs = _pairs(hits, grams.select("item", seed), texts, items.select(F.col(item_col).cast("long"), item_text_col), least)
 
     @F.pandas_udf("double")
     def score(item: pd.Series, passage: pd.Series) -> pd.Series:
