@@ -4,7 +4,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
-from vinlake.plans.dependencies import find_dependencies
+from vinlake.plans.dependencies import _breaking, find_dependencies
 
 COLUMNS = ["color", "kind", "maker", "model", "weight"]
 
@@ -57,3 +57,10 @@ def test_rules_and_the_rows_that_break_them(spark, tmp_path):
 
     none = find_dependencies(silver.limit(0), str(tmp_path / "none"), COLUMNS)
     assert none.count() == 0 and spark.read.parquet(str(tmp_path / "none")).count() == 0
+
+
+def test_products_times_rules_are_not_broadcast(spark, tmp_path):
+    (spark.range(50).selectExpr("array(string(id % 5), string(id % 5 % 2), string(id % 7)) AS values", "1L AS n", "id AS product")
+     .write.parquet(str(tmp_path / "products")))
+    broken = _breaking(spark.read.parquet(str(tmp_path / "products")), [(0, 0, 1), (0, 0, 2), (0, 1, 2)])
+    assert broken.count() > 0 and "Broadcast" not in broken._jdf.queryExecution().executedPlan().toString()

@@ -31,7 +31,7 @@ def _applied(products: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Every rule on every product that has all its columns."""
     listed = ", ".join(f"struct({i} AS rule, {a} AS a, {b} AS b, {c} AS c)" for i, (a, b, c) in enumerate(rules))
     return (products.select("*", F.explode(F.expr(f"array({listed})")).alias("r"))
-            .select("values", "n", "r.rule", *[F.col("values")[F.col(f"r.{x}")].alias(x) for x in "abc"])
+            .select("product", "n", "r.rule", *[F.col("values")[F.col(f"r.{x}")].alias(x) for x in "abc"])
             .where("a IS NOT NULL AND b IS NOT NULL AND c IS NOT NULL"))
 
 
@@ -50,6 +50,19 @@ def _holding(products: DataFrame, rules: Sequence[Rule]) -> dict[Rule, tuple[int
     return {rules[r.rule]: (r.used, r.breaking) for r in sums.where(F.col("breaking") <= F.col("used") * TOLERANCE).collect()}
 
 
+def _breaking(products: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The products that break a rule: ``values``, ``rule``, their ``value`` and the ``usual`` one.
+
+    A product has a row per rule here, which Spark's estimate leaves out, so
+    the joins are told to shuffle instead of sending all of that to every task.
+    """
+    applied = _applied(products, rules)
+    mixed = _usual(applied).where("used > usual.n").drop("used")
+    return (applied.join(mixed.hint("merge"), ["rule", "a", "b"]).where("c != usual.c")
+            .select("product", "rule", F.col("c").alias("value"), F.col("usual.c").alias("usual"))
+            .join(products.select("product", "values").hint("merge"), "product").drop("product"))
+
+
 def find_dependencies(silver: DataFrame, breaking_path: str, columns: Sequence[str] = PRODUCT_COLUMNS) -> DataFrame:
     """The rules that hold among ``columns`` of silver: one or two
     ``determinants`` (ascending) and a ``dependent``, with the rows that have
@@ -65,7 +78,8 @@ def find_dependencies(silver: DataFrame, breaking_path: str, columns: Sequence[s
     """
     columns = sorted(columns)
     values = _values(silver, columns)
-    products = written(silver.groupBy(values.alias("values")).agg(F.count("*").alias("n")), "products")
+    products = written(silver.groupBy(values.alias("values")).agg(F.count("*").alias("n"))
+                       .withColumn("product", F.monotonically_increasing_id()), "products")
     places = range(len(columns))
     alone = _holding(products, [(a, a, c) for a in places for c in places if a != c])
     pairs = _holding(products, [(a, b, c) for a, b in combinations(places, 2) for c in places
@@ -75,12 +89,9 @@ def find_dependencies(silver: DataFrame, breaking_path: str, columns: Sequence[s
     named = [(i, [columns[p] for p in dict.fromkeys(rule[:2])], columns[rule[2]], *counts)
              for i, (rule, counts) in enumerate(rules.items())]
     found = spark.createDataFrame(named, "rule int, determinants array<string>, dependent string, used_rows long, breaking_rows long")
-    broken = spark.createDataFrame([], "values array<string>, rule int, value string, usual string")
-    if rules:
-        applied = _applied(products, list(rules))
-        broken = (applied.join(_usual(applied), ["rule", "a", "b"]).where("c != usual.c")
-                  .select("values", "rule", F.col("c").alias("value"), F.col("usual.c").alias("usual")))
-    (silver.select("id", values.alias("values")).join(broken, "values").join(F.broadcast(found), "rule")
+    broken = (_breaking(products, list(rules)) if rules else
+              spark.createDataFrame([], "values array<string>, rule int, value string, usual string"))
+    (silver.select("id", values.alias("values")).join(broken.hint("merge"), "values").join(F.broadcast(found), "rule")
      .select("determinants", "dependent", "id", "value", "usual").write.parquet(breaking_path))
     return found.drop("rule")
 
