@@ -1,5 +1,7 @@
 """The quality model separates held-out texts and survives odd rows."""
 
+import random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -36,3 +38,13 @@ def test_nothing_to_rank(spark, labels):
     model = quality.train(docs, spark.createDataFrame(labels, "doc_id long, quality int"))
     got = [r.s for r in docs.select(model.score(F.col("text")).alias("s")).collect()]
     assert got == pytest.approx([quality.THRESHOLD] * 2) and min(got) >= quality.THRESHOLD
+
+
+def test_every_label_counts(spark):
+    """As many texts score below the threshold as are labelled bad, also where the labels overlap (made-up texts)."""
+    draw = random.Random(1)
+    rows = [(i, "".join(draw.choices("abc def,.!?$XY12", k=60)), int(draw.random() < 0.7)) for i in range(21_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = quality.train(docs.select("doc_id", "text"), docs.select("doc_id", "quality"))
+    low = docs.where(model.score(F.col("text")) < quality.THRESHOLD).count()
+    assert low == sum(label == 0 for _, _, label in rows)

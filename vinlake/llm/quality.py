@@ -3,20 +3,26 @@
 A Bradley-Terry model gives every text a strength such that, of two texts,
 the better one is the likelier to be the stronger. It is fitted on
 preference pairs, one text labelled good and one labelled bad each, by
-logistic loss on the differences of their features. The threshold is the
-quantile of the labelled scores at the share of bad labels.
+logistic loss on the differences of their features. Every labelled text is in
+such pairs. The threshold is the quantile of all labelled scores at the share
+of bad labels.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vinlake.llm.words import word_lists
+from vinlake.operators.merge import global_positions
+from vinlake.sources.scratch import written
 
 #: Scores from here on count as good quality.
 THRESHOLD = 0.3
@@ -65,45 +71,62 @@ class QualityModel:
         return run(text)
 
 
-def fit(rows: np.ndarray, good: np.ndarray, pairs: int = 20_000, seed: int = 0) -> QualityModel:
-    """Fit on feature rows and their labels (true: good), by Newton steps on
-    ``pairs`` preference pairs drawn with ``seed``. Without texts of both
-    labels nothing can be ranked, and every text scores ``THRESHOLD``."""
+def _preferences(labelled: DataFrame, good: int, bad: int, comparisons: int) -> DataFrame:
+    """Pairs of a good and a bad text: the ``gap`` between their ``_standard``
+    features, and whether the first ``won``. Each text of the commoner label
+    meets ``comparisons`` of the rarer one, which take turns."""
+    placed = (global_positions(labelled, ["_good", F.xxhash64("_id"), "_id"])
+              .withColumn("_place", F.col("_position") - 1 - F.when(F.col("_good"), bad).otherwise(0)))
+    rarer = F.col("_good") == F.lit(good < bad)
+    partners = placed.where(rarer).select(F.col("_place").alias("_partner"), F.col("_standard").alias("_other"))
+    side = 1 - F.col("_turn") % 2 * 2  # every other pair is turned round, so that the first wins half of them
+    return (placed.where(~rarer).withColumn("_turn", F.explode(F.sequence(F.lit(0), F.lit(comparisons - 1))))
+            .withColumn("_partner", (F.col("_place") * comparisons + F.col("_turn")) % min(good, bad))
+            .join(partners, "_partner")
+            .select(array_to_vector(F.zip_with("_standard", "_other", lambda a, b: (a - b) * side)).alias("gap"),
+                    (F.col("_good") == (side == 1)).cast("double").alias("won")))
+
+
+def fit(labelled: DataFrame, comparisons: int = 4) -> QualityModel:
+    """Fit on all rows of ``labelled``, one per text: ``_id``, ``_good`` and
+    ``_features``. Without texts of both labels nothing can be ranked, and
+    every text scores ``THRESHOLD``."""
     width = len(features(""))
-    if good.all() or not good.any():
+    good, bad = labelled.agg(F.count_if("_good"), F.count_if(~F.col("_good"))).first()
+    if not good or not bad:
         return QualityModel(np.zeros(width), np.ones(width), np.zeros(width), 0.0)
-    model = QualityModel(rows.mean(axis=0), rows.std(axis=0) + 1e-3, np.zeros(width), 0.0)
-    standard = np.clip((rows - model.mean) / model.scale, -8, 8)
-    draw = np.random.default_rng(seed)
-    gap = standard[draw.choice(np.flatnonzero(good), pairs)] - standard[draw.choice(np.flatnonzero(~good), pairs)]
-    weights, ridge = np.zeros(width), 1e-2
-    for _ in range(25):
-        wrong = 1 / (1 + np.exp(gap @ weights))
-        slope = ridge * weights - gap.T @ wrong / pairs
-        curve = (gap * (wrong * (1 - wrong))[:, None]).T @ gap / pairs + ridge * np.eye(width)
-        weights = weights - np.linalg.solve(curve, slope)
-    cut = np.quantile(standard @ weights, 1 - good.mean(), method="midpoint")
-    return QualityModel(model.mean, model.scale, weights, float(cut))
-
-
-def train(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, label_col: str = "quality",
+    spread = labelled.select(Summarizer.metrics("mean", "std").summary(array_to_vector("_features")).alias("s")).first().s
+    mean, scale = spread["mean"].toArray(), spread["std"].toArray() + 1e-3
+    means, scales = (F.array(*[F.lit(float(v)) for v in values]) for values in (mean, scale))
+    standard = F.transform("_features", lambda x, i: F.greatest(F.lit(-8.0), F.least(
+        F.lit(8.0), (x - F.get(means, i)) / F.get(scales, i))))
+    pairs = _preferences(labelled.select("_id", "_good", standard.alias("_standard")), good, bad, comparisons)
+    ranking = LogisticRegression(featuresCol="gap", labelCol="won", fitIntercept=False, standardization=False, regParam=1e-2)
+    model = QualityModel(mean, scale, ranking.fit(pairs).coefficients.toArray(), 0.0)
+
+    @F.pandas_udf("double")
+    def strength(rows: pd.Series) -> pd.Series:
+        return pd.Series(model.strengths(np.array(rows.tolist()).reshape(len(rows), width)))
+
+    ranked = global_positions(labelled.select("_id", strength("_features").alias("_strength")), ["_strength", "_id"])
+    cut = ranked.where(F.col("_position").isin(bad, bad + 1)).agg(F.avg("_strength")).first()[0]
+    return replace(model, cut=cut)
+
+
+def train(docs: DataFrame, labels: DataFrame, label_col: str = "quality",
           id_col: str = "doc_id", text_col: str = "text") -> QualityModel:
-    """Fit a model on the texts of ``docs`` that ``labels`` marks 1 or 0.
+    """Fit a model on all texts of ``docs`` that ``labels`` marks 1 or 0.
 
-    At most ``max_labelled`` labelled ids are used, those with the smallest
-    hash, so the sample and what reaches Spark's driver (one row of
-    features each) stay bounded. Rows without an id, a label or a text row
-    are ignored, and of repeated ids one row counts.
+    Features are taken before the labels are joined, so that no text is
+    shuffled, and are written to the checkpoint folder; only sums over them
+    reach Spark's driver. Rows without an id, a label or a text row are
+    ignored, and of repeated ids one row counts.
     """
-    sample = (labels.select(F.col(id_col).alias("_id"), F.col(label_col).alias("_label"))
+    marked = (labels.select(F.col(id_col).alias("_id"), F.col(label_col).alias("_label"))
               .where("_id IS NOT NULL AND _label IS NOT NULL")
-              .groupBy("_id").agg(F.min("_label").alias("_label"))
-              .orderBy(F.xxhash64("_id"), "_id").limit(max_labelled))
+              .groupBy("_id").agg(F.min("_label").alias("_label")))
     extract = F.pandas_udf(lambda texts: pd.Series([features(t) for t in texts]), "array<double>")
-    rows = (docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
-            .join(F.broadcast(sample), "_id")  # bounded by max_labelled
-            .select("_id", "_label", extract("_text").alias("_features"))
-            .groupBy("_id").agg(F.min(F.struct("_label", "_features")).alias("row"))
-            .orderBy("_id").collect())
-    return fit(np.array([r.row._features for r in rows]).reshape(len(rows), len(features(""))),
-               np.array([r.row._label == 1 for r in rows], dtype=bool))
+    return fit(written(docs.select(F.col(id_col).alias("_id"), extract(text_col).alias("_features"))
+                       .join(marked.hint("merge"), "_id")
+                       .groupBy("_id").agg(F.min(F.struct("_label", "_features")).alias("row"))
+                       .select("_id", (F.col("row._label") == 1).alias("_good"), "row._features"), "labelled-features"))
