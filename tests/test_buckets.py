@@ -11,6 +11,7 @@ from compare import normalize
 from pyspark.sql import functions as F
 
 from vinlake import schemas
+from vinlake.operators.merge import with_new_ids
 from vinlake.plans.enrichment import enrich_gold
 from vinlake.plans.gold import load_gold
 from vinlake.plans.runs import RunContext, StageError
@@ -121,3 +122,16 @@ def test_a_repeated_key_fails_the_stage(spark, sf0001, stage, table):
     assert store.current_path(table) == before
     ended = store.read_log().where("execution_status = 'ERROR' AND executed_by = 'tester'").collect()
     assert len(ended) == 1 and ended[0].source_rows > 0
+
+
+def test_only_new_rows_move_to_get_their_ids(spark):
+    """Rows that the target holds stay in the partition where the merge left them."""
+    at = F.spark_partition_id()
+    rows = spark.range(300).selectExpr("string(id) AS k", "true AS _in_source", "id % 3 > 0 AS _in_target").repartition(5, "k")
+    merged = rows.withColumn("was_at", at).persist()
+    ids = merged.where("NOT _in_target").select("k", (F.col("k").cast("long") + 1000).alias("_new_id"))
+    for hint in ("merge", "broadcast"):
+        got = with_new_ids(merged, ids.hint(hint), "k").withColumn("is_at", at).collect()
+        assert len(got) == 300
+        assert all(r.is_at == r.was_at and r._new_id is None if r._in_target else r._new_id == int(r.k) + 1000 for r in got)
+    merged.unpersist()
