@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import os
 from collections import Counter
 
 import duckdb
@@ -12,6 +13,10 @@ TABLES = ("invoice_raw", "invoice_silver", "vehicle_gold", "gold_snapshots", "ru
           "dealer_stores", "payment_terms", "plant_codes", "order_types")
 
 
+def data_root() -> str:
+    return os.environ["TEST_DATA_DIR"]
+
+
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     for t in TABLES:

@@ -6,7 +6,6 @@ with NULLs and repeated keys) comes from TEST_DATA_DIR.
 
 from __future__ import annotations
 
-import os
 import sys
 from pathlib import Path
 
@@ -14,11 +13,9 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from vinlake.session import build_session
-
+from compare import data_root
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
+from vinlake.session import build_session
 
 
 @pytest.fixture(scope="session")

@@ -2,7 +2,7 @@
 
 import re
 
-from conftest import data_root
+from compare import data_root
 from pyspark.sql import functions as F
 
 from vinlake.llm import queries
