@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vinlake import schemas
 from vinlake.operators.merge import presence_merge
 from vinlake.operators.packing import packed, unpacked
+from vinlake.plans.gold_copies import row_history, successful_copies
 from vinlake.plans.silver import keyed_batch
 from vinlake.sources.tables import literal_frame
 
@@ -34,3 +35,11 @@ def test_merges_shuffle_packed_rows(spark):
     silver, raw = (literal_frame(spark, s, []) for s in (schemas.SILVER_SCHEMA, schemas.RAW_SCHEMA))
     assert "_texts" in shuffled(presence_merge(silver, silver, "chave_de_acesso"), "Join FullOuter")
     assert "_texts" in shuffled(keyed_batch(raw.withColumn("is_valid", F.col("id") > 0)), "Aggregate")
+
+
+def test_copies_of_gold_are_shuffled_packed(spark):
+    kept, log, gold = (spark.range(3).select(*[F.col("id").cast(f.dataType).alias(f.name) if f.name in ("id", "snapshot_run")
+                                               else F.lit(None).cast(f.dataType).alias(f.name) for f in s.fields])
+                       for s in (schemas.SNAPSHOT_SCHEMA, schemas.RUN_LOG_SCHEMA, schemas.GOLD_SCHEMA))
+    assert "_texts" in shuffled(successful_copies(kept, log), "RepartitionByExpression")
+    assert "_texts" in shuffled(row_history(kept, gold), "Window")
