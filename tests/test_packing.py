@@ -6,6 +6,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from vinlake import schemas
+from vinlake.operators.diff import snapshot_changes
 from vinlake.operators.merge import presence_merge
 from vinlake.operators.packing import packed, unpacked
 from vinlake.plans.gold_copies import row_history, successful_copies
@@ -43,3 +44,8 @@ def test_copies_of_gold_are_shuffled_packed(spark):
                        for s in (schemas.SNAPSHOT_SCHEMA, schemas.RUN_LOG_SCHEMA, schemas.GOLD_SCHEMA))
     assert "_texts" in shuffled(successful_copies(kept, log), "RepartitionByExpression")
     assert "_texts" in shuffled(row_history(kept, gold), "Window")
+
+
+def test_comparisons_of_snapshots_shuffle_packed_rows(spark):
+    gold = literal_frame(spark, schemas.GOLD_SCHEMA, [])
+    assert "_texts" in shuffled(snapshot_changes(gold, gold, "id", ["material", "division"]), "Join FullOuter")
