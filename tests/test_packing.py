@@ -10,6 +10,7 @@ from vinlake.operators.diff import snapshot_changes
 from vinlake.operators.merge import presence_merge
 from vinlake.operators.packing import packed, unpacked
 from vinlake.plans.gold_copies import row_history, successful_copies
+from vinlake.plans.replay import _day_versions, load_days
 from vinlake.plans.silver import keyed_batch
 from vinlake.sources.tables import literal_frame
 
@@ -49,3 +50,8 @@ def test_copies_of_gold_are_shuffled_packed(spark):
 def test_comparisons_of_snapshots_shuffle_packed_rows(spark):
     gold = literal_frame(spark, schemas.GOLD_SCHEMA, [])
     assert "_texts" in shuffled(snapshot_changes(gold, gold, "id", ["material", "division"]), "Join FullOuter")
+
+
+def test_the_replay_shuffles_packed_versions(spark):
+    raw = literal_frame(spark, schemas.RAW_SCHEMA, []).withColumn("is_valid", F.col("id") > 0)
+    assert "_texts" in shuffled(_day_versions(raw, load_days(raw)), "Window")
