@@ -6,6 +6,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from vinlake import schemas
+from vinlake.operators.dedup import latest_per_key
 from vinlake.operators.diff import snapshot_changes
 from vinlake.operators.merge import presence_merge
 from vinlake.operators.packing import packed, unpacked
@@ -55,3 +56,10 @@ def test_comparisons_of_snapshots_shuffle_packed_rows(spark):
 def test_the_replay_shuffles_packed_versions(spark):
     raw = literal_frame(spark, schemas.RAW_SCHEMA, []).withColumn("is_valid", F.col("id") > 0)
     assert "_texts" in shuffled(_day_versions(raw, load_days(raw)), "Window")
+
+
+def test_the_latest_rows_of_keys_are_shuffled_packed(spark):
+    wide = spark.range(2).select(F.lit("a").alias("key"), "id", *[F.lit("b").alias(f"text_{i}") for i in range(8)])
+    latest = latest_per_key(wide, {"_k": F.col("key")}, [F.col("id")])
+    assert "_texts" in shuffled(latest, "Aggregate")
+    assert [tuple(r) for r in latest.collect()] == [("a", "a", 1, *"bbbbbbbb")]
