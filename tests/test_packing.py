@@ -13,7 +13,8 @@ from vinlake.operators.packing import packed, unpacked
 from vinlake.plans.gold_copies import row_history, successful_copies
 from vinlake.plans.replay import _day_versions, load_days
 from vinlake.plans.silver import keyed_batch
-from vinlake.sources.tables import literal_frame
+from vinlake.sources.tables import TableStore, literal_frame
+from vinlake.streaming.jobs import KeyedHistory
 
 # Made-up texts that hold the marks of the packed form.
 ODD = [None, "", " ", "a", "\x01", "\x02", "\x02a", "\x02b", "\x01\x02", "\x02\x01b", "\x02\x02", "ação\n\t,\"'\\", "1|2"]
@@ -63,3 +64,12 @@ def test_the_latest_rows_of_keys_are_shuffled_packed(spark):
     latest = latest_per_key(wide, {"_k": F.col("key")}, [F.col("id")])
     assert "_texts" in shuffled(latest, "Aggregate")
     assert [tuple(r) for r in latest.collect()] == [("a", "a", 1, *"bbbbbbbb")]
+
+
+def test_a_kept_history_is_shuffled_packed(spark, tmp_path):
+    silver = literal_frame(spark, schemas.SILVER_SCHEMA, [tuple([1 if f.name == "id" else None for f in schemas.SILVER_SCHEMA.fields])])
+    history = KeyedHistory(TableStore(spark, str(tmp_path)), "rows", "id", schemas.SILVER_SCHEMA)
+    history.append(silver)
+    found = history.of(silver.select("id").distinct())
+    assert "_texts" in shuffled(found, "Join LeftSemi")
+    assert found.select(silver.columns).collect() == silver.collect()
