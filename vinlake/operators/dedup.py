@@ -5,6 +5,8 @@ ordered by a struct of the sort keys. Struct ordering puts NULLs lowest,
 which is what "greatest, nulls lowest" asks for. Unlike a window, the
 aggregate is combined map-side before the shuffle, so a key holding a
 third of all rows sends one candidate per map task, not all its rows.
+That sorts all rows of a task. A file with one large row group is read by a
+single task, so its rows are dealt to many tasks first.
 """
 
 from __future__ import annotations
@@ -37,7 +39,7 @@ def latest_per_key(df: DataFrame, keys: dict[str, Column], order: list[Column],
     wide = len(columns) > FEW_COLUMNS
     payload = packed(df, columns) if wide else F.struct(*columns)
     ranked = df.select("*", *[e.alias(n) for n, e in keys.items()], payload.alias("_row"),
-                       F.struct(*order).alias("_order"))
+                       F.struct(*order).alias("_order")).repartition("_order", *keys.keys())
     aggs = [F.max_by("_row", "_order").alias("_win")]
     aggs += [e.alias(n) for n, e in extra.items()]
     grouped = ranked.groupBy(*keys.keys()).agg(*aggs)

@@ -1,7 +1,7 @@
 """Read-only views of the silver load over a folder of tables: the gate,
 its rejects, the winners and what a load would insert or overwrite.
 
-Every function takes ``(spark, tables_dir)`` and returns a lazy DataFrame.
+Every function takes ``(spark, tables_dir)`` and returns a DataFrame.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from vinlake.operators.quality import SILVER_FLAGS, silver_rule_flags
 from vinlake.operators.schema import contract_violations
 from vinlake.plans.silver import access_key, latest_valid_versions, standardized_winners
 from vinlake.sources.folder import TableFolder
+from vinlake.sources.scratch import written
 
 RAW_COLUMNS = schemas.RAW_SCHEMA.fieldNames()
 
@@ -66,9 +67,11 @@ def superseded_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid versions (distinct ids) that lost to a newer version of their
     access key. Copies of a winner are not listed."""
     flagged = flagged_raw(spark, tables_dir)
-    winners = latest_valid_versions(flagged, ["id"]).select("access_key", F.col("id").alias("winner_id"))
-    versions = (flagged.where("is_valid")
-                .select("id", access_key().alias("access_key"), "dt_carga").distinct())
+    # Both are written, so that Spark broadcasts one only if it is really small.
+    winners = written(latest_valid_versions(flagged, ["id"]).select("access_key", F.col("id").alias("winner_id")),
+                      "version-winners")
+    versions = written(flagged.where("is_valid").select("id", access_key().alias("access_key"), "dt_carga")
+                       .repartition("id", "access_key", "dt_carga").distinct(), "valid-versions")
     return (versions.join(winners, "access_key")
             .where(F.col("id") != F.col("winner_id"))
             .select("id", "access_key", "dt_carga", "winner_id"))
