@@ -2,7 +2,7 @@
 the winning invoice per vehicle, what a load would write, vehicle
 history, lineage and layer freshness.
 
-Every function takes ``(spark, tables_dir)`` and returns a lazy DataFrame.
+Every function takes ``(spark, tables_dir)`` and returns a DataFrame.
 """
 
 from __future__ import annotations
@@ -112,10 +112,14 @@ def stale_gold_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold rows with no current eligible winner (gold never deletes), and
     whether their silver row still exists and is eligible."""
     silver = _silver(spark, tables_dir)
-    winners = latest_eligible_invoices(silver, ["id"]).select("chassis_key")
+    # Written, so that Spark broadcasts the winners only if they are really few.
+    winners = written(latest_eligible_invoices(silver, ["id"]).select("chassis_key"), "vehicle-winners")
     gold = _gold(spark, tables_dir).withColumn("chassis_key", chassis_key())
-    stale = gold.join(winners, "chassis_key", "left_anti")
-    parents = gold_gate_flags(silver).select(F.col("id").alias("_sid"), F.col("eligible").alias("_elig"))
+    stale = written(gold.join(winners, "chassis_key", "left_anti").select("id", "chassis_serial_number", "id_silver"),
+                    "stale-vehicles")
+    # Only silver rows that a stale row names are kept, so that no task holds the ids of all silver.
+    parents = (gold_gate_flags(silver).select(F.col("id").alias("_sid"), F.col("eligible").alias("_elig"))
+               .join(stale.select(F.col("id_silver").alias("_sid")), "_sid", "left_semi"))
     return (stale.join(parents, F.col("id_silver") == F.col("_sid"), "left")
             .select("id", "chassis_serial_number", "id_silver",
                     F.col("_sid").isNotNull().alias("silver_row_exists"),
