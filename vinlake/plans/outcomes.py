@@ -69,10 +69,12 @@ def vehicles_missing_from_gold(spark: SparkSession, tables_dir: str) -> DataFram
                           t.read("invoice_silver").select("id", "id_bronze", *GATE_COLUMNS))
     silver = merged.select(*[F.when(F.col("_in_source"), F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c)
                              for c in GATE_COLUMNS])
-    shown = (gold_gate_flags(silver).where("eligible").select(chassis_key().alias("chassis_key"))
-             .unionAll(t.read("vehicle_gold").select(chassis_key())).distinct())
-    winners = latest_valid_versions(flagged_raw(spark, tables_dir), ["id"]).select(
-        F.col("access_key").alias("_key"), F.col("id").alias("_winner"))
+    # Both are written, so that Spark broadcasts them only if they are really few.
+    shown = written(gold_gate_flags(silver).where("eligible").select(chassis_key().alias("chassis_key"))
+                    .unionAll(t.read("vehicle_gold").select(chassis_key()))
+                    .repartition("chassis_key").distinct(), "shown-vehicles")
+    winners = written(latest_valid_versions(flagged_raw(spark, tables_dir), ["id"]).select(
+        F.col("access_key").alias("_key"), F.col("id").alias("_winner")), "version-winners")
     rows = flagged.join(shown, "chassis_key", "left_anti").join(winners, access_key() == F.col("_key"), "left")
     tests = {**{f: F.col(f) for f in SILVER_FLAGS if f != "blank_chassis"},
              "chassis_length": F.char_length("chassis_key") != 17, "destination": destination_excluded(),
